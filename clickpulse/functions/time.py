@@ -11,7 +11,7 @@ SECOND_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 def parse_strict_date(c: Column) -> Column:
     """DATE from exactly ``yyyy-MM-dd`` text; null for anything else."""
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def parse_strict_utc_time(c: Column, session_zone: str = "UTC") -> Column:
