@@ -3,53 +3,120 @@
 After batch b, a (day, area) group's top k is taken over every click of
 batches 0..b.  Totals only grow, so an ad outside the top k before batch b
 that gets no click in b cannot enter it: the new top k is the best k of the
-previous top k and the ads that b updated, at their new totals.  A group's
-rankings are therefore a fold over its batches that reads only its updates.
+previous top k and the ads that b updated, at their new totals.  The same
+argument holds for any span of batches, which makes "best k of the latest
+totals" an associative merge.
 
-The fold runs per group with ``applyInPandas`` over pre-aggregated updates
-(one row per ad and batch, not per click), seeded with the group's previous
-ranking, so its input is bounded by batches times ads, not by click volume.
+That gives a two-level plan that never sends a whole group to one task:
+
+1. Running totals per (group, ad) at each batch that touched the ad: a window
+   over pre-aggregated rows (one row per ad and batch, not per click).
+2. The batches of each group are cut into chunks of ``chunk_batches``.  Each
+   chunk's summary is the best k of its ads' last totals; the best k of all
+   earlier chunks' summaries (and of the ranking stored by an earlier run)
+   seeds the chunk.  Both steps are windows over at most k rows per chunk.
+3. Rows are hash-partitioned by (group, chunk) and sorted; one
+   ``mapInPandas`` pass walks each partition in order, folding every chunk's
+   batches from its seed while holding only the current top k.  A chunk's
+   rows are bounded by its length times the ads it touched, however many
+   clicks the group holds.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UPDATE_SCHEMA = "date date, area string, batch bigint, rank int, adid string, click_count bigint"
 
 
-def _fold(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        date, area = pdf["date"].iloc[0], pdf["area"].iloc[0]
-        seed = pdf[pdf["batch"].isna()]
-        top = sorted(zip(seed["adid"], seed["total"].astype("int64")), key=lambda e: (-e[1], e[0]))[:k]
-        rows = []
-        updates = pdf[pdf["batch"].notna()].sort_values("batch", kind="stable")
-        for batch, group in updates.groupby("batch", sort=True):
-            candidates = dict(top)
-            candidates.update(zip(group["adid"], group["total"].astype("int64")))
-            top = sorted(candidates.items(), key=lambda e: (-e[1], e[0]))[:k]
-            rows.extend((date, area, int(batch), r + 1, adid, int(n)) for r, (adid, n) in enumerate(top))
-        return pd.DataFrame(rows, columns=["date", "area", "batch", "rank", "adid", "click_count"])
+def _fold_sorted(k: int):
+    """Fold rows sorted by (date, area, chunk, batch) with seed rows (null batch) first.
+
+    Keeps only the current group's top k between rows, so memory is bounded
+    by k whatever the partition holds; groups may span Arrow batches.
+    """
+
+    def rank(entries):
+        return sorted(entries, key=lambda e: (-e[1], e[0]))[:k]
+
+    def run(frames):
+        key, top, seeds, pending, current = None, [], [], None, {}
+        for pdf in frames:
+            out = {"date": [], "area": [], "batch": [], "rank": [], "adid": [], "click_count": []}
+
+            def emit():
+                for r, (adid, c) in enumerate(top, start=1):
+                    out["date"].append(key[0])
+                    out["area"].append(key[1])
+                    out["batch"].append(pending)
+                    out["rank"].append(r)
+                    out["adid"].append(adid)
+                    out["click_count"].append(c)
+
+            batch_col = pdf["batch"].astype("float64").tolist()
+            rows = zip(pdf["date"].tolist(), pdf["area"].tolist(), pdf["_chunk"].tolist(),
+                       pdf["adid"].tolist(), batch_col, pdf["total"].astype("int64").tolist())
+            for date, area, chunk, adid, batch, total in rows:
+                row_key = (date, area, chunk)
+                if row_key != key:
+                    if pending is not None:
+                        top = rank(current.items())
+                        emit()
+                    key, top, seeds, pending, current = row_key, [], [], None, {}
+                if batch != batch:  # NaN: a seed row
+                    seeds.append((adid, total))
+                    continue
+                batch = int(batch)
+                if pending is None:
+                    top = rank(seeds)
+                    pending, current = batch, dict(top)
+                elif batch != pending:
+                    top = rank(current.items())
+                    emit()
+                    pending, current = batch, dict(top)
+                current[adid] = total
+            yield pd.DataFrame(out)
+        if pending is not None:
+            top = rank(current.items())
+            out = {"date": [], "area": [], "batch": [], "rank": [], "adid": [], "click_count": []}
+            emit()
+            yield pd.DataFrame(out)
 
     return run
 
 
-def top_ads_after_each_batch(
-    clicks: DataFrame,
-    prior_totals: DataFrame | None = None,
-    prior_ranked: DataFrame | None = None,
-    k: int = 3,
-) -> tuple[DataFrame, DataFrame]:
-    """Rankings after every batch that touched a group, and the new running totals.
+def best_k(entries: Column, k: int) -> Column:
+    """The best k distinct ads of an array of ``struct(adid, total)``.
+
+    Sorted by total descending, then adid; the first entry of an ad is its
+    largest total, later ones are skipped.
+    """
+    ordered = F.array_sort(
+        entries,
+        lambda a, b: F.when(a["total"] > b["total"], -1)
+        .when(a["total"] < b["total"], 1)
+        .when(a["adid"] < b["adid"], -1)
+        .when(a["adid"] > b["adid"], 1)
+        .otherwise(0),
+    )
+    empty = F.array().cast("array<struct<adid:string,total:bigint>>")
+    return F.aggregate(
+        ordered,
+        empty,
+        lambda acc, x: F.when(
+            (F.size(acc) >= k) | F.exists(acc, lambda y: y["adid"] == x["adid"]), acc
+        ).otherwise(F.concat(acc, F.array(x))),
+    )
+
 
-    ``clicks`` needs ``date, area, adid, batch``.  ``prior_totals`` (``date,
-    area, adid, click_count``) and ``prior_ranked`` (``date, area, rank, adid,
-    click_count``) carry state from earlier runs.  Returns ``(rankings,
-    totals)``: rankings as ``date, area, batch, rank, adid, click_count`` and
-    the latest absolute total of every ad these clicks touched.
+def running_totals(clicks: DataFrame, prior_totals: DataFrame | None = None, chunk_batches: int = 720) -> DataFrame:
+    """Absolute total of each (day, area, ad) at every batch that touched it.
+
+    ``clicks`` needs ``date, area, adid, batch``; ``prior_totals`` (``date,
+    area, adid, click_count``) holds totals from earlier runs.  Adds the chunk
+    each batch belongs to.
     """
     per_batch = clicks.groupBy("date", "area", "adid", "batch").agg(F.count(F.lit(1)).alias("_n"))
     if prior_totals is not None:
@@ -63,23 +130,71 @@ def top_ads_after_each_batch(
     running = Window.partitionBy("date", "area", "adid").orderBy("batch").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    updates = per_batch.select(
-        "date", "area", "adid", "batch",
-        (F.coalesce(F.col("_prior"), F.lit(0)) + F.sum("_n").over(running)).alias("total"),
+    return per_batch.select(
+        "date",
+        "area",
+        "adid",
+        "batch",
+        (F.coalesce(F.col("_prior"), F.lit(0)) + F.sum("_n").over(running)).cast("bigint").alias("total"),
+        F.floor(F.col("batch") / F.lit(chunk_batches)).cast("bigint").alias("_chunk"),
     )
-    parts = [updates]
-    if prior_ranked is not None:
-        touched = updates.select("date", "area").distinct()
-        seed = prior_ranked.join(touched, ["date", "area"], "left_semi").select(
-            "date", "area", "adid", F.lit(None).cast("bigint").alias("batch"), F.col("click_count").alias("total")
-        )
-        parts.append(seed)
-    combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    rankings = combined.groupBy("date", "area").applyInPandas(_fold(k), UPDATE_SCHEMA)
+
+
+def latest_of(updates: DataFrame) -> DataFrame:
+    """The last total of every ad in ``updates``: the new stored totals."""
     last = Window.partitionBy("date", "area", "adid").orderBy(F.desc("batch"))
-    totals = (
+    return (
         updates.withColumn("_r", F.row_number().over(last))
         .filter(F.col("_r") == 1)
         .select("date", "area", "adid", F.col("total").alias("click_count"))
     )
-    return rankings, totals
+
+
+def rankings_after_each_batch(updates: DataFrame, prior_ranked: DataFrame | None = None, k: int = 3) -> DataFrame:
+    """Top k of every touched group after each batch: ``date, area, batch, rank, adid, click_count``.
+
+    ``prior_ranked`` (``date, area, adid, click_count``) is the last stored top
+    k of each group from earlier runs.
+    """
+    # Each chunk's best k ads at their last totals within the chunk.
+    last_in_chunk = Window.partitionBy("date", "area", "_chunk", "adid").orderBy(F.desc("batch"))
+    chunk_best = Window.partitionBy("date", "area", "_chunk").orderBy(F.desc("total"), F.asc("adid"))
+    summaries = (
+        updates.withColumn("_r", F.row_number().over(last_in_chunk))
+        .filter(F.col("_r") == 1)
+        .withColumn("_r", F.row_number().over(chunk_best))
+        .filter(F.col("_r") <= k)
+        .groupBy("date", "area", "_chunk")
+        .agg(F.collect_list(F.struct("adid", "total")).alias("_best"))
+    )
+    if prior_ranked is not None:
+        touched = updates.select("date", "area").distinct()
+        stored = (
+            prior_ranked.join(touched, ["date", "area"], "left_semi")
+            .groupBy("date", "area")
+            .agg(F.collect_list(F.struct(F.col("adid"), F.col("click_count").cast("bigint").alias("total"))).alias("_best"))
+            .withColumn("_chunk", F.lit(None).cast("bigint"))
+        )
+        summaries = summaries.unionByName(stored)
+    before = Window.partitionBy("date", "area").orderBy(F.asc_nulls_first("_chunk")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    seeds = (
+        summaries.withColumn("_prefix", F.flatten(F.collect_list("_best").over(before)))
+        .filter(F.col("_chunk").isNotNull())
+        .select("date", "area", "_chunk", F.explode(best_k(F.col("_prefix"), k)).alias("_s"))
+        .select(
+            "date",
+            "area",
+            "_chunk",
+            F.col("_s.adid").alias("adid"),
+            F.lit(None).cast("bigint").alias("batch"),
+            F.col("_s.total").alias("total"),
+        )
+    )
+    fold_input = updates.select("date", "area", "_chunk", "adid", "batch", "total").unionByName(seeds)
+    return (
+        fold_input.repartition("date", "area", "_chunk")
+        .sortWithinPartitions("date", "area", "_chunk", F.asc_nulls_first("batch"))
+        .mapInPandas(_fold_sorted(k), UPDATE_SCHEMA)
+    )

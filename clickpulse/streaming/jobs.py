@@ -25,7 +25,7 @@ from clickpulse.functions.time import floor_to_seconds
 from clickpulse.operators import actions as action_ops
 from clickpulse.operators import ads as ops
 from clickpulse.operators.blacklist import enforce_blacklist, initial_bans
-from clickpulse.operators.top_ads_updates import top_ads_after_each_batch
+from clickpulse.operators.top_ads_updates import latest_of, rankings_after_each_batch, running_totals
 from clickpulse.sources.ads import (
     CLICK_COLUMNS,
     REJECT_COLUMNS,
@@ -273,9 +273,10 @@ def start_area_top_ads_updates(
         )
         last = earlier.groupBy("date", "area").agg(F.max("batch").alias("_last"))
         prior_rank = earlier.join(last, ["date", "area"]).filter(F.col("batch") == F.col("_last"))
-        rankings, totals = top_ads_after_each_batch(clicks_b, prior_totals, prior_rank, k)
-        state.write_batch(totals, totals_root, batch_id)
-        state.write_batch(rankings, rank_root, batch_id)
+        updates = running_totals(clicks_b, prior_totals).persist()
+        state.write_batch(latest_of(updates), totals_root, batch_id)
+        state.write_batch(rankings_after_each_batch(updates, prior_rank, k), rank_root, batch_id)
+        updates.unpersist()
         clicks_b.unpersist()
 
     return _foreach(clicks, sink, "area_top_ads_updates", root, trigger)
