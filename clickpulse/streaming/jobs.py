@@ -452,7 +452,7 @@ def start_enforced_blacklist(
         bans = initial_bans(blacklist()).unionByName(
             state.read_batches(spark, bans_root, BAN_SCHEMA, before=batch_id).select("userid", "ban_batch")
         )
-        prior = state.read_batches(spark, counts_root, USER_COUNT_SCHEMA, before=batch_id).join(
+        prior = state.read_batches(spark, counts_root, USER_COUNT_SCHEMA, before=batch_id, partition_by=["date"]).join(
             clicks_b.select("date").distinct(), ["date"], "left_semi"
         )
         result = enforce_blacklist(clicks_b, bans, threshold, prior)
@@ -470,7 +470,7 @@ def start_enforced_blacklist(
 
 
 def read_enforced_counts(spark: SparkSession, root: str) -> DataFrame:
-    stored = state.read_batches(spark, _table(root, "admitted_counts"), USER_COUNT_SCHEMA)
+    stored = state.read_batches(spark, _table(root, "admitted_counts"), USER_COUNT_SCHEMA, partition_by=["date"])
     return state.summed(stored, ["date", "adid", "userid"], ["click_count"])
 
 

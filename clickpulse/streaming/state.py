@@ -38,11 +38,18 @@ def read_batches(
     root: str,
     schema: T.StructType,
     before: int | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Rows of all micro-batches (below ``before`` when given); empty when none exist."""
+    """Rows of all micro-batches (below ``before`` when given); empty when none exist.
+
+    The partition folders are named by a pattern under an explicit base path,
+    so the partition columns are the same whether or not earlier micro-batches
+    wrote any rows.
+    """
     full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
+    pattern = "/".join([root, *[f"{c}=*" for c in partition_by], f"{BATCH_COL}=*"])
     try:
-        df = spark.read.schema(full).parquet(root)
+        df = spark.read.schema(full).option("basePath", root).parquet(pattern)
     except AnalysisException:
         df = spark.createDataFrame([], full)
     if before is not None:
