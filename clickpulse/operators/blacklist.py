@@ -28,10 +28,17 @@ INITIAL_BAN = -(1 << 62)
 
 @dataclass
 class EnforcedResult:
-    admitted: DataFrame  # admitted clicks, input columns
-    dropped: DataFrame  # refused clicks, input columns
+    marked: DataFrame  # input columns plus ``admitted`` (boolean)
     new_bans: DataFrame  # userid, ban_batch
 
+    @property
+    def admitted(self) -> DataFrame:
+        return self.marked.filter(F.col("admitted")).drop("admitted")
+
+    @property
+    def dropped(self) -> DataFrame:
+        return self.marked.filter(~F.col("admitted")).drop("admitted")
+
 
 def initial_bans(blacklist: DataFrame) -> DataFrame:
     return blacklist.select("userid").distinct().withColumn("ban_batch", F.lit(INITIAL_BAN).cast("bigint"))
@@ -43,21 +50,30 @@ def enforce_blacklist(
     threshold: int = 10,
     prior_counts: DataFrame | None = None,
 ) -> EnforcedResult:
-    """Split ``clicks`` (with a ``batch`` column) into admitted and dropped clicks.
+    """Mark every click of ``clicks`` (with a ``batch`` column) admitted or refused.
 
     ``bans`` holds ``userid, ban_batch`` for users banned before these clicks
     (initial entries use ``INITIAL_BAN``); a click is refused when its user's
     ban batch is before the click's batch.  ``prior_counts`` holds admitted
     ``date, adid, userid, click_count`` from earlier batches.
+
+    Plan: one join of the clicks with the (small, per-user) earliest bans; a
+    per-(user, day, ad, batch) pre-aggregation; a running-sum window over at
+    most one row per batch; a per-user minimum for the new bans; and one more
+    join to mark clicks after a new ban.  Joins on userid are left to
+    adaptive execution, which broadcasts the ban side when it is measured
+    small and splits a hot user's partition otherwise.
     """
     cols = clicks.columns
     earliest = bans.groupBy("userid").agg(F.min("ban_batch").alias("_ban"))
-    joined = clicks.join(earliest, "userid", "left")
-    banned_before = F.coalesce(F.col("_ban") < F.col("batch"), F.lit(False))
-    dropped_before = joined.filter(banned_before).select(*cols)
-    open_clicks = joined.filter(~banned_before).select(*cols)
-
-    per_batch = open_clicks.groupBy("userid", "date", "adid", "batch").agg(F.count(F.lit(1)).alias("_n"))
+    joined = clicks.join(earliest, "userid", "left").withColumn(
+        "_open", ~F.coalesce(F.col("_ban") < F.col("batch"), F.lit(False))
+    )
+    per_batch = (
+        joined.filter(F.col("_open"))
+        .groupBy("userid", "date", "adid", "batch")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     if prior_counts is not None:
         prior = prior_counts.groupBy("date", "adid", "userid").agg(F.sum("click_count").alias("_prior"))
         per_batch = per_batch.join(prior, ["date", "adid", "userid"], "left")
@@ -76,8 +92,8 @@ def enforce_blacklist(
         # A batch split across two runs can cross again for a user already banned.
         .join(earliest, "userid", "left_anti")
     )
-    with_ban = open_clicks.join(new_bans.withColumnRenamed("ban_batch", "_new_ban"), "userid", "left")
-    admitted_now = F.col("_new_ban").isNull() | (F.col("batch") <= F.col("_new_ban"))
-    admitted = with_ban.filter(admitted_now).select(*cols)
-    dropped_after = with_ban.filter(~admitted_now).select(*cols)
-    return EnforcedResult(admitted, dropped_before.unionByName(dropped_after), new_bans)
+    marked = joined.join(new_bans.withColumnRenamed("ban_batch", "_new_ban"), "userid", "left").select(
+        *cols,
+        (F.col("_open") & (F.col("_new_ban").isNull() | (F.col("batch") <= F.col("_new_ban")))).alias("admitted"),
+    )
+    return EnforcedResult(marked, new_bans)

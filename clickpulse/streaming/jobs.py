@@ -271,8 +271,11 @@ def start_area_top_ads_updates(
         earlier = state.read_batches(spark, rank_root, UPDATE_ROW_SCHEMA, before=batch_id).join(
             touched.select("date", "area").distinct(), ["date", "area"], "left_semi"
         )
-        last = earlier.groupBy("date", "area").agg(F.max("batch").alias("_last"))
-        prior_rank = earlier.join(last, ["date", "area"]).filter(F.col("batch") == F.col("_last"))
+        # The last micro-batch that touched a group holds its newest ranking; an
+        # arrival batch split over two micro-batches is ranked again by the later one.
+        newest = state.latest_rows(earlier, ["date", "area"])
+        last = newest.groupBy("date", "area").agg(F.max("batch").alias("_last"))
+        prior_rank = newest.join(last, ["date", "area"]).filter(F.col("batch") == F.col("_last"))
         updates = running_totals(clicks_b, prior_totals).persist()
         state.write_batch(latest_of(updates), totals_root, batch_id)
         state.write_batch(rankings_after_each_batch(updates, prior_rank, k), rank_root, batch_id)
@@ -283,7 +286,9 @@ def start_area_top_ads_updates(
 
 
 def read_area_top_ads_updates(spark: SparkSession, root: str, batch_seconds: int = 5) -> DataFrame:
-    rows = state.read_batches(spark, _table(root, "rankings"), UPDATE_ROW_SCHEMA)
+    rows = state.latest_rows(
+        state.read_batches(spark, _table(root, "rankings"), UPDATE_ROW_SCHEMA), ["batch", "date", "area"]
+    )
     entries = F.collect_list(
         F.struct(F.col("rank").alias("rank"), F.col("adid").alias("key"), F.col("click_count").alias("value"))
     )
@@ -456,15 +461,16 @@ def start_enforced_blacklist(
             clicks_b.select("date").distinct(), ["date"], "left_semi"
         )
         result = enforce_blacklist(clicks_b, bans, threshold, prior)
-        admitted = result.admitted.persist()
-        state.write_batch(result.new_bans, bans_root, batch_id)
+        new_bans = result.new_bans.persist()
+        state.write_batch(new_bans, bans_root, batch_id)
+        marked = result.marked.persist()
+        admitted = marked.filter(F.col("admitted"))
         state.write_batch(ops.ad_user_daily_counts(admitted), counts_root, batch_id, partition_by=["date"])
         state.write_batch(ops.geo_daily_counts(admitted), geo_root, batch_id)
-        state.write_batch(
-            result.dropped.groupBy("userid").agg(F.count(F.lit(1)).alias("dropped_count")), dropped_root, batch_id
-        )
-        admitted.unpersist()
-        clicks_b.unpersist()
+        dropped = marked.filter(~F.col("admitted")).groupBy("userid").agg(F.count(F.lit(1)).alias("dropped_count"))
+        state.write_batch(dropped, dropped_root, batch_id)
+        for df in (marked, new_bans, clicks_b):
+            df.unpersist()
 
     return _foreach(clicks, sink, "enforced_blacklist", root, trigger)
 
