@@ -65,6 +65,12 @@ def rank_area_top_ads(area_counts: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("date", "area", "rank", "adid", "click_count")
 
 
+def top_k_per_group_rows(estimates: DataFrame, k: int = 3) -> DataFrame:
+    """Rank estimated ad counts per day and area: ``date, area, rank, adid, click_count_estimate``."""
+    ranked = top_k_per_group(estimates, ["date", "area"], [F.desc("estimate"), F.asc("adid")], k)
+    return ranked.select("date", "area", "rank", "adid", F.col("estimate").alias("click_count_estimate"))
+
+
 def area_top_ads_json(ranked: DataFrame) -> DataFrame:
     """One compact JSON object per day and area, adid keys in rank order.
 

@@ -117,3 +117,38 @@ def enforced_blacklist(spark: SparkSession, data_dir: str, threshold: int = 10,
 def line_counts_total_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "socket_lines")
     return lines.groupBy(F.col("value").alias("line")).agg(F.count(F.lit(1)).alias("line_count"))
+
+
+def area_top_ads_approx_report(spark: SparkSession, data_dir: str, k: int = 3, eps: float = 0.001) -> DataFrame:
+    """Top k ads per day and area from heavy-hitter summaries of at most 1/eps counters.
+
+    Estimates are never below an ad's true count and at most eps * N above it
+    for a day and area of N clicks; ranks order estimates descending, ties by
+    adid.
+    """
+    from clickpulse.operators.heavy_hitters import heavy_hitter_estimates
+
+    clicks = decoded_ads_log(spark, data_dir)
+    estimates = heavy_hitter_estimates(clicks, ["date", "area"], ["adid"], eps)
+    ranked = ops.top_k_per_group_rows(estimates, k)
+    return ranked
+
+
+def ad_blacklist_detect_approx_report(
+    spark: SparkSession, data_dir: str, threshold: int = 10, eps: float = 0.0001
+) -> DataFrame:
+    """Users whose estimated daily clicks on one ad reach ``threshold``.
+
+    Estimates come from per-day heavy-hitter summaries over (adid, userid) and
+    never fall below true counts, so no true offender is missed.  Should a
+    day's error bound itself reach the threshold, every user of that day could
+    be an offender and all are listed.
+    """
+    from clickpulse.operators.heavy_hitters import heavy_hitter_estimates
+
+    clicks = decoded_ads_log(spark, data_dir)
+    estimates = heavy_hitter_estimates(clicks, ["date"], ["adid", "userid"], eps)
+    flagged = estimates.filter(F.col("estimate") >= F.lit(threshold)).select("userid")
+    loose_days = estimates.select("date", "error").distinct().filter(F.col("error") >= F.lit(threshold))
+    everyone = clicks.join(loose_days.select("date"), ["date"], "left_semi").select("userid")
+    return flagged.unionByName(everyone).distinct()
