@@ -114,8 +114,19 @@ USER_COUNT_SCHEMA = T.StructType(
 USERID_SCHEMA = T.StructType([T.StructField("userid", T.StringType())])
 
 
+def _user_counts_table(root: str, every: int = 100) -> state.StateTable:
+    return state.StateTable(
+        _table(root, "user_counts"), USER_COUNT_SCHEMA, state.fold_max(["date", "adid", "userid"], ["click_count"]),
+        snapshot_every=every,
+    )
+
+
+def _detected_table(root: str, every: int = 100) -> state.StateTable:
+    return state.StateTable(_table(root, "detected"), USERID_SCHEMA, state.fold_max(["userid"], []), snapshot_every=every)
+
+
 def start_daily_user_counts(
-    clicks: DataFrame, root: str, threshold: int = 10, trigger: dict | None = None
+    clicks: DataFrame, root: str, threshold: int = 10, trigger: dict | None = None, snapshot_every: int = 100
 ) -> StreamingQuery:
     """Running clicks per (day, ad, user), kept in the state store.
 
@@ -124,25 +135,25 @@ def start_daily_user_counts(
     No ban filters the counting.
     """
     counts = clicks.groupBy("date", "adid", "userid").agg(F.count(F.lit(1)).alias("click_count"))
-    counts_root, bans_root = _table(root, "user_counts"), _table(root, "detected")
+    counts_table, detected = _user_counts_table(root, snapshot_every), _detected_table(root, snapshot_every)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        state.write_batch(batch, counts_root, batch_id)
-        over = batch.filter(F.col("click_count") >= F.lit(threshold)).select("userid").distinct()
-        state.write_batch(over, bans_root, batch_id)
+        counts_table.write(batch, batch_id)
+        detected.write(batch.filter(F.col("click_count") >= F.lit(threshold)).select("userid").distinct(), batch_id)
         batch.unpersist()
+        counts_table.maybe_snapshot(batch.sparkSession, batch_id)
+        detected.maybe_snapshot(batch.sparkSession, batch_id)
 
     return _foreach(counts, sink, "user_counts", root, trigger, mode="update")
 
 
 def read_daily_user_counts(spark: SparkSession, root: str) -> DataFrame:
-    stored = state.read_batches(spark, _table(root, "user_counts"), USER_COUNT_SCHEMA)
-    return state.latest_totals(stored, ["date", "adid", "userid"], ["click_count"])
+    return _user_counts_table(root).state(spark).select("date", "adid", "userid", "click_count")
 
 
 def read_detected_blacklist(spark: SparkSession, root: str) -> DataFrame:
-    return state.read_batches(spark, _table(root, "detected"), USERID_SCHEMA).select("userid").distinct()
+    return _detected_table(root).state(spark).select("userid")
 
 
 GEO_COUNT_SCHEMA = T.StructType(
@@ -156,20 +167,31 @@ GEO_COUNT_SCHEMA = T.StructType(
 )
 
 
-def start_geo_daily_counts(clicks: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+GEO_KEYS = ["date", "area", "city", "adid"]
+
+
+def _geo_table(root: str, every: int = 100) -> state.StateTable:
+    return state.StateTable(
+        _table(root, "geo_counts"), GEO_COUNT_SCHEMA, state.fold_max(GEO_KEYS, ["click_count"]), snapshot_every=every
+    )
+
+
+def start_geo_daily_counts(
+    clicks: DataFrame, root: str, trigger: dict | None = None, snapshot_every: int = 100
+) -> StreamingQuery:
     """Running daily clicks by area, city and ad, stored as absolute totals."""
     counts = ops.geo_daily_counts(clicks)
-    counts_root = _table(root, "geo_counts")
+    table = _geo_table(root, snapshot_every)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        state.write_batch(batch, counts_root, batch_id)
+        table.write(batch, batch_id)
+        table.maybe_snapshot(batch.sparkSession, batch_id)
 
     return _foreach(counts, sink, "geo_counts", root, trigger, mode="update")
 
 
 def read_geo_daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    stored = state.read_batches(spark, _table(root, "geo_counts"), GEO_COUNT_SCHEMA)
-    return state.latest_totals(stored, ["date", "area", "city", "adid"], ["click_count"])
+    return _geo_table(root).state(spark).select(*GEO_KEYS, "click_count")
 
 
 # --- top ads per day and area -------------------------------------------------
@@ -200,7 +222,17 @@ DOC_SCHEMA = T.StructType(
 )
 
 
-def start_area_top_ads(clicks: DataFrame, root: str, k: int = 3, trigger: dict | None = None) -> StreamingQuery:
+def _ranked_table(root: str, every: int = 100) -> state.StateTable:
+    return state.StateTable(_table(root, "ranked"), RANKED_SCHEMA, state.fold_newest(["date", "area"]), snapshot_every=every)
+
+
+def _docs_table(root: str, every: int = 100) -> state.StateTable:
+    return state.StateTable(_table(root, "documents"), DOC_SCHEMA, state.fold_newest(["date", "area"]), snapshot_every=every)
+
+
+def start_area_top_ads(
+    clicks: DataFrame, root: str, k: int = 3, trigger: dict | None = None, snapshot_every: int = 100
+) -> StreamingQuery:
     """Running totals per (day, area, ad) in the state store; top-k documents re-ranked per batch.
 
     The aggregation emits the changed ads' new totals.  Totals only grow, so a
@@ -209,28 +241,29 @@ def start_area_top_ads(clicks: DataFrame, root: str, k: int = 3, trigger: dict |
     touched (day, area) is replaced.
     """
     totals = ops.area_ad_daily_counts(clicks)
-    ranked_root, docs_root = _table(root, "ranked"), _table(root, "documents")
+    ranked_table, docs_table = _ranked_table(root, snapshot_every), _docs_table(root, snapshot_every)
 
     def sink(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         changed = changed.persist()
-        previous = state.latest_rows(
-            state.read_batches(spark, ranked_root, RANKED_SCHEMA, before=batch_id), ["date", "area"]
-        ).join(changed.select("date", "area").distinct(), ["date", "area"], "left_semi")
+        previous = ranked_table.state(spark, before=batch_id).join(
+            changed.select("date", "area").distinct(), ["date", "area"], "left_semi"
+        )
         candidates = previous.select("date", "area", "adid", "click_count").unionByName(changed)
         best = candidates.groupBy("date", "area", "adid").agg(F.max("click_count").alias("click_count"))
         ranked = ops.rank_area_top_ads(best, k).persist()
-        state.write_batch(ranked, ranked_root, batch_id)
-        state.write_batch(ops.area_top_ads_json(ranked), docs_root, batch_id)
+        ranked_table.write(ranked, batch_id)
+        docs_table.write(ops.area_top_ads_json(ranked), batch_id)
         ranked.unpersist()
         changed.unpersist()
+        ranked_table.maybe_snapshot(spark, batch_id)
+        docs_table.maybe_snapshot(spark, batch_id)
 
     return _foreach(totals, sink, "area_top_ads", root, trigger, mode="update")
 
 
 def read_area_top_ads(spark: SparkSession, root: str) -> DataFrame:
-    docs = state.read_batches(spark, _table(root, "documents"), DOC_SCHEMA)
-    return state.latest_rows(docs, ["date", "area"]).select("date", "area", "top_ads_json")
+    return _docs_table(root).state(spark).select("date", "area", "top_ads_json")
 
 
 UPDATE_ROW_SCHEMA = T.StructType(
@@ -245,8 +278,32 @@ UPDATE_ROW_SCHEMA = T.StructType(
 )
 
 
+def _last_ranking(df: DataFrame) -> DataFrame:
+    """Each group's newest ranking: the last arrival batch of the last micro-batch that ranked it.
+
+    An arrival batch split over two micro-batches is ranked again by the later one.
+    """
+    newest = state.latest_rows(df, ["date", "area"])
+    last = newest.groupBy("date", "area").agg(F.max("batch").alias("_last"))
+    return newest.join(last, ["date", "area"]).filter(F.col("batch") == F.col("_last")).drop("_last")
+
+
+def _update_tables(root: str, every: int = 100) -> tuple[state.StateTable, state.StateTable]:
+    totals = state.StateTable(
+        _table(root, "totals"), AREA_AD_SCHEMA, state.fold_max(["date", "area", "adid"], ["click_count"]),
+        snapshot_every=every,
+    )
+    rankings = state.StateTable(_table(root, "rankings"), UPDATE_ROW_SCHEMA, _last_ranking, snapshot_every=every)
+    return totals, rankings
+
+
 def start_area_top_ads_updates(
-    clicks: DataFrame, root: str, k: int = 3, batch_seconds: int = 5, trigger: dict | None = None
+    clicks: DataFrame,
+    root: str,
+    k: int = 3,
+    batch_seconds: int = 5,
+    trigger: dict | None = None,
+    snapshot_every: int = 100,
 ) -> StreamingQuery:
     """The top k of every (day, area) after each arrival batch that touched it.
 
@@ -255,40 +312,29 @@ def start_area_top_ads_updates(
     each gets its own rankings.  Running totals and the last ranking of every
     group are stored per micro-batch and seed the next one.
     """
-    totals_root, rank_root = _table(root, "totals"), _table(root, "rankings")
+    totals_table, rankings_table = _update_tables(root, snapshot_every)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         clicks_b = with_arrival_batch(batch, batch_seconds).persist()
         touched = clicks_b.select("date", "area", "adid").distinct()
-        prior_totals = state.latest_totals(
-            state.read_batches(spark, totals_root, AREA_AD_SCHEMA, before=batch_id).join(
-                touched, ["date", "area", "adid"], "left_semi"
-            ),
-            ["date", "area", "adid"],
-            ["click_count"],
-        )
-        earlier = state.read_batches(spark, rank_root, UPDATE_ROW_SCHEMA, before=batch_id).join(
+        prior_totals = totals_table.state(spark, before=batch_id).join(touched, ["date", "area", "adid"], "left_semi")
+        prior_rank = rankings_table.state(spark, before=batch_id).join(
             touched.select("date", "area").distinct(), ["date", "area"], "left_semi"
         )
-        # The last micro-batch that touched a group holds its newest ranking; an
-        # arrival batch split over two micro-batches is ranked again by the later one.
-        newest = state.latest_rows(earlier, ["date", "area"])
-        last = newest.groupBy("date", "area").agg(F.max("batch").alias("_last"))
-        prior_rank = newest.join(last, ["date", "area"]).filter(F.col("batch") == F.col("_last"))
         updates = running_totals(clicks_b, prior_totals).persist()
-        state.write_batch(latest_of(updates), totals_root, batch_id)
-        state.write_batch(rankings_after_each_batch(updates, prior_rank, k), rank_root, batch_id)
+        totals_table.write(latest_of(updates), batch_id)
+        rankings_table.write(rankings_after_each_batch(updates, prior_rank, k), batch_id)
         updates.unpersist()
         clicks_b.unpersist()
+        totals_table.maybe_snapshot(spark, batch_id)
+        rankings_table.maybe_snapshot(spark, batch_id)
 
     return _foreach(clicks, sink, "area_top_ads_updates", root, trigger)
 
 
 def read_area_top_ads_updates(spark: SparkSession, root: str, batch_seconds: int = 5) -> DataFrame:
-    rows = state.latest_rows(
-        state.read_batches(spark, _table(root, "rankings"), UPDATE_ROW_SCHEMA), ["batch", "date", "area"]
-    )
+    rows = state.latest_rows(_update_tables(root)[1].rows(spark), ["batch", "date", "area"])
     entries = F.collect_list(
         F.struct(F.col("rank").alias("rank"), F.col("adid").alias("key"), F.col("click_count").alias("value"))
     )
@@ -308,6 +354,10 @@ BUCKET_SCHEMA = T.StructType(
 )
 
 
+def _buckets_table(root: str, every: int = 100) -> state.StateTable:
+    return state.StateTable(_table(root, "buckets"), BUCKET_SCHEMA, state.fold_max(["bucket"], ["click_count"]), snapshot_every=every)
+
+
 def start_click_trend(
     clicks: DataFrame,
     root: str,
@@ -316,6 +366,7 @@ def start_click_trend(
     bucket_seconds: int = 10,
     console_rows: int = 0,
     trigger: dict | None = None,
+    snapshot_every: int = 100,
 ) -> StreamingQuery:
     """Event-time bucket counts in the state store; windows derived from them.
 
@@ -327,10 +378,11 @@ def start_click_trend(
     per_bucket = clicks.select(floor_to_seconds(F.col("event_ts"), bucket_seconds).alias("bucket")).groupBy(
         "bucket"
     ).agg(F.count(F.lit(1)).alias("click_count"))
-    buckets_root = _table(root, "buckets")
+    table = _buckets_table(root, snapshot_every)
 
     def sink(changed: DataFrame, batch_id: int) -> None:
-        state.write_batch(changed, buckets_root, batch_id)
+        table.write(changed, batch_id)
+        table.maybe_snapshot(changed.sparkSession, batch_id)
         if console_rows > 0:
             emitted = _windows_of(changed, window_seconds, slide_seconds)
             emitted.orderBy("window_end", "bucket").show(console_rows, truncate=False)
@@ -349,8 +401,8 @@ def _windows_of(buckets: DataFrame, window_seconds: int, slide_seconds: int) ->
 
 
 def read_click_trend(spark: SparkSession, root: str, window_seconds: int = 60, slide_seconds: int = 10) -> DataFrame:
-    stored = state.read_batches(spark, _table(root, "buckets"), BUCKET_SCHEMA)
-    return _windows_of(state.latest_totals(stored, ["bucket"], ["click_count"]), window_seconds, slide_seconds)
+    current = _buckets_table(root).state(spark).select("bucket", "click_count")
+    return _windows_of(current, window_seconds, slide_seconds)
 
 
 # --- line counts ------------------------------------------------------------
@@ -364,33 +416,44 @@ LINE_SCHEMA = T.StructType(
 )
 
 
+def _lines_table(root: str, every: int = 100) -> state.StateTable:
+    return state.StateTable(
+        _table(root, "line_counts"), LINE_SCHEMA, state.fold_sum(["batch_start", "line"], ["line_count"]), snapshot_every=every
+    )
+
+
 def start_line_counts(
-    lines: DataFrame, root: str, batch_seconds: int = 3, console_rows: int = 20, trigger: dict | None = None
+    lines: DataFrame,
+    root: str,
+    batch_seconds: int = 3,
+    console_rows: int = 20,
+    trigger: dict | None = None,
+    snapshot_every: int = 100,
 ) -> StreamingQuery:
     """Counts of identical whole lines within each arrival batch.
 
     ``lines`` has ``arrival_ts`` and ``value``.  Counts do not carry across
     batches; a batch interval that two micro-batches share is summed on read.
     """
-    counts_root = _table(root, "line_counts")
+    table = _lines_table(root, snapshot_every)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(
             floor_to_seconds(F.col("arrival_ts"), batch_seconds).alias("batch_start"),
             F.col("value").alias("line"),
         ).agg(F.count(F.lit(1)).alias("line_count"))
-        state.write_batch(counts, counts_root, batch_id)
+        table.write(counts, batch_id)
+        table.maybe_snapshot(batch.sparkSession, batch_id)
         if console_rows > 0:
-            state.read_batches(batch.sparkSession, counts_root, LINE_SCHEMA).filter(
-                F.col(state.BATCH_COL) == F.lit(batch_id)
-            ).orderBy("batch_start", F.desc("line_count"), "line").show(console_rows, truncate=False)
+            table.rows(batch.sparkSession).filter(F.col(state.BATCH_COL) == F.lit(batch_id)).orderBy(
+                "batch_start", F.desc("line_count"), "line"
+            ).show(console_rows, truncate=False)
 
     return _foreach(lines.select("arrival_ts", "value"), sink, "line_counts", root, trigger)
 
 
 def read_line_counts(spark: SparkSession, root: str) -> DataFrame:
-    stored = state.read_batches(spark, _table(root, "line_counts"), LINE_SCHEMA)
-    return state.summed(stored, ["batch_start", "line"], ["line_count"])
+    return _lines_table(root).state(spark).select("batch_start", "line", "line_count")
 
 
 # --- top categories -----------------------------------------------------------
@@ -405,20 +468,32 @@ CATEGORY_SCHEMA = T.StructType(
 )
 
 
-def start_category_counts(actions: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+CATEGORY_VALUES = ["click_count", "order_count", "pay_count"]
+
+
+def _category_table(root: str, every: int = 100) -> state.StateTable:
+    return state.StateTable(
+        _table(root, "category_counts"), CATEGORY_SCHEMA, state.fold_max(["category_id"], CATEGORY_VALUES),
+        snapshot_every=every,
+    )
+
+
+def start_category_counts(
+    actions: DataFrame, root: str, trigger: dict | None = None, snapshot_every: int = 100
+) -> StreamingQuery:
     """Running clicks, orders and payments of every category in the state store."""
     counts = action_ops.category_metrics(actions)
-    counts_root = _table(root, "category_counts")
+    table = _category_table(root, snapshot_every)
 
     def sink(changed: DataFrame, batch_id: int) -> None:
-        state.write_batch(changed, counts_root, batch_id)
+        table.write(changed, batch_id)
+        table.maybe_snapshot(changed.sparkSession, batch_id)
 
     return _foreach(counts, sink, "category_counts", root, trigger, mode="update")
 
 
 def read_top_categories(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    stored = state.read_batches(spark, _table(root, "category_counts"), CATEGORY_SCHEMA)
-    current = state.latest_totals(stored, ["category_id"], ["click_count", "order_count", "pay_count"])
+    current = _category_table(root).state(spark).select("category_id", *CATEGORY_VALUES)
     return action_ops.top_n(current, action_ops.category_order(), n)
 
 
@@ -428,6 +503,22 @@ BAN_SCHEMA = T.StructType([T.StructField("userid", T.StringType()), T.StructFiel
 DROPPED_SCHEMA = T.StructType([T.StructField("userid", T.StringType()), T.StructField("dropped_count", T.LongType())])
 
 
+def _enforced_tables(root: str, every: int = 100) -> dict[str, state.StateTable]:
+    return {
+        "bans": state.StateTable(_table(root, "bans"), BAN_SCHEMA, state.fold_min(["userid"], ["ban_batch"]), snapshot_every=every),
+        "counts": state.StateTable(
+            _table(root, "admitted_counts"), USER_COUNT_SCHEMA,
+            state.fold_sum(["date", "adid", "userid"], ["click_count"]), partition_by=["date"], snapshot_every=every,
+        ),
+        "geo": state.StateTable(
+            _table(root, "admitted_geo"), GEO_COUNT_SCHEMA, state.fold_sum(GEO_KEYS, ["click_count"]), snapshot_every=every
+        ),
+        "dropped": state.StateTable(
+            _table(root, "dropped"), DROPPED_SCHEMA, state.fold_sum(["userid"], ["dropped_count"]), snapshot_every=every
+        ),
+    }
+
+
 def start_enforced_blacklist(
     clicks: DataFrame,
     root: str,
@@ -435,6 +526,7 @@ def start_enforced_blacklist(
     threshold: int = 10,
     batch_seconds: int = 5,
     trigger: dict | None = None,
+    snapshot_every: int = 100,
 ) -> StreamingQuery:
     """Count admitted clicks while banning users from the next arrival batch on.
 
@@ -444,55 +536,51 @@ def start_enforced_blacklist(
     ``clickpulse.operators.blacklist.enforce_blacklist``.  Admitted counts per
     (day, ad, user) and per (day, area, city, ad), refused counts per user and
     new bans are written per micro-batch; earlier admitted counts of the
-    touched days are read back as the continuing totals.
+    touched days are read back (from the newest snapshot and the micro-batches
+    after it) as the continuing totals.
     """
-    counts_root = _table(root, "admitted_counts")
-    geo_root = _table(root, "admitted_geo")
-    dropped_root = _table(root, "dropped")
-    bans_root = _table(root, "bans")
+    tables = _enforced_tables(root, snapshot_every)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         clicks_b = with_arrival_batch(batch, batch_seconds).persist()
         bans = initial_bans(blacklist()).unionByName(
-            state.read_batches(spark, bans_root, BAN_SCHEMA, before=batch_id).select("userid", "ban_batch")
+            tables["bans"].state(spark, before=batch_id).select("userid", "ban_batch")
         )
-        prior = state.read_batches(spark, counts_root, USER_COUNT_SCHEMA, before=batch_id, partition_by=["date"]).join(
+        prior = tables["counts"].state(spark, before=batch_id).join(
             clicks_b.select("date").distinct(), ["date"], "left_semi"
         )
         result = enforce_blacklist(clicks_b, bans, threshold, prior)
         new_bans = result.new_bans.persist()
-        state.write_batch(new_bans, bans_root, batch_id)
+        tables["bans"].write(new_bans, batch_id)
         marked = result.marked.persist()
         admitted = marked.filter(F.col("admitted"))
-        state.write_batch(ops.ad_user_daily_counts(admitted), counts_root, batch_id, partition_by=["date"])
-        state.write_batch(ops.geo_daily_counts(admitted), geo_root, batch_id)
+        tables["counts"].write(ops.ad_user_daily_counts(admitted), batch_id)
+        tables["geo"].write(ops.geo_daily_counts(admitted), batch_id)
         dropped = marked.filter(~F.col("admitted")).groupBy("userid").agg(F.count(F.lit(1)).alias("dropped_count"))
-        state.write_batch(dropped, dropped_root, batch_id)
+        tables["dropped"].write(dropped, batch_id)
         for df in (marked, new_bans, clicks_b):
             df.unpersist()
+        for table in tables.values():
+            table.maybe_snapshot(spark, batch_id)
 
     return _foreach(clicks, sink, "enforced_blacklist", root, trigger)
 
 
 def read_enforced_counts(spark: SparkSession, root: str) -> DataFrame:
-    stored = state.read_batches(spark, _table(root, "admitted_counts"), USER_COUNT_SCHEMA, partition_by=["date"])
-    return state.summed(stored, ["date", "adid", "userid"], ["click_count"])
+    return _enforced_tables(root)["counts"].state(spark).select("date", "adid", "userid", "click_count")
 
 
 def read_enforced_geo_counts(spark: SparkSession, root: str) -> DataFrame:
-    stored = state.read_batches(spark, _table(root, "admitted_geo"), GEO_COUNT_SCHEMA)
-    return state.summed(stored, ["date", "area", "city", "adid"], ["click_count"])
+    return _enforced_tables(root)["geo"].state(spark).select(*GEO_KEYS, "click_count")
 
 
 def read_enforced_bans(spark: SparkSession, root: str, batch_seconds: int = 5) -> DataFrame:
-    stored = state.read_batches(spark, _table(root, "bans"), BAN_SCHEMA)
-    first = stored.groupBy("userid").agg(F.min("ban_batch").alias("ban_batch"))
+    first = _enforced_tables(root)["bans"].state(spark)
     return first.select(
         "userid", F.timestamp_micros(F.col("ban_batch") * F.lit(batch_seconds * 1_000_000)).alias("ban_batch_start")
     )
 
 
 def read_enforced_dropped(spark: SparkSession, root: str) -> DataFrame:
-    stored = state.read_batches(spark, _table(root, "dropped"), DROPPED_SCHEMA)
-    return state.summed(stored, ["userid"], ["dropped_count"])
+    return _enforced_tables(root)["dropped"].state(spark).select("userid", "dropped_count")

@@ -74,3 +74,108 @@ def latest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         .filter(F.col(BATCH_COL) == F.col("_last"))
         .drop("_last")
     )
+
+
+SNAPSHOTS = "_snapshots"
+SNAPSHOT_COL = "upto"
+
+
+class StateTable:
+    """A per-micro-batch table with periodic snapshots of its folded state.
+
+    ``fold`` turns rows (with their ``micro_batch`` column) into the current
+    state, in the same layout, so a snapshot can be folded again with the
+    rows written after it.  Every ``snapshot_every`` micro-batches the state
+    up to that batch is written under ``_snapshots/upto=<id>``; reads then
+    scan the newest snapshot below the reading batch plus the newer
+    micro-batches only, instead of every micro-batch ever written.  Snapshots
+    are written with dynamic partition overwrite, so a replayed batch rewrites
+    the same snapshot.
+    """
+
+    def __init__(self, root, schema, fold, partition_by=(), snapshot_every=100):
+        self.root = root
+        self.schema = schema
+        self.fold = fold
+        self.partition_by = tuple(partition_by)
+        self.snapshot_every = snapshot_every
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.root, batch_id, self.partition_by)
+
+    def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Every row written by micro-batches below ``before``."""
+        return read_batches(spark, self.root, self.schema, before, self.partition_by)
+
+    def _snapshot_root(self) -> str:
+        return f"{self.root}/{SNAPSHOTS}"
+
+    def _snapshots(self, spark: SparkSession) -> DataFrame | None:
+        full = T.StructType(
+            [*self.schema.fields, T.StructField(BATCH_COL, T.LongType()), T.StructField(SNAPSHOT_COL, T.LongType())]
+        )
+        base = self._snapshot_root()
+        pattern = "/".join([base, f"{SNAPSHOT_COL}=*", *[f"{c}=*" for c in self.partition_by]])
+        try:
+            return spark.read.schema(full).option("basePath", base).parquet(pattern)
+        except AnalysisException:
+            return None
+
+    def state(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The folded state of every micro-batch below ``before`` (all when None)."""
+        rows = self.rows(spark, before)
+        snaps = self._snapshots(spark)
+        if snaps is not None:
+            eligible = snaps if before is None else snaps.filter(F.col(SNAPSHOT_COL) < F.lit(before))
+            newest = eligible.agg(F.max(SNAPSHOT_COL)).first()[0]
+            if newest is not None:
+                snap = eligible.filter(F.col(SNAPSHOT_COL) == F.lit(newest)).drop(SNAPSHOT_COL)
+                rows = snap.unionByName(rows.filter(F.col(BATCH_COL) > F.lit(newest)))
+        return self.fold(rows)
+
+    def maybe_snapshot(self, spark: SparkSession, batch_id: int) -> None:
+        if not self.snapshot_every or batch_id == 0 or batch_id % self.snapshot_every:
+            return
+        current = self.state(spark, before=batch_id + 1).withColumn(SNAPSHOT_COL, F.lit(batch_id).cast("bigint"))
+        (
+            current.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(SNAPSHOT_COL, *self.partition_by)
+            .parquet(self._snapshot_root())
+        )
+
+
+def fold_sum(keys: Sequence[str], values: Sequence[str]):
+    """State of delta rows: the sum per key."""
+
+    def fold(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(
+            *[F.sum(v).cast("bigint").alias(v) for v in values], F.max(BATCH_COL).alias(BATCH_COL)
+        )
+
+    return fold
+
+
+def fold_max(keys: Sequence[str], values: Sequence[str]):
+    """State of absolute, never-decreasing totals: the largest per key."""
+
+    def fold(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.max(v).alias(v) for v in values], F.max(BATCH_COL).alias(BATCH_COL))
+
+    return fold
+
+
+def fold_min(keys: Sequence[str], values: Sequence[str]):
+    def fold(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.min(v).alias(v) for v in values], F.max(BATCH_COL).alias(BATCH_COL))
+
+    return fold
+
+
+def fold_newest(keys: Sequence[str]):
+    """State of replaced rows: those of the last micro-batch that wrote each key."""
+
+    def fold(df: DataFrame) -> DataFrame:
+        return latest_rows(df, keys)
+
+    return fold

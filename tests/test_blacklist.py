@@ -134,7 +134,9 @@ def test_stream_in_pieces_with_restart_equals_simulation(spark, sf001, scratch_d
 
     def run():
         stream = decode_ads_log(replay_parquet(spark, log, schemas.ADS_LOG, max_files_per_trigger=1))
-        jobs.wait_for(jobs.start_enforced_blacklist(stream, root, blacklist, trigger={"availableNow": True}))
+        jobs.wait_for(
+            jobs.start_enforced_blacklist(stream, root, blacklist, trigger={"availableNow": True}, snapshot_every=2)
+        )
 
     write_files(log, pieces[:3])
     run()

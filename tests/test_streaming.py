@@ -71,40 +71,40 @@ def test_ingest_exactly_once(spark, sf001, ads_path, scratch_dir):
 
 def test_daily_user_counts_and_detection(spark, sf001, ads_path, scratch_dir):
     root = run_in_pieces(spark, scratch_dir, ads_path, schemas.ADS_LOG, "arrival_ts",
-                         lambda s, r: jobs.start_daily_user_counts(_clicks(s), r, trigger=ONCE))
+                         lambda s, r: jobs.start_daily_user_counts(_clicks(s), r, trigger=ONCE, snapshot_every=2))
     assert_same_rows(jobs.read_daily_user_counts(spark, root), duckdb_rows(sf001, ads_sql.AD_USER_DAILY_COUNTS_SQL))
     assert_same_rows(jobs.read_detected_blacklist(spark, root), duckdb_rows(sf001, ads_sql.BLACKLIST_DETECT_SQL))
 
 
 def test_geo_daily_counts(spark, sf001, ads_path, scratch_dir):
     root = run_in_pieces(spark, scratch_dir, ads_path, schemas.ADS_LOG, "arrival_ts",
-                         lambda s, r: jobs.start_geo_daily_counts(_clicks(s), r, trigger=ONCE))
+                         lambda s, r: jobs.start_geo_daily_counts(_clicks(s), r, trigger=ONCE, snapshot_every=2))
     assert_same_rows(jobs.read_geo_daily_counts(spark, root), duckdb_rows(sf001, ads_sql.GEO_DAILY_COUNTS_SQL))
 
 
 def test_area_top_ads_reranks_whole_groups(spark, sf001, ads_path, scratch_dir):
     root = run_in_pieces(spark, scratch_dir, ads_path, schemas.ADS_LOG, "arrival_ts",
-                         lambda s, r: jobs.start_area_top_ads(_clicks(s), r, trigger=ONCE), parts=6)
+                         lambda s, r: jobs.start_area_top_ads(_clicks(s), r, trigger=ONCE, snapshot_every=2), parts=6)
     assert_same_rows(jobs.read_area_top_ads(spark, root), duckdb_rows(sf001, ads_sql.AREA_TOP_ADS_SQL))
 
 
 def test_click_trend(spark, sf001, ads_path, scratch_dir):
     root = run_in_pieces(spark, scratch_dir, ads_path, schemas.ADS_LOG, "arrival_ts",
-                         lambda s, r: jobs.start_click_trend(_clicks(s), r, trigger=ONCE))
+                         lambda s, r: jobs.start_click_trend(_clicks(s), r, trigger=ONCE, snapshot_every=2))
     assert_same_rows(jobs.read_click_trend(spark, root), duckdb_rows(sf001, ads_sql.AD_CLICK_TREND_SQL))
 
 
 def test_line_counts(spark, sf001, scratch_dir):
     source = os.path.join(sf001, "socket_lines.parquet")
     root = run_in_pieces(spark, scratch_dir, source, schemas.SOCKET_LINES, "arrival_ts",
-                         lambda s, r: jobs.start_line_counts(s, r, console_rows=0, trigger=ONCE))
+                         lambda s, r: jobs.start_line_counts(s, r, console_rows=0, trigger=ONCE, snapshot_every=2))
     assert_same_rows(jobs.read_line_counts(spark, root), duckdb_rows(sf001, ads_sql.LINE_COUNTS_SQL))
 
 
 def test_top_categories_stream(spark, sf001, scratch_dir):
     source = os.path.join(sf001, "user_visit_action.parquet")
     root = run_in_pieces(spark, scratch_dir, source, schemas.USER_VISIT_ACTION, "action_time",
-                         lambda s, r: jobs.start_category_counts(s, r, trigger=ONCE))
+                         lambda s, r: jobs.start_category_counts(s, r, trigger=ONCE, snapshot_every=2))
     assert_same_rows(jobs.read_top_categories(spark, root), duckdb_rows(sf001, action_sql.TOP_CATEGORIES_SQL))
 
 
@@ -128,8 +128,8 @@ def simulate_top_ads_updates(rows, k=3):
 
 
 def test_area_top_ads_updates_equals_simulation(spark, sf001, ads_path, scratch_dir):
-    root = run_in_pieces(spark, scratch_dir, ads_path, schemas.ADS_LOG, "arrival_ts",
-                         lambda s, r: jobs.start_area_top_ads_updates(_clicks(s), r, trigger=ONCE))
+    root = run_in_pieces(spark, scratch_dir, ads_path, schemas.ADS_LOG, "arrival_ts", parts=6, start=
+                         lambda s, r: jobs.start_area_top_ads_updates(_clicks(s), r, trigger=ONCE, snapshot_every=2))
     rows = duckdb_rows(
         sf001, f"SELECT epoch_us(arrival_ts) // 5000000, date, area, adid FROM ({ads_sql.DECODED_CLICKS_SQL})"
     )
