@@ -32,20 +32,20 @@ def counters_for(eps: float) -> int:
     return max(1, math.ceil(1.0 / eps) - 1)
 
 
-def _reduce(counts: dict, m: int) -> None:
-    if len(counts) <= m:
-        return
-    cut = heapq.nlargest(m + 1, counts.values())[-1]
-    for key in [k for k, v in counts.items() if v <= cut]:
-        del counts[key]
-    for key in counts:
-        counts[key] -= cut
-
-
 def _partition_summaries(group_cols: Sequence[str], item_cols: Sequence[str], m: int):
+    """The per-partition fold; self-contained so executors need nothing but pandas."""
     keys = [*group_cols, *item_cols]
     n_group = len(group_cols)
 
+    def reduce_to_m(counts: dict) -> None:
+        if len(counts) <= m:
+            return
+        cut = heapq.nlargest(m + 1, counts.values())[-1]
+        for key in [k for k, v in counts.items() if v <= cut]:
+            del counts[key]
+        for key in counts:
+            counts[key] -= cut
+
     def run(frames):
         summaries: dict = {}
         for pdf in frames:
@@ -58,7 +58,7 @@ def _partition_summaries(group_cols: Sequence[str], item_cols: Sequence[str], m:
                 item = key[n_group:]
                 counts[item] = counts.get(item, 0) + int(n)
             for counts in summaries.values():
-                _reduce(counts, m)
+                reduce_to_m(counts)
         rows = [(*g, *item, c) for g, counts in summaries.items() for item, c in counts.items()]
         yield pd.DataFrame(rows, columns=[*keys, "_count"]) if rows else pd.DataFrame(
             {c: pd.Series(dtype="object") for c in keys} | {"_count": pd.Series(dtype="int64")}
