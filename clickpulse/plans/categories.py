@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators import actions as ops
 from clickpulse.session import run_folder
-from clickpulse.sinks.tables import append_stamped, new_task_id
+from clickpulse.sinks.tables import append_jdbc, append_stamped, new_task_id, stamp_task_id
 from clickpulse.sources.tables import read_table
 
 # Largest n for which the top-category ids are broadcast into the semi join.
@@ -70,16 +70,29 @@ def top_categories_job(
     result_path: str | None = None,
     result_table: str | None = None,
     task_id: str | None = None,
+    jdbc: dict | None = None,
 ) -> DataFrame:
     """Rank categories and append the top n to ``category_top10``.
 
     Without a target, the rows go to a fresh folder under the checkpoint root.
-    Returns the stored rows of this run.
+    With ``jdbc`` (``url``, ``table``, optional ``properties``) the stored rows
+    are also appended to a database table.  Returns the stored rows of this run.
     """
     result = top_categories(load_actions(spark, data_dir, start, end), n)
+    return _store(spark, result, "category_top10", result_path, result_table, task_id, jdbc)
+
+
+def _store(spark, result, name, result_path, result_table, task_id, jdbc) -> DataFrame:
     if result_path is None and result_table is None:
-        result_path = f"{run_folder(spark, 'category_top10')}/category_top10"
-    return append_stamped(result, task_id or new_task_id(), path=result_path, table=result_table)
+        result_path = f"{run_folder(spark, name)}/{name}"
+    task_id = task_id or new_task_id()
+    stored = append_stamped(result, task_id, path=result_path, table=result_table)
+    if jdbc:
+        append_jdbc(
+            stamp_task_id(stored, task_id), jdbc["url"], jdbc.get("table", name), jdbc.get("properties"),
+            num_partitions=jdbc.get("num_partitions"),
+        )
+    return stored
 
 
 def top_category_sessions_job(
@@ -92,12 +105,15 @@ def top_category_sessions_job(
     result_path: str | None = None,
     result_table: str | None = None,
     task_id: str | None = None,
+    jdbc: dict | None = None,
 ) -> DataFrame:
-    """Top k sessions of each top-n category, appended to ``category_top10_session_count``."""
+    """Top k sessions of each top-n category, appended to ``category_top10_session_count``.
+
+    The database append (``jdbc``) writes from every partition in parallel,
+    at most ``num_partitions`` connections at a time.
+    """
     result = top_category_sessions(load_actions(spark, data_dir, start, end), n, k)
-    if result_path is None and result_table is None:
-        result_path = f"{run_folder(spark, 'category_top10_session_count')}/category_top10_session_count"
-    return append_stamped(result, task_id or new_task_id(), path=result_path, table=result_table)
+    return _store(spark, result, "category_top10_session_count", result_path, result_table, task_id, jdbc)
 
 
 def category_metrics_report(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:

@@ -76,3 +76,17 @@ def test_keyed_store_layouts(spark, scratch_dir):
                 key, field, value = json.loads(line)
                 merged.setdefault(key, {})[field] = value
     assert merged == {"date:area:city:ads": {"2025-07-28_a_b_1": 5}, "top3_ads_per_day:2025-07-28": {"north": '{"1":5}'}}
+
+
+def test_result_tables_also_go_to_a_database(spark, sf001, scratch_dir):
+    from clickpulse.plans import categories
+
+    url = "jdbc:derby:memory:clickpulse_results;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    stored = categories.top_categories_job(
+        spark, sf001, result_path=os.path.join(scratch_dir, "top"), task_id="t-1",
+        jdbc={"url": url, "table": "CATEGORY_TOP10", "properties": props},
+    )
+    assert stored.count() == 10
+    back = spark.read.jdbc(url, "CATEGORY_TOP10", properties=props)
+    assert back.count() == 10 and {r.taskId for r in back.collect()} == {"t-1"}

@@ -134,3 +134,15 @@ def test_area_top_ads_updates_equals_simulation(spark, sf001, ads_path, scratch_
         sf001, f"SELECT epoch_us(arrival_ts) // 5000000, date, area, adid FROM ({ads_sql.DECODED_CLICKS_SQL})"
     )
     assert normalise(jobs.read_area_top_ads_updates(spark, root).collect()) == normalise(simulate_top_ads_updates(rows))
+
+
+def test_graceful_stop_finishes_the_running_batch(spark, sf001, scratch_dir):
+    source = os.path.join(sf001, "socket_lines.parquet")
+    log, root = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "job")
+    write_files(log, split_by(pq.read_table(source), "arrival_ts", 3))
+    stream = replay_parquet(spark, log, schemas.SOCKET_LINES, max_files_per_trigger=1)
+    query = jobs.start_line_counts(stream, root, console_rows=0, trigger={"processingTime": "1 second"})
+    query.processAllAvailable()
+    jobs.stop_after_current_batch(query)
+    assert not query.isActive
+    assert_same_rows(jobs.read_line_counts(spark, root), duckdb_rows(sf001, ads_sql.LINE_COUNTS_SQL))
