@@ -36,7 +36,7 @@ def drop_blacklisted(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     execution broadcasts it at runtime when its measured size is small and
     splits a hot user's partition otherwise.
     """
-    return clicks.join(blacklist.select("userid").distinct(), "userid", "left_anti").select(*clicks.columns)
+    return clicks.join(blacklist.select("userid"), "userid", "left_anti").select(*clicks.columns)
 
 
 def merge_blacklist(blacklist: DataFrame, detected_users: DataFrame) -> DataFrame:

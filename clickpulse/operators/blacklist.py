@@ -41,7 +41,7 @@ class EnforcedResult:
 
 
 def initial_bans(blacklist: DataFrame) -> DataFrame:
-    return blacklist.select("userid").distinct().withColumn("ban_batch", F.lit(INITIAL_BAN).cast("bigint"))
+    return blacklist.select("userid", F.lit(INITIAL_BAN).cast("bigint").alias("ban_batch"))
 
 
 def enforce_blacklist(

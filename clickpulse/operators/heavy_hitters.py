@@ -8,11 +8,12 @@ any counter is at most ``(N - sum of counters) / (m + 1)``.  Adding that bound
 to a counter gives an estimate that is never below the true count and at most
 ``N / (m + 1)`` above it; items without a counter have at most that many.
 
-Summaries merge by adding counters and reducing again, with the same bound.
+Summaries merge by adding counters and reducing again, with the same bound:
+every reduction, at any level, removes at least m+1 times what it subtracts.
 Each partition folds its rows into per-group summaries with ``mapInPandas``
 (memory bounded by m counters per group plus one Arrow batch), and Spark
-merges the partition summaries by group.  A hot group costs at most m rows per
-partition in the shuffle.
+merges the partition summaries in two levels.  A hot group costs at most m
+rows per partition in the shuffle.
 """
 
 from __future__ import annotations
@@ -67,34 +68,48 @@ def _partition_summaries(group_cols: Sequence[str], item_cols: Sequence[str], m:
     return run
 
 
+def _merge(summaries: DataFrame, group_cols: Sequence[str], item_cols: Sequence[str], m: int) -> DataFrame:
+    """Add the counters of summaries per (group, item) and reduce each group to m counters."""
+    keys = [*group_cols, *item_cols]
+    summed = summaries.groupBy(*keys).agg(F.sum("_count").alias("_count"))
+    by_size = Window.partitionBy(*group_cols).orderBy(F.desc("_count"))
+    ranked = summed.withColumn("_r", F.row_number().over(by_size))
+    cuts = ranked.filter(F.col("_r") == m + 1).select(*group_cols, F.col("_count").alias("_cut"))
+    return (
+        ranked.join(cuts, list(group_cols), "left")
+        .withColumn("_count", F.col("_count") - F.coalesce(F.col("_cut"), F.lit(0)))
+        .filter(F.col("_count") > 0)
+        .drop("_r", "_cut")
+    )
+
+
 def heavy_hitter_estimates(
     df: DataFrame,
     group_cols: Sequence[str],
     item_cols: Sequence[str],
     eps: float,
+    fan_in: int = 64,
 ) -> DataFrame:
     """Upper estimates of item counts per group: ``group..., item..., estimate, error``.
 
     ``estimate`` is at least the true count and at most ``error`` above it,
-    with ``error <= eps * N`` for a group of N rows.  Items left out have a
-    true count of at most their group's ``error``, returned per group by
-    ``group_error_bounds``.
+    with ``error <= eps * N`` for a group of N rows; items left out have a true
+    count of at most their group's ``error``.
+
+    Partition summaries are merged in two levels: first within sets of
+    partitions chosen by ``spark_partition_id() % fan_in``, then per group, so
+    no merge sees more than about ``fan_in * m`` rows of one group from a
+    level below, however many partitions the input has.
     """
     m = counters_for(eps)
     keys = [*group_cols, *item_cols]
-    fields = [df.schema[c] for c in keys]
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in fields] + [T.StructField("_count", T.LongType())])
-    partials = df.select(*keys).mapInPandas(_partition_summaries(group_cols, item_cols, m), schema)
-    summed = partials.groupBy(*keys).agg(F.sum("_count").alias("_count"))
-    by_size = Window.partitionBy(*group_cols).orderBy(F.desc("_count"))
-    ranked = summed.withColumn("_r", F.row_number().over(by_size))
-    cuts = ranked.filter(F.col("_r") == m + 1).select(*group_cols, F.col("_count").alias("_cut"))
-    merged = (
-        ranked.join(cuts, list(group_cols), "left")
-        .withColumn("_count", F.col("_count") - F.coalesce(F.col("_cut"), F.lit(0)))
-        .filter(F.col("_count") > 0)
-        .drop("_r", "_cut")
+    schema = T.StructType(
+        [T.StructField(c, df.schema[c].dataType) for c in keys] + [T.StructField("_count", T.LongType())]
     )
+    partials = df.select(*keys).mapInPandas(_partition_summaries(group_cols, item_cols, m), schema)
+    salted = partials.withColumn("_set", F.pmod(F.spark_partition_id(), F.lit(fan_in)))
+    first = _merge(salted, [*group_cols, "_set"], item_cols, m).drop("_set")
+    merged = _merge(first, group_cols, item_cols, m)
     bounds = group_error_bounds(df, merged, group_cols, m)
     return merged.join(bounds, list(group_cols)).select(
         *keys, (F.col("_count") + F.col("error")).alias("estimate"), "error"

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL shared by the action-log jobs' tests.
+"""DuckDB statements of the action-log jobs' expected results, for tests.
 
 Each query reads the raw tables under their own names and states the result
 independently of the Spark plans: classification by CASE, token expansion by

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the ad-click jobs' tests.
+"""DuckDB statements of the ad-click jobs' expected results, for tests.
 
 Decoding splits on single spaces with string_split, which keeps empty fields,
 and tests the first field with a full-match pattern.  Event times are epoch

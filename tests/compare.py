@@ -1,4 +1,4 @@
-"""Helpers that compare Spark results with DuckDB reference SQL."""
+"""Helpers that compare Spark results with the DuckDB statements of expected results."""
 
 from __future__ import annotations
 

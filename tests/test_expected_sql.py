@@ -1,4 +1,4 @@
-"""Every batch report and streaming job against its DuckDB reference SQL."""
+"""Every batch report and streaming job against the DuckDB statement of its expected result."""
 
 import os
 
@@ -65,13 +65,13 @@ ODD_CASES = {
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, sql):
+def test_matches_expected_sql(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), duckdb_rows(sf001, sql))
 
 
 @pytest.mark.parametrize(
     "name,job,sql", [c for c in CASES if c[0] in ODD_CASES], ids=[c[0] for c in CASES if c[0] in ODD_CASES]
 )
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, data_root, name, job, sql):
     odd = os.path.join(data_root, "odd")
     assert_same_rows(job(spark, odd), duckdb_rows(odd, sql))
