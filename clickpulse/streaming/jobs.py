@@ -334,16 +334,29 @@ def start_area_top_ads_updates(
 
 
 def read_area_top_ads_updates(spark: SparkSession, root: str, batch_seconds: int = 5) -> DataFrame:
-    rows = state.latest_rows(_update_tables(root)[1].rows(spark), ["batch", "date", "area"])
+    """One document per (arrival batch, day, area), from the last micro-batch that ranked it.
+
+    One aggregation: a group's entries of every micro-batch (at most k per
+    micro-batch that saw the arrival batch) are collected and those of the
+    newest micro-batch kept.
+    """
+    rows = _update_tables(root)[1].rows(spark)
     entries = F.collect_list(
-        F.struct(F.col("rank").alias("rank"), F.col("adid").alias("key"), F.col("click_count").alias("value"))
+        F.struct(
+            F.col(state.BATCH_COL).alias("mb"),
+            F.col("rank").alias("rank"),
+            F.col("adid").alias("key"),
+            F.col("click_count").alias("value"),
+        )
     )
-    grouped = rows.groupBy("batch", "date", "area").agg(ranked_json_object(entries).alias("top_ads_json"))
+    grouped = rows.groupBy("batch", "date", "area").agg(entries.alias("_e"))
+    newest = F.filter(F.col("_e"), lambda e: e["mb"] == F.array_max(F.transform(F.col("_e"), lambda x: x["mb"])))
+    ranked = F.transform(newest, lambda e: F.struct(e["rank"].alias("rank"), e["key"].alias("key"), e["value"].alias("value")))
     return grouped.select(
         F.timestamp_micros(F.col("batch") * F.lit(batch_seconds * 1_000_000)).alias("batch_start"),
         "date",
         "area",
-        "top_ads_json",
+        ranked_json_object(ranked).alias("top_ads_json"),
     )
 
 
