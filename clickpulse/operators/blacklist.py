@@ -28,7 +28,7 @@ INITIAL_BAN = -(1 << 62)
 
 @dataclass
 class EnforcedResult:
-    marked: DataFrame  # input columns plus ``admitted`` (boolean)
+    marked: DataFrame  # keys, ``batch``, ``clicks`` (count) and ``admitted`` (boolean)
     new_bans: DataFrame  # userid, ban_batch
 
     @property
@@ -49,30 +49,36 @@ def enforce_blacklist(
     bans: DataFrame,
     threshold: int = 10,
     prior_counts: DataFrame | None = None,
+    keep: tuple[str, ...] = ("area", "city"),
 ) -> EnforcedResult:
-    """Mark every click of ``clicks`` (with a ``batch`` column) admitted or refused.
+    """Split the clicks of ``clicks`` (with a ``batch`` column) into admitted and refused.
 
     ``bans`` holds ``userid, ban_batch`` for users banned before these clicks
     (initial entries use ``INITIAL_BAN``); a click is refused when its user's
     ban batch is before the click's batch.  ``prior_counts`` holds admitted
     ``date, adid, userid, click_count`` from earlier batches.
 
-    Plan: one join of the clicks with the (small, per-user) earliest bans; a
-    per-(user, day, ad, batch) pre-aggregation; a running-sum window over at
-    most one row per batch; a per-user minimum for the new bans; and one more
-    join to mark clicks after a new ban.  Joins on userid are left to
-    adaptive execution, which broadcasts the ban side when it is measured
-    small and splits a hot user's partition otherwise.
+    Admission depends only on the user and the batch, so clicks are first
+    counted per (user, day, ad, ``keep`` columns, batch): one shuffle with
+    map-side partial counts, after which a bot's thousands of clicks on one
+    ad in one batch are one row.  The result marks these groups (``clicks``
+    is their size); every output is a sum over them.
+
+    Plan: the pre-aggregation; a join with the earliest bans per user (small;
+    adaptive execution broadcasts it when measured small); a running-sum
+    window per (user, day, ad) over at most one row per batch; a per-user
+    minimum for the new bans; one more join to mark groups after a new ban.
     """
-    cols = clicks.columns
+    keys = ["userid", "date", "adid", *keep, "batch"]
+    groups = clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
     earliest = bans.groupBy("userid").agg(F.min("ban_batch").alias("_ban"))
-    joined = clicks.join(earliest, "userid", "left").withColumn(
+    joined = groups.join(earliest, "userid", "left").withColumn(
         "_open", ~F.coalesce(F.col("_ban") < F.col("batch"), F.lit(False))
     )
     per_batch = (
         joined.filter(F.col("_open"))
         .groupBy("userid", "date", "adid", "batch")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("clicks").alias("_n"))
     )
     if prior_counts is not None:
         prior = prior_counts.groupBy("date", "adid", "userid").agg(F.sum("click_count").alias("_prior"))
@@ -93,7 +99,8 @@ def enforce_blacklist(
         .join(earliest, "userid", "left_anti")
     )
     marked = joined.join(new_bans.withColumnRenamed("ban_batch", "_new_ban"), "userid", "left").select(
-        *cols,
+        *keys,
+        "clicks",
         (F.col("_open") & (F.col("_new_ban").isNull() | (F.col("batch") <= F.col("_new_ban")))).alias("admitted"),
     )
     return EnforcedResult(marked, new_bans)

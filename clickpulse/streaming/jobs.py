@@ -516,6 +516,10 @@ BAN_SCHEMA = T.StructType([T.StructField("userid", T.StringType()), T.StructFiel
 DROPPED_SCHEMA = T.StructType([T.StructField("userid", T.StringType()), T.StructField("dropped_count", T.LongType())])
 
 
+def _sum_clicks(groups: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return groups.groupBy(*keys).agg(F.sum("clicks").cast("bigint").alias(name))
+
+
 def _enforced_tables(root: str, every: int = 100) -> dict[str, state.StateTable]:
     return {
         "bans": state.StateTable(_table(root, "bans"), BAN_SCHEMA, state.fold_min(["userid"], ["ban_batch"]), snapshot_every=every),
@@ -568,10 +572,9 @@ def start_enforced_blacklist(
         tables["bans"].write(new_bans, batch_id)
         marked = result.marked.persist()
         admitted = marked.filter(F.col("admitted"))
-        tables["counts"].write(ops.ad_user_daily_counts(admitted), batch_id)
-        tables["geo"].write(ops.geo_daily_counts(admitted), batch_id)
-        dropped = marked.filter(~F.col("admitted")).groupBy("userid").agg(F.count(F.lit(1)).alias("dropped_count"))
-        tables["dropped"].write(dropped, batch_id)
+        tables["counts"].write(_sum_clicks(admitted, ["date", "adid", "userid"], "click_count"), batch_id)
+        tables["geo"].write(_sum_clicks(admitted, GEO_KEYS, "click_count"), batch_id)
+        tables["dropped"].write(_sum_clicks(marked.filter(~F.col("admitted")), ["userid"], "dropped_count"), batch_id)
         for df in (marked, new_bans, clicks_b):
             df.unpersist()
         for table in tables.values():

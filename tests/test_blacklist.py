@@ -4,6 +4,8 @@ import collections
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from clickpulse import schemas
 from clickpulse.operators.blacklist import enforce_blacklist, initial_bans
 from clickpulse.plans.ads_reports import enforced_blacklist
@@ -79,7 +81,7 @@ def test_golden_batch_form(spark, scratch_dir):
     raw = spark.read.schema(schemas.ADS_LOG).parquet(os.path.join(scratch_dir, "log"))
     clicks = with_arrival_batch(decode_ads_log(raw))
     result = enforce_blacklist(clicks, initial_bans(spark.createDataFrame([], schemas.BLACKLIST)))
-    counted = result.admitted.groupBy("date", "adid", "userid").count().withColumnRenamed("count", "click_count")
+    counted = result.admitted.groupBy("date", "adid", "userid").agg(F.sum("clicks").alias("click_count"))
     assert _counts(counted) == EXPECTED
     assert {r.userid: r.ban_batch for r in result.new_bans.collect()} == {"u1": 1, "u2": 2}
 
@@ -112,10 +114,11 @@ def _simulated(data_dir):
 def test_closed_form_equals_simulation(spark, sf001):
     counts, bans, dropped = _simulated(sf001)
     result = enforced_blacklist(spark, sf001)
-    got = {(r.date, r.adid, r.userid): r["count"] for r in result.admitted.groupBy("date", "adid", "userid").count().collect()}
+    admitted = result.admitted.groupBy("date", "adid", "userid").agg(F.sum("clicks").alias("n"))
+    got = {(r.date, r.adid, r.userid): r.n for r in admitted.collect()}
     assert got == dict(counts)
     assert {r.userid: r.ban_batch for r in result.new_bans.collect()} == bans
-    got_dropped = {r.userid: r["count"] for r in result.dropped.groupBy("userid").count().collect()}
+    got_dropped = {r.userid: r.n for r in result.dropped.groupBy("userid").agg(F.sum("clicks").alias("n")).collect()}
     assert got_dropped == dict(dropped)
 
 
