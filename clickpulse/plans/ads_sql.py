@@ -171,3 +171,20 @@ SELECT make_timestamp((epoch_us(arrival_ts) // 3000000) * 3000000) AS batch_star
        value AS line, count(*) AS line_count
 FROM socket_lines GROUP BY 1, 2
 """
+
+# Top three of every (day, area) after each 5-second arrival batch that
+# touched it, by brute force: every ad's clicks up to that batch are summed
+# again for each touched batch.
+AREA_TOP_ADS_UPDATES_SQL = f"""
+WITH c AS (SELECT epoch_us(arrival_ts) // 5000000 AS b, date, area, adid FROM ({DECODED_CLICKS_SQL})),
+touched AS (SELECT DISTINCT b, date, area FROM c),
+per AS (SELECT b, date, area, adid, count(*) AS n FROM c GROUP BY ALL),
+cum AS (
+  SELECT t.b, t.date, t.area, p.adid, sum(p.n) AS total
+  FROM touched t JOIN per p ON p.date = t.date AND p.area = t.area AND p.b <= t.b
+  GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY b, date, area ORDER BY total DESC, adid) AS rnk FROM cum)
+SELECT make_timestamp(b * 5000000) AS batch_start, date, area,
+  '{{' || string_agg('"' || adid || '":' || CAST(total AS VARCHAR), ',' ORDER BY rnk) || '}}' AS top_ads_json
+FROM r WHERE rnk <= 3 GROUP BY b, date, area
+"""

@@ -53,6 +53,7 @@ CASES = [
     ("ad_blacklist_dropped_counts", streams.ad_blacklist_dropped_counts_job, ads_sql.AD_BLACKLIST_DROPPED_COUNTS_SQL),
     ("ad_geo_daily_counts_admitted", streams.ad_geo_daily_counts_admitted_job, ads_sql.AD_GEO_DAILY_COUNTS_ADMITTED_SQL),
     ("area_top_ads_admitted", streams.area_top_ads_admitted_job, ads_sql.AREA_TOP_ADS_ADMITTED_SQL),
+    ("area_top_ads_updates", streams.area_top_ads_updates_job, ads_sql.AREA_TOP_ADS_UPDATES_SQL),
 ]
 
 # The odd tables carry nulls, repeated rows and repeated keys; every action and
