@@ -21,6 +21,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -49,77 +50,101 @@ def _partition_summaries(group_cols: Sequence[str], item_cols: Sequence[str], m:
 
     def run(frames):
         summaries: dict = {}
+        totals: dict = {}
         for pdf in frames:
             if pdf.empty:
                 continue
             sizes = pdf.groupby(keys, dropna=False, sort=False).size()
             for key, n in zip(sizes.index, sizes.to_numpy()):
                 key = key if isinstance(key, tuple) else (key,)
-                counts = summaries.setdefault(key[:n_group], {})
+                group = key[:n_group]
+                counts = summaries.setdefault(group, {})
                 item = key[n_group:]
                 counts[item] = counts.get(item, 0) + int(n)
+                totals[group] = totals.get(group, 0) + int(n)
             for counts in summaries.values():
                 reduce_to_m(counts)
-        rows = [(*g, *item, c) for g, counts in summaries.items() for item, c in counts.items()]
-        yield pd.DataFrame(rows, columns=[*keys, "_count"]) if rows else pd.DataFrame(
-            {c: pd.Series(dtype="object") for c in keys} | {"_count": pd.Series(dtype="int64")}
+        rows = [(*g, *item, c, False) for g, counts in summaries.items() for item, c in counts.items()]
+        rows += [(*g, *([None] * len(item_cols)), n, True) for g, n in totals.items()]
+        yield pd.DataFrame(rows, columns=[*keys, "_count", "_total"]) if rows else pd.DataFrame(
+            {c: pd.Series(dtype="object") for c in keys}
+            | {"_count": pd.Series(dtype="int64"), "_total": pd.Series(dtype="bool")}
         )
 
     return run
 
 
 def _merge(summaries: DataFrame, group_cols: Sequence[str], item_cols: Sequence[str], m: int) -> DataFrame:
-    """Add the counters of summaries per (group, item) and reduce each group to m counters."""
-    keys = [*group_cols, *item_cols]
+    """Add the counters of summaries per (group, item) and reduce each group to m counters.
+
+    Rows flagged ``_total`` carry group sizes; they are summed and never cut.
+    """
+    keys = [*group_cols, "_total", *item_cols]
     summed = summaries.groupBy(*keys).agg(F.sum("_count").alias("_count"))
-    by_size = Window.partitionBy(*group_cols).orderBy(F.desc("_count"))
+    by_size = Window.partitionBy(*group_cols, "_total").orderBy(F.desc("_count"))
     ranked = summed.withColumn("_r", F.row_number().over(by_size))
-    cuts = ranked.filter(F.col("_r") == m + 1).select(*group_cols, F.col("_count").alias("_cut"))
+    cuts = ranked.filter((F.col("_r") == m + 1) & ~F.col("_total")).select(
+        *group_cols, F.col("_count").alias("_cut")
+    )
     return (
         ranked.join(cuts, list(group_cols), "left")
-        .withColumn("_count", F.col("_count") - F.coalesce(F.col("_cut"), F.lit(0)))
+        .withColumn(
+            "_count",
+            F.when(F.col("_total"), F.col("_count")).otherwise(F.col("_count") - F.coalesce(F.col("_cut"), F.lit(0))),
+        )
         .filter(F.col("_count") > 0)
         .drop("_r", "_cut")
     )
 
 
+@dataclass
+class HeavyHitters:
+    estimates: DataFrame  # group..., item..., estimate, error
+    bounds: DataFrame  # group..., n, error: a group's size and the most any item is over- or left-out-counted
+
+
 def heavy_hitter_estimates(
     df: DataFrame,
     group_cols: Sequence[str],
     item_cols: Sequence[str],
     eps: float,
     fan_in: int = 64,
-) -> DataFrame:
-    """Upper estimates of item counts per group: ``group..., item..., estimate, error``.
+) -> HeavyHitters:
+    """Upper estimates of item counts per group.
 
     ``estimate`` is at least the true count and at most ``error`` above it,
     with ``error <= eps * N`` for a group of N rows; items left out have a true
     count of at most their group's ``error``.
 
-    Partition summaries are merged in two levels: first within sets of
+    One pass over ``df``: each partition folds its rows into summaries and
+    group sizes.  The summaries are merged in two levels, first within sets of
     partitions chosen by ``spark_partition_id() % fan_in``, then per group, so
     no merge sees more than about ``fan_in * m`` rows of one group from a
-    level below, however many partitions the input has.
+    level below.  The merged result (at most m counters and one size per
+    group) is checkpointed once, so its two uses do not repeat the pass.
     """
     m = counters_for(eps)
     keys = [*group_cols, *item_cols]
     schema = T.StructType(
-        [T.StructField(c, df.schema[c].dataType) for c in keys] + [T.StructField("_count", T.LongType())]
+        [T.StructField(c, df.schema[c].dataType) for c in keys]
+        + [T.StructField("_count", T.LongType()), T.StructField("_total", T.BooleanType())]
     )
     partials = df.select(*keys).mapInPandas(_partition_summaries(group_cols, item_cols, m), schema)
     salted = partials.withColumn("_set", F.pmod(F.spark_partition_id(), F.lit(fan_in)))
     first = _merge(salted, [*group_cols, "_set"], item_cols, m).drop("_set")
-    merged = _merge(first, group_cols, item_cols, m)
-    bounds = group_error_bounds(df, merged, group_cols, m)
-    return merged.join(bounds, list(group_cols)).select(
-        *keys, (F.col("_count") + F.col("error")).alias("estimate"), "error"
+    merged = _merge(first, group_cols, item_cols, m).checkpoint()
+    kept = merged.groupBy(*group_cols).agg(
+        F.sum(F.when(F.col("_total"), F.col("_count"))).alias("n"),
+        F.sum(F.when(~F.col("_total"), F.col("_count"))).alias("_kept"),
     )
-
-
-def group_error_bounds(df: DataFrame, merged: DataFrame, group_cols: Sequence[str], m: int) -> DataFrame:
-    totals = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    kept = merged.groupBy(*group_cols).agg(F.sum("_count").alias("_kept"))
-    return totals.join(kept, list(group_cols), "left").select(
+    bounds = kept.select(
         *group_cols,
-        F.floor((F.col("_n") - F.coalesce(F.col("_kept"), F.lit(0))) / F.lit(m + 1)).cast("bigint").alias("error"),
+        "n",
+        F.floor((F.col("n") - F.coalesce(F.col("_kept"), F.lit(0))) / F.lit(m + 1)).cast("bigint").alias("error"),
+    )
+    estimates = (
+        merged.filter(~F.col("_total"))
+        .join(bounds, list(group_cols))
+        .select(*keys, (F.col("_count") + F.col("error")).alias("estimate"), "error")
     )
+    return HeavyHitters(estimates, bounds)

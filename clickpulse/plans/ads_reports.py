@@ -129,9 +129,8 @@ def area_top_ads_approx_report(spark: SparkSession, data_dir: str, k: int = 3, e
     from clickpulse.operators.heavy_hitters import heavy_hitter_estimates
 
     clicks = decoded_ads_log(spark, data_dir)
-    estimates = heavy_hitter_estimates(clicks, ["date", "area"], ["adid"], eps)
-    ranked = ops.top_k_per_group_rows(estimates, k)
-    return ranked
+    estimates = heavy_hitter_estimates(clicks, ["date", "area"], ["adid"], eps).estimates
+    return ops.top_k_per_group_rows(estimates, k)
 
 
 def ad_blacklist_detect_approx_report(
@@ -147,8 +146,8 @@ def ad_blacklist_detect_approx_report(
     from clickpulse.operators.heavy_hitters import heavy_hitter_estimates
 
     clicks = decoded_ads_log(spark, data_dir)
-    estimates = heavy_hitter_estimates(clicks, ["date"], ["adid", "userid"], eps)
-    flagged = estimates.filter(F.col("estimate") >= F.lit(threshold)).select("userid")
-    loose_days = estimates.select("date", "error").distinct().filter(F.col("error") >= F.lit(threshold))
-    everyone = clicks.join(loose_days.select("date"), ["date"], "left_semi").select("userid")
+    hitters = heavy_hitter_estimates(clicks, ["date"], ["adid", "userid"], eps)
+    flagged = hitters.estimates.filter(F.col("estimate") >= F.lit(threshold)).select("userid")
+    loose_days = hitters.bounds.filter(F.col("error") >= F.lit(threshold)).select("date")
+    everyone = clicks.join(loose_days, ["date"], "left_semi").select("userid")
     return flagged.unionByName(everyone).distinct()

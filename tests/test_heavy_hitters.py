@@ -23,14 +23,16 @@ def test_estimate_bounds_on_skewed_items(spark, eps, partitions):
     df = spark.createDataFrame(rows, "g string, item string").repartition(partitions)
     true = collections.Counter(rows)
     n = collections.Counter(g for g, _ in rows)
-    got = {(r.g, r.item): (r.estimate, r.error) for r in heavy_hitter_estimates(df, ["g"], ["item"], eps).collect()}
+    hitters = heavy_hitter_estimates(df, ["g"], ["item"], eps)
+    got = {(r.g, r.item): (r.estimate, r.error) for r in hitters.estimates.collect()}
+    assert {r.g: r.n for r in hitters.bounds.collect()} == dict(n)
     for (g, item), (est, err) in got.items():
         assert true[(g, item)] <= est <= true[(g, item)] + eps * n[g]
         assert err <= eps * n[g]
-    errors = {g: err for (g, _), (_, err) in got.items()}
+    errors = {r.g: r.error for r in hitters.bounds.collect()}
     for (g, item), c in true.items():
         if (g, item) not in got:
-            assert c <= errors.get(g, eps * n[g])
+            assert c <= errors[g] <= eps * n[g]
 
 
 def test_area_top_ads_approx_guarantees(spark, sf001):
