@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from clickpulse.functions.time import floor_to_seconds, local_date
 
 EPOCH_MS_PATTERN = r"\A-?[0-9]+\z"
+# The same acceptance test as one pattern over the whole value: an integer
+# first field, then at least four more single-space separators.
+ACCEPTED_PATTERN = r"(?s)\A-?[0-9]+ [^ ]* [^ ]* [^ ]* [^ ]*(?: .*)?\z"
 # Largest magnitude of epoch milliseconds that still fits a Spark timestamp.
 MAX_EPOCH_MS = 9_223_372_036_854
 
@@ -46,8 +49,9 @@ def decode_ads_log(raw: DataFrame, zone: str = "UTC", session_zone: str = "UTC")
     fields = _fields(F.col("value"))
     ms = F.get(fields, 0).try_cast("bigint")
     extra = [c for c in raw.columns if c not in ("log_offset", "arrival_ts", "value", "log_shard")]
+    # One pattern test per record, then one split of the accepted ones.
     decoded = (
-        raw.filter(reject_reason(F.col("value")).isNull())
+        raw.filter(F.col("value").rlike(ACCEPTED_PATTERN))
         .withColumn("_f", fields)
         .withColumn("_ms", ms)
         .select(
