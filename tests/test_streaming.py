@@ -146,3 +146,24 @@ def test_graceful_stop_finishes_the_running_batch(spark, sf001, scratch_dir):
     jobs.stop_after_current_batch(query)
     assert not query.isActive
     assert_same_rows(jobs.read_line_counts(spark, root), duckdb_rows(sf001, ads_sql.LINE_COUNTS_SQL))
+
+
+def test_line_counts_from_dropped_text_files(spark, scratch_dir):
+    from clickpulse.sources.streams import text_lines
+
+    folder = os.path.join(scratch_dir, "lines")
+    os.makedirs(folder)
+    # Made-up feed lines: repeats, case and spacing variants, an empty line.
+    feeds = [["a b", "a b", "a", ""], ["a", "A", "a  b"]]
+    for i, lines in enumerate(feeds):
+        path = os.path.join(folder, f"part-{i}.txt")
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    root = os.path.join(scratch_dir, "job")
+    stream = text_lines(spark, folder, max_files_per_trigger=1)
+    jobs.wait_for(jobs.start_line_counts(stream, root, console_rows=0, trigger=ONCE))
+    totals = collections.Counter()
+    for r in jobs.read_line_counts(spark, root).collect():
+        totals[r.line] += r.line_count
+    assert totals == collections.Counter(line for lines in feeds for line in lines)
