@@ -80,3 +80,30 @@ def test_counter_fields_keep_underscores(spark):
     assert normalise(geo) == normalise([("date:area:city:ads", "2019-03-01_north_x_c-1_7", 1)])
     user = ops.user_counter_fields(ops.ad_user_daily_counts(decoded)).collect()
     assert normalise(user) == normalise([("date:ads:user:click", "2019-03-01_7_u_1", 1)])
+
+
+def test_blacklist_matches_text_exactly(spark):
+    # Made-up clicks and entries: ' 7' bans only the literal ' 7', not '7'.
+    decoded = decode_ads_log(_records(spark, ["1551434400000 n c 7 1", "1551434400000 n c  7 1"]))
+    assert sorted(r.userid for r in decoded.collect()) == ["", "7"]
+    blacklist = spark.createDataFrame([(" 7",), ("guest",)], schemas.BLACKLIST)
+    kept = ops.drop_blacklisted(decoded, blacklist)
+    assert sorted(r.userid for r in kept.collect()) == ["", "7"]
+    blacklist = spark.createDataFrame([("7",)], schemas.BLACKLIST)
+    assert [r.userid for r in ops.drop_blacklisted(decoded, blacklist).collect()] == [""]
+
+
+def test_blacklist_merge_is_idempotent(spark, sf001, scratch_dir):
+    import os
+
+    from clickpulse.plans.ads_reports import users_over_click_threshold_report
+    from clickpulse.sources.tables import read_table
+
+    detected = users_over_click_threshold_report(spark, sf001)
+    once = ops.merge_blacklist(read_table(spark, sf001, "blacklist"), detected)
+    path = os.path.join(scratch_dir, "merged")
+    once.write.parquet(path)
+    twice = ops.merge_blacklist(spark.read.parquet(path), detected)
+    assert normalise(twice.collect()) == normalise(once.collect())
+    existing = {r.userid for r in read_table(spark, sf001, "blacklist").collect()}
+    assert existing <= {r.userid for r in once.collect()}
