@@ -49,11 +49,13 @@ def normalise(rows) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
 
 
-def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
+def duckdb_rows(data_dir: str, sql: str, where: dict[str, str] | None = None) -> list[tuple]:
+    """Run ``sql`` over views of the tables; ``where`` restricts a view's rows."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+        condition = f" WHERE {where[name]}" if where and name in where else ""
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet'){condition}")
     return con.execute(sql).fetchall()
 
 

@@ -76,3 +76,26 @@ def test_matches_expected_sql(spark, sf001, name, job, sql):
 def test_matches_expected_sql_on_odd_rows(spark, data_root, name, job, sql):
     odd = os.path.join(data_root, "odd")
     assert_same_rows(job(spark, odd), duckdb_rows(odd, sql))
+
+
+BOUNDED = [
+    ("top_categories", categories.top_categories_job, action_sql.TOP_CATEGORIES_SQL),
+    ("top_category_sessions", categories.top_category_sessions_job, action_sql.TOP_CATEGORY_SESSIONS_SQL),
+    ("page_avg_dwell", dwell.page_avg_dwell_job, action_sql.PAGE_AVG_DWELL_SQL),
+    ("daily_top_categories", categories.daily_top_categories_report, action_sql.DAILY_TOP_CATEGORIES_SQL),
+    ("page_dwell_samples", dwell.page_dwell_samples_report, action_sql.PAGE_DWELL_SAMPLES_SQL),
+    ("clicks_in_top_categories", categories.clicks_in_top_categories_report, action_sql.CLICKS_IN_TOP_CATEGORIES_SQL),
+]
+
+
+@pytest.mark.parametrize("start,end", [("2025-06-10", "2025-06-20"), (None, "2025-06-05"), ("2025-07-25", " ")])
+@pytest.mark.parametrize("name,job,sql", BOUNDED, ids=[c[0] for c in BOUNDED])
+def test_date_bounds_apply_before_everything(spark, sf001, name, job, sql, start, end):
+    conditions = []
+    if start and start.strip():
+        conditions.append(f"date >= '{start}'")
+    if end and end.strip():
+        conditions.append(f"date <= '{end}'")
+    where = {"user_visit_action": " AND ".join(conditions)} if conditions else None
+    got = job(spark, sf001, start=start, end=end)
+    assert_same_rows(got, duckdb_rows(sf001, sql, where))
