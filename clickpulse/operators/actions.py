@@ -130,6 +130,8 @@ def page_dwell_samples(
     actions: DataFrame,
     session_zone: str = "UTC",
     chunk_seconds: int = 3600,
+    hot_chunk_rows: int = 1_000_000,
+    hot_split_seconds: int = 60,
 ) -> DataFrame:
     """Pair every action with the next action of its session.
 
@@ -139,27 +141,58 @@ def page_dwell_samples(
     next_action_time, dwell_ms``.
 
     A session may hold a large share of all rows (a crawler), so a session is
-    never one window partition.  Its actions are split into time chunks of
-    ``chunk_seconds``; ``lead`` pairs rows inside a chunk, and the last row of
-    each chunk is paired with the first time of the session's next non-empty
+    never one window partition.  Its actions are cut into time chunks of
+    ``chunk_seconds``; a chunk with more than ``hot_chunk_rows`` rows is cut
+    again into ``hot_split_seconds`` pieces.  One partial-count pass per
+    (session, chunk, piece) finds the hot chunks and summarises every chunk;
+    a second pass pairs rows.  ``lead`` pairs rows inside a chunk, and the last row of each
+    chunk is paired with the first time of the session's next non-empty
     chunk, found by a second, much smaller window over one summary row per
-    chunk.  Both windows sort on keys that spread a hot session across tasks.
+    chunk.  Chunk ids follow time order, so the pairing is exact.
     """
+    if chunk_seconds % hot_split_seconds:
+        raise ValueError("the hot split must divide the chunk length")
     t = parse_strict_utc_time(F.col("action_time"), session_zone)
+    secs = F.unix_seconds(F.col("action_time"))
     timed = (
         actions.select("session_id", "page_id", t.alias("action_time"))
         .filter(F.col("action_time").isNotNull())
-        .withColumn("_chunk", F.floor(F.unix_seconds(F.col("action_time")) / F.lit(chunk_seconds)))
+        .withColumn("_coarse", F.floor(secs / F.lit(chunk_seconds)))
+        .withColumn("_fine", F.floor(F.pmod(secs, F.lit(chunk_seconds)) / F.lit(hot_split_seconds)))
+    )
+    pieces = chunk_seconds // hot_split_seconds
+
+    def chunk_id(hot: Column) -> Column:
+        return F.col("_coarse") * F.lit(pieces) + F.when(hot, F.col("_fine")).otherwise(F.lit(0))
+
+    # One partial-count pass gives every (session, chunk, piece): its size,
+    # first time and last row.  A chunk is hot when its pieces hold more than
+    # hot_chunk_rows rows together; hot chunks keep their pieces.
+    per_piece = (
+        timed.groupBy("session_id", "_coarse", "_fine")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.min("action_time").alias("_first"),
+            F.max(F.struct("action_time", "page_id")).alias("_last"),
+        )
+        .withColumn(
+            "_hot", F.sum("_rows").over(Window.partitionBy("session_id", "_coarse")) > F.lit(hot_chunk_rows)
+        )
+    )
+    hot_chunks = per_piece.filter(F.col("_hot")).select("session_id", "_coarse", "_hot").distinct()
+    chunked = timed.join(hot_chunks, ["session_id", "_coarse"], "left").withColumn(
+        "_chunk", chunk_id(F.coalesce(F.col("_hot"), F.lit(False)))
     )
     in_chunk = Window.partitionBy("session_id", "_chunk").orderBy("action_time", "page_id")
     inner = (
-        timed.withColumn("next_action_time", F.lead("action_time").over(in_chunk))
+        chunked.withColumn("next_action_time", F.lead("action_time").over(in_chunk))
         .filter(F.col("next_action_time").isNotNull())
         .select("session_id", "page_id", "action_time", "next_action_time")
     )
-    chunks = timed.groupBy("session_id", "_chunk").agg(
-        F.min("action_time").alias("_first"),
-        F.max(F.struct("action_time", "page_id")).alias("_last"),
+    chunks = (
+        per_piece.withColumn("_chunk", chunk_id(F.col("_hot")))
+        .groupBy("session_id", "_chunk")
+        .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
     )
     across = Window.partitionBy("session_id").orderBy("_chunk")
     boundary = (
