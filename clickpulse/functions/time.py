@@ -10,17 +10,24 @@ SECOND_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_strict_date(c: Column) -> Column:
-    """DATE from exactly ``yyyy-MM-dd`` text; null for anything else."""
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    """DATE from exactly ``yyyy-MM-dd`` text; null for anything else.
+
+    The pattern fixes the layout, so Spark's built-in cast parser (much faster
+    than a formatter) gives the same days and nulls impossible ones.
+    """
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 def parse_strict_utc_time(c: Column, session_zone: str = "UTC") -> Column:
     """TIMESTAMP for exactly ``yyyy-MM-dd HH:mm:ss`` text read as UTC; else null.
 
-    Parsing happens in the session zone, so the result is shifted back when the
+    The pattern fixes the layout, so Spark's built-in cast parser gives the
+    same instants as a ``yyyy-MM-dd HH:mm:ss`` formatter (and nulls for
+    impossible days, hours or seconds) at a fraction of the cost.  Parsing
+    happens in the session zone, so the result is shifted back when the
     session is not on UTC.
     """
-    parsed = F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))
+    parsed = c.try_cast("timestamp")
     if session_zone.upper() not in ("UTC", "Z", "GMT", "ETC/UTC"):
         parsed = F.from_utc_timestamp(parsed, session_zone)
     return F.when(c.rlike(SECOND_PATTERN), parsed)
