@@ -18,7 +18,6 @@ rows per partition in the shuffle.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -35,41 +34,71 @@ def counters_for(eps: float) -> int:
 
 
 def _partition_summaries(group_cols: Sequence[str], item_cols: Sequence[str], m: int):
-    """The per-partition fold; self-contained so executors need nothing but pandas."""
+    """The per-partition fold, vectorised with pandas; self-contained for executors.
+
+    The running summary is a frame of (group, item, count).  Each Arrow batch's
+    counts are added to it with one groupby; groups holding more than m
+    counters are cut at their (m+1)-th largest value.
+    """
     keys = [*group_cols, *item_cols]
-    n_group = len(group_cols)
 
-    def reduce_to_m(counts: dict) -> None:
-        if len(counts) <= m:
-            return
-        cut = heapq.nlargest(m + 1, counts.values())[-1]
-        for key in [k for k, v in counts.items() if v <= cut]:
-            del counts[key]
-        for key in counts:
-            counts[key] -= cut
+    def reduce_to_m(summary: pd.DataFrame) -> pd.DataFrame:
+        sizes = summary.groupby(group_cols, dropna=False, sort=False)["_count"].transform("size")
+        if not (sizes > m).any():
+            return summary
+        ordered = summary.sort_values([*group_cols, "_count"], ascending=[True] * len(group_cols) + [False])
+        position = ordered.groupby(group_cols, dropna=False, sort=False).cumcount()
+        cut = (
+            ordered[position == m]
+            .set_index(group_cols)["_count"]
+            .rename("_cut")
+        )
+        ordered = ordered.join(cut, on=group_cols)
+        ordered["_count"] = ordered["_count"] - ordered["_cut"].fillna(0).astype("int64")
+        return ordered[ordered["_count"] > 0].drop(columns="_cut")
+
+    # Batch counts are buffered up to this many rows before they are merged
+    # into the summary, which keeps memory bounded and merges rare.
+    buffer_rows = max(8 * m, 200_000)
 
     def run(frames):
-        summaries: dict = {}
-        totals: dict = {}
+        summary, totals = None, None
+        pending, pending_rows = [], 0
+
+        def merge(summary, totals, pending):
+            batch = pd.concat(pending if summary is None else [summary, *pending], ignore_index=True)
+            summary = reduce_to_m(batch.groupby(keys, dropna=False, sort=False)["_count"].sum().reset_index())
+            sizes = batch.groupby(group_cols, dropna=False, sort=False)["_n"].sum().reset_index()
+            totals = sizes if totals is None else (
+                pd.concat([totals, sizes], ignore_index=True)
+                .groupby(group_cols, dropna=False, sort=False)["_n"].sum().reset_index()
+            )
+            return summary.assign(_n=0), totals
+
         for pdf in frames:
             if pdf.empty:
                 continue
-            sizes = pdf.groupby(keys, dropna=False, sort=False).size()
-            for key, n in zip(sizes.index, sizes.to_numpy()):
-                key = key if isinstance(key, tuple) else (key,)
-                group = key[:n_group]
-                counts = summaries.setdefault(group, {})
-                item = key[n_group:]
-                counts[item] = counts.get(item, 0) + int(n)
-                totals[group] = totals.get(group, 0) + int(n)
-            for counts in summaries.values():
-                reduce_to_m(counts)
-        rows = [(*g, *item, c, False) for g, counts in summaries.items() for item, c in counts.items()]
-        rows += [(*g, *([None] * len(item_cols)), n, True) for g, n in totals.items()]
-        yield pd.DataFrame(rows, columns=[*keys, "_count", "_total"]) if rows else pd.DataFrame(
-            {c: pd.Series(dtype="object") for c in keys}
-            | {"_count": pd.Series(dtype="int64"), "_total": pd.Series(dtype="bool")}
-        )
+            counts = pdf.groupby(keys, dropna=False, sort=False).size().rename("_count").reset_index()
+            counts["_n"] = counts["_count"]
+            pending.append(counts)
+            pending_rows += len(counts)
+            if pending_rows >= buffer_rows:
+                summary, totals = merge(summary, totals, pending)
+                pending, pending_rows = [], 0
+        if pending:
+            summary, totals = merge(summary, totals, pending)
+        if summary is None:
+            yield pd.DataFrame(
+                {c: pd.Series(dtype="object") for c in keys}
+                | {"_count": pd.Series(dtype="int64"), "_total": pd.Series(dtype="bool")}
+            )
+            return
+        summary["_total"] = False
+        totals = totals.rename(columns={"_n": "_count"})
+        for c in item_cols:
+            totals[c] = None
+        totals["_total"] = True
+        yield pd.concat([summary[[*keys, "_count", "_total"]], totals[[*keys, "_count", "_total"]]], ignore_index=True)
 
     return run
 

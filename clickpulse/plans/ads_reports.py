@@ -149,5 +149,9 @@ def ad_blacklist_detect_approx_report(
     hitters = heavy_hitter_estimates(clicks, ["date"], ["adid", "userid"], eps)
     flagged = hitters.estimates.filter(F.col("estimate") >= F.lit(threshold)).select("userid")
     loose_days = hitters.bounds.filter(F.col("error") >= F.lit(threshold)).select("date")
+    # The bounds are small and already stored; only read the log again when a
+    # day's error bound is itself over the threshold.
+    if loose_days.isEmpty():
+        return flagged.distinct()
     everyone = clicks.join(loose_days, ["date"], "left_semi").select("userid")
     return flagged.unionByName(everyone).distinct()

@@ -70,3 +70,11 @@ def test_blacklist_detect_approx_guarantees(spark, sf001):
     plausible = {u for d, ad, u, c in exact if c >= threshold - eps * per_day[d]}
     flagged = {r.userid for r in ad_blacklist_detect_approx_report(spark, sf001).collect()}
     assert offenders <= flagged <= plausible
+
+
+def test_blacklist_detect_approx_lists_everyone_when_bounds_are_loose(spark, sf001):
+    # With eps this large every day's error bound exceeds the threshold, so any
+    # user could be an offender and all must be listed.
+    exact = duckdb_rows(sf001, ads_sql.AD_USER_DAILY_COUNTS_SQL)
+    flagged = {r.userid for r in ad_blacklist_detect_approx_report(spark, sf001, threshold=2, eps=0.05).collect()}
+    assert flagged == {u for _, _, u, _ in exact}
