@@ -7,8 +7,8 @@ a step that reads state written by earlier micro-batches reads only ids below
 its own, so its inputs do not change when it is retried.
 
 Counters hold absolute running totals, so the current value of a key is its
-largest stored total; delta tables hold per-micro-batch increments and are
-summed.
+largest stored total (``fold_max``); delta tables hold per-micro-batch
+increments and are summed (``fold_sum``).
 """
 
 from __future__ import annotations
@@ -57,15 +57,6 @@ def read_batches(
     return df
 
 
-def latest_totals(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Current value of absolute, never-decreasing totals: the largest stored per key."""
-    return df.groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
-
-
-def summed(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
-
-
 def latest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows written by the last micro-batch that wrote each key."""
     last = df.groupBy(*keys).agg(F.max(BATCH_COL).alias("_last"))
