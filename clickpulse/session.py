@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,12 +47,16 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Falls back to the folder set with ``SparkContext.setCheckpointDir``.
-    Raises when neither is set: state must never go to a machine-local folder
-    that a lost executor or a restarted driver cannot see.
+    Falls back to the folder set with ``SparkContext.setCheckpointDir``, and
+    where Spark runs in one process (a ``local`` master) to a new temporary
+    folder.  On a cluster it raises when neither is set: state must never go to
+    a machine-local folder that a lost executor or a restarted driver cannot see.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^-]*\])?", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickpulse-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
