@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ from clickpulse.llm.words import rolling_hashes, slices, word_hashes
 
 # Share of the shingle space read by the first, cheap pass.
 FIRST_PASS = 1 / 3
+# Longs in the parity sketch of a set.
+SKETCH_LONGS = 16
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -38,6 +42,16 @@ def _set_id(found: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
 
 
+def _sketch(found: np.ndarray) -> np.ndarray:
+    """For each of 1,024 slots, whether an odd number of shingles falls there.
+
+    A shingle that only one of two sets has changes one slot, so the sketches of
+    two sets differ in at most as many slots as the sets differ in shingles.
+    """
+    odd = np.bincount((found & np.uint64(64 * SKETCH_LONGS - 1)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _profile(width: int):
     def run(batches):
         for batch in slices(batches):
@@ -80,8 +94,9 @@ def _candidate_sets(width: int, members: Membership):
                 ends = np.cumsum([0] + [len(s) for _, s in found])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([i for i, _ in found], pa.int64()), pa.ListArray.from_arrays(
-                        pa.array(ends, pa.int32()), pa.array(np.concatenate([s for _, s in found]).view(np.int64)))],
-                    ["set_id", "shingles"])
+                        pa.array(ends, pa.int32()), pa.array(np.concatenate([s for _, s in found]).view(np.int64))),
+                     pa.array([_sketch(s) for _, s in found], pa.list_(pa.int64()))],
+                    ["set_id", "shingles", "sketch"])
     return run
 
 
@@ -96,10 +111,11 @@ def _ranked(sets: DataFrame, percent: int) -> DataFrame:
     Shingles of one set only come first in the order and can't be shared, so a
     set with enough of them has no partner and goes.  Two similar sets share a
     shingle among the first ``n - least + 1`` of each, and two shingles among
-    the first ``n - least + 2``.
+    the first ``n - least + 2``.  ``centre`` says how common a set's shingles are.
     """
     each = sets.select("set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
+    centre = F.aggregate("ranked", F.lit(0).cast("long"), lambda t, x: t + x["df"]) / F.col("n")
     spare = F.col("n") - _least_overlap(F.col("n"), percent) - (F.col("n") - F.size("ranked"))
     return (
         each.join(common, "shingle")
@@ -107,7 +123,7 @@ def _ranked(sets: DataFrame, percent: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("ranked"))
         .withColumn("spare", spare)
         .where("spare >= 0")
-        .select("set_id", "n", F.slice("ranked", 1, F.col("spare").cast("int") + 2).alias("ranked"),
+        .select("set_id", "n", centre.alias("centre"), F.slice("ranked", 1, F.col("spare").cast("int") + 2).alias("ranked"),
                 (F.col("spare") + 1).cast("int").alias("singles"))
     )
 
@@ -134,7 +150,7 @@ def _boundary(ranked: DataFrame) -> int:
 
 
 def _lists(ranked: DataFrame, percent: int) -> DataFrame:
-    """Sets under the keys where partners meet: ``key``, ``set_id``, ``n``.
+    """Sets under the keys where partners meet: ``key``, ``set_id``, ``n``, ``centre``.
 
     Light sets (up to the boundary) are listed under every pair of their first
     shingles, heavy ones under single shingles.  A light set that is large
@@ -144,9 +160,9 @@ def _lists(ranked: DataFrame, percent: int) -> DataFrame:
     pairs = F.flatten(F.transform("ranked", lambda x, i: F.transform(
         F.slice("ranked", i + 2, F.greatest(F.size("ranked") - i - 1, F.lit(0))),
         lambda y: F.xxhash64(x["shingle"], y["shingle"]))))
-    light = ranked.where(F.col("n") <= boundary).select("set_id", "n", F.explode(pairs).alias("key"))
+    light = ranked.where(F.col("n") <= boundary).select("set_id", "n", "centre", F.explode(pairs).alias("key"))
     heavy = ranked.where(F.col("n") * 100 >= (boundary + 1) * percent).select(
-        "set_id", "n", F.explode(F.slice("ranked", 1, F.col("singles"))["shingle"]).alias("key"))
+        "set_id", "n", "centre", F.explode(F.slice("ranked", 1, F.col("singles"))["shingle"]).alias("key"))
     return light.unionByName(heavy)
 
 
@@ -162,16 +178,16 @@ def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _with_leaders(lists: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Each set paired with one set of each of its lists.
+def _with_leaders(lists: DataFrame, percent: int) -> DataFrame:
+    """Each set paired with the most central set of each of its lists.
 
-    Leaders follow one order of all sets, so lists with the same members give
-    the same pairs, and a list of k sets gives k - 1 pairs at most.
+    Among copies with changes of their own, that is the one nearest to what they
+    were copied from.  A list of k sets gives k - 1 pairs at most.
     """
-    leaders = lists.groupBy("key").agg(F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "n", "component")).alias("lead"))
+    leaders = lists.groupBy("key").agg(F.max(F.struct("centre", "set_id", "n")).alias("lead"))
     return (
         lists.join(leaders, "key")
-        .where((F.col("component") != F.col("lead.component")) & _sizes_fit(F.col("n"), F.col("lead.n"), percent))
+        .where((F.col("set_id") != F.col("lead.set_id")) & _sizes_fit(F.col("n"), F.col("lead.n"), percent))
         .select(F.col("lead.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
     )
 
@@ -179,28 +195,35 @@ def _with_leaders(lists: DataFrame, percent: int, turn: int) -> DataFrame:
 def _unsettled(lists: DataFrame, components: DataFrame) -> DataFrame:
     """The lists whose sets are not all in one component yet, with components.
 
-    ``main`` is the component of one set of the list.
+    ``main`` is the component of the list's most central set.
     """
-    named = lists.select("key", "set_id", "n").join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    named = lists.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     split = named.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
-        F.min(F.struct(F.xxhash64("set_id"), "component"))["component"].alias("main")).where("low <> high")
+        F.max(F.struct("centre", "component"))["component"].alias("main")).where("low <> high")
     return named.join(split.select("key", "main"), "key")
 
 
-def _across(lists: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a list that lie in different components."""
-    left = lists.where("component <> main").select("key", *(F.col(c).alias(f"a_{c}") for c in ("set_id", "n", "component")))
+def _across(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of a list that lie in different components and may be similar.
+
+    Sizes and sketches rule out most pairs inside the join, without error.
+    """
+    lists = lists.join(sets.select("set_id", "sketch"), "set_id")
+    left = lists.where("component <> main").select(
+        "key", *(F.col(c).alias(f"a_{c}") for c in ("set_id", "n", "component", "sketch")))
+    apart = reduce(add, (F.bit_count(F.col("a_sketch")[k].bitwiseXOR(F.col("sketch")[k])) for k in range(SKETCH_LONGS)))
     return (
         left.join(lists, "key")
-        .where((F.col("a_component") != F.col("component")) & _sizes_fit(F.col("a_n"), F.col("n"), percent))
+        .where((F.col("a_component") != F.col("component")) & _sizes_fit(F.col("a_n"), F.col("n"), percent)
+               & (apart * (100 + percent) <= (F.col("a_n") + F.col("n")) * (100 - percent)))
         .select(F.least("a_set_id", "set_id").alias("a"), F.greatest("a_set_id", "set_id").alias("b")).distinct()
     )
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   shingle_words: int = 5, percent: int = 80, leader_turns: int = 2) -> DataFrame:
+                   shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
 
     A document's set holds its distinct ``shingle_words``-word shingles (A-Z
@@ -217,9 +240,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     The join is size-aware: small sets meet under pairs of shingles, large sets
     in the inverted lists of single ones, with the boundary set by cost.  Before
     that, two passes drop sets that have too many shingles of their own to be
-    similar to anything.  In long lists, sets first meet a few leaders; after
-    that only pairs in different components are compared, and all of those are,
-    so no link that joins two groups is lost.  Sets and shingles are compared
+    similar to anything.  In each list, sets first meet the most central one;
+    after that only pairs in different components are compared, and all of those
+    are, so no link that joins two groups is lost.  Sets and shingles are compared
     by 64-bit hashes.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -239,25 +262,20 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where(F.col("n") - F.coalesce("own", F.lit(0)) >= _least_overlap(F.col("n"), percent))
         .select("set_id"), "jaccard-candidates")
     members = Membership(hopeful, "set_id")
-    sets = texts.mapInArrow(_candidate_sets(shingle_words, members), "set_id long, shingles array<long>")
+    sets = texts.mapInArrow(_candidate_sets(shingle_words, members), "set_id long, shingles array<long>, sketch array<long>")
     if members.crowded:
         sets = sets.join(hopeful, "set_id", "left_semi")
-    sets = stored(sets.groupBy("set_id").agg(F.first("shingles").alias("shingles")), "jaccard-sets")
+    sets = stored(sets.groupBy("set_id").agg(F.first("shingles").alias("shingles"), F.first("sketch").alias("sketch")), "jaccard-sets")
 
     ranked = stored(_ranked(sets, percent), "jaccard-ranked")
     sets = sets.join(ranked, "set_id", "left_semi")
     lists = stored(_lists(ranked, percent), "jaccard-lists")
-    open_lists, components = lists.withColumn("component", F.col("set_id")), None
-    for turn in range(leader_turns + 1):  # the last turn compares all that is left
-        pairs = _with_leaders(open_lists, percent, turn) if turn < leader_turns else _across(open_lists, percent)
-        links = _links(pairs, sets, percent)
-        if components is not None:
-            links = links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        components = connected_components(stored(links, "jaccard-links"))
-        if turn < leader_turns:
-            open_lists = stored(_unsettled(open_lists, components), "jaccard-open")
-            if open_lists.isEmpty():
-                break
+    components = connected_components(stored(_links(_with_leaders(lists, percent), sets, percent), "jaccard-links"))
+    open_lists = stored(_unsettled(lists, components), "jaccard-open")
+    if not open_lists.isEmpty():
+        links = _links(_across(open_lists, sets, percent), sets, percent)
+        components = connected_components(stored(
+            links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))), "jaccard-links"))
 
     named = profile.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
