@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import itertools
 import zlib
 
 import numpy as np
@@ -29,21 +30,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _blank_bytes(*more: int) -> np.ndarray:
+    """Marks ASCII white space and controls, and the bytes given, in a table of all bytes."""
+    table = np.zeros(256, bool)
+    table[[*range(9, 14), *range(28, 33), *more]] = True
+    return table
+
+
+# Bytes that may end or start white space; characters of two bytes that start with 0xC3 to 0xDF are none.
+_ENDS_BLANK, _STARTS_BLANK = _blank_bytes(*range(0x80, 0x100)), _blank_bytes(0xC2, 0xE1, 0xE2, 0xE3)
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """Offsets of the spaces before which text can be cut without changing its tokens.
 
-    That is a space between two characters that are no white space.  Bytes that
-    may belong to white space beyond ASCII count as such.
+    That is a space between two characters that are no white space.
     """
-    if len(data) < 3:
-        return np.empty(0, np.int64)
-    blank = (data == 32) | ((data >= 9) & (data <= 13)) | ((data >= 28) & (data <= 31))
-    wide = data >= 0x80
-    two = np.zeros(len(data), bool)
-    two[1:] = (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
-    ends_blank = blank | (wide & ~two)
-    starts_blank = blank | np.isin(data, (0xC2, 0xE1, 0xE2, 0xE3))
-    return np.flatnonzero((data[1:-1] == 32) & ~ends_blank[:-2] & ~starts_blank[2:]) + 1
+    at = np.flatnonzero(data[2:-1] == 32) + 2
+    letter = (data[at - 2] >= 0xC3) & (data[at - 2] < 0xE0) & (data[at - 1] >= 0x80)
+    return at[(letter | ~_ENDS_BLANK[data[at - 1]]) & ~_STARTS_BLANK[data[at + 1]]]
 
 
 class ChunkEncoder:
@@ -58,13 +63,18 @@ class ChunkEncoder:
         ends = np.frombuffer(texts.buffers()[1], np.int64)[:len(texts) + 1]
         raw = texts.buffers()[2]
         data = np.frombuffer(raw, np.uint8)[:ends[-1]] if raw else np.empty(0, np.uint8)
-        cuts = np.union1d(_safe_cuts(data), ends)
+        cuts = np.sort(np.concatenate([_safe_cuts(data), ends]), kind="stable")
+        cuts = cuts[np.concatenate([[True], cuts[1:] != cuts[:-1]])]
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), raw or pa.py_buffer(b""))
         coded = chunks.dictionary_encode()
-        encoded = [np.array(self.encoding.encode_ordinary(c), np.uint32) for c in coded.dictionary.to_pylist()]
-        codes, bounds = coded.indices.to_numpy(), np.searchsorted(cuts, ends)
-        for start, end in zip(bounds[:-1], bounds[1:]):
-            yield np.concatenate([encoded[c] for c in codes[start:end]]) if end > start else np.empty(0, np.uint32)
+        encoded = [self.encoding.encode_ordinary(c) for c in coded.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        flat = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
+        starts, codes, bounds = np.cumsum(sizes) - sizes, coded.indices.to_numpy(), np.searchsorted(cuts, ends)
+        for first, last in itertools.pairwise(bounds):
+            own = codes[first:last]
+            places = np.cumsum(sizes[own]) - sizes[own]
+            yield flat[np.repeat(starts[own] - places, sizes[own]) + np.arange(int(sizes[own].sum()))]
 
 
 def _cut(ranks: dict[bytes, int], length: int, end_id: int):
