@@ -23,7 +23,7 @@ ARCHIVE_BYTES = 1 << 30
 READ_BYTES = 8 << 20
 GAP_BYTES = 64 << 10
 # Records of so many bytes of an archive are read by one task.
-TASK_BYTES = 64 << 20
+TASK_BYTES = 32 << 20
 
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -166,9 +166,11 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
     the page that has it.  An empty selection gives no rows.
     """
     kind = index.schema["page_id"].dataType
+    # The index is small beside what it points to, so tasks are counted by archive bytes.
+    tasks = int(index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
     return (
         index.select("page_id", "archive", "offset", "length", F.floor(F.col("offset") / TASK_BYTES).alias("stretch"))
-        .repartition("archive", "stretch").sortWithinPartitions("archive", "offset")
+        .repartition(tasks, "archive", "stretch").sortWithinPartitions("archive", "offset")
         .mapInArrow(_read(folder, with_payload), T.StructType([
             T.StructField("page_id", kind), *(T.StructField(c, T.StringType()) for c in ("target_uri", "record_type", "payload_digest")),
             T.StructField("payload_bytes", T.LongType()), T.StructField("refers_to", T.StringType()), T.StructField("payload", T.BinaryType())]))
