@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.membership import Membership
@@ -21,53 +22,62 @@ def single_spaced(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\t-\r][ \t-\r]*| [ \t-\r]+", " ")
 
 
-def _keep_maybe(members: Membership):
+def _collapse(members: Membership):
+    """Texts that may have a copy; of copies within a task, only the first keeps its text."""
     def run(batches):
+        first: dict[bytes, int] = {}
         for batch in batches:
-            yield batch.filter(members.has(batch.column("hash").to_numpy()))
+            batch = batch.filter(members.has(batch.column("hash").to_numpy()))
+            ids, texts = batch.column("row_id").to_pylist(), batch.column("bytes").to_pylist()
+            leads = [first.setdefault(text, row) for row, text in zip(ids, texts)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row_id"), pa.array(leads, pa.int64()),
+                 pa.array([text if row == lead else None for row, lead, text in zip(ids, leads, texts)], pa.binary())],
+                ["row_id", "lead", "bytes"])
     return run
 
 
-def _split(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Give rows with equal keys one group number, and drop rows that are alone."""
-    groups = rows.groupBy(*keys).agg(F.min("row_id").alias("next"), F.count("*").alias("size")).where("size > 1")
-    return rows.join(groups, keys).select("row_id", F.col("next").alias("bucket"), "n_bytes")
+def _split(rows: DataFrame, width: int) -> DataFrame:
+    """Split each bucket by the next ``width`` bytes; a row left alone needs no more reading."""
+    part = Window.partitionBy("bucket", "n_bytes", "part")
+    return (
+        rows.select("row_id", "bucket", "n_bytes", F.substring("rest", 1, width).alias("part"),
+                    F.expr(f"substring(rest, {width + 1})").alias("rest"))
+        .select("row_id", F.min("row_id").over(part).alias("bucket"), "n_bytes",
+                F.when(F.count("*").over(part) > 1, F.col("rest")).otherwise(F.lit(b"")).alias("rest"))
+    )
 
 
 def equal_text_groups(rows: DataFrame, text_col: str = "text") -> DataFrame:
-    """The numbered rows that share their text with another row: ``row_id``, ``bucket``.
+    """Buckets of equal texts: ``row_id``, ``bucket``; rows that are missing are alone.
 
     ``rows`` comes from ``number_rows``.  Texts are compared single-spaced.
     This is a most-significant-byte-first radix partitioning spread over the
-    cluster: rows split by their length and first bytes, then each group that
-    still has several rows splits by its next bytes, and so on, until a group
+    cluster.  Rows are counted by length and first bytes; those that are not
+    alone split by their next bytes, each bucket again and again, until a bucket
     has one row or its texts end.  Each level reads ``GROWTH`` times the bytes
-    of the one before, so a long text takes a handful of levels.  No digest
-    decides equality.  Groups are counted before the shuffle, so a group that
-    holds much of the input costs one row a task.
+    of the one before, so a long text takes a handful of levels, and bytes that
+    were read are left behind.  No digest decides equality.  Copies within a
+    task collapse before the first shuffle, so a text that makes up much of the
+    input costs one row a task.
     """
-    text = single_spaced(F.col(f"doc.{text_col}"))
-    heads = rows.select("row_id", F.encode(text, "UTF-8").alias("bytes")).select(
-        "row_id", F.octet_length("bytes").alias("n_bytes"), F.substring("bytes", 1, FIRST_BYTES).alias("part"))
-    active = stored(_split(stored(heads, "radix-heads"), ["n_bytes", "part"]), "radix-level")
-    done, start, width = active.where(F.col("n_bytes") <= FIRST_BYTES), FIRST_BYTES, FIRST_BYTES * GROWTH
-    active = active.where(F.col("n_bytes") > FIRST_BYTES)
-    if active.isEmpty():
-        return done.select("row_id", "bucket")
-
-    members = Membership(active.select(F.xxhash64("row_id").alias("hash")), "hash")
-    texts = rows.select("row_id", F.xxhash64("row_id").alias("hash"), text.alias("text")).mapInArrow(
-        _keep_maybe(members), "row_id long, hash long, text string")
-    texts = stored(texts.join(active.select("row_id"), "row_id", "left_semi").select(
-        "row_id", F.encode("text", "UTF-8").alias("bytes")), "radix-texts")
-    while not active.isEmpty():
-        parts = active.join(texts, "row_id").select(
-            "row_id", "bucket", "n_bytes", F.substring("bytes", start + 1, width).alias("part"))
-        active = stored(_split(parts, ["bucket", "part", "n_bytes"]), "radix-level")
+    data = F.encode(single_spaced(F.col(f"doc.{text_col}")), "UTF-8")
+    heads = stored(rows.select("row_id", data.alias("bytes")).select(
+        F.xxhash64("row_id").alias("hash"), F.octet_length("bytes").alias("n_bytes"), F.substring("bytes", 1, FIRST_BYTES).alias("part")),
+        "radix-heads")
+    shared = heads.groupBy("n_bytes", "part").agg(F.count("*").alias("size")).where("size > 1")
+    active = stored(heads.join(shared, ["n_bytes", "part"]).select("hash", "n_bytes"), "radix-active")
+    longest = active.agg(F.max("n_bytes")).first()[0] or 0
+
+    texts = stored(rows.select("row_id", F.xxhash64("row_id").alias("hash"), data.alias("bytes")).mapInArrow(
+        _collapse(Membership(active, "hash")), "row_id long, lead long, bytes binary"), "radix-texts")
+    split = texts.where("row_id = lead").select(
+        "row_id", F.lit(0).cast("long").alias("bucket"), F.octet_length("bytes").alias("n_bytes"), F.col("bytes").alias("rest"))
+    start, width = 0, FIRST_BYTES * GROWTH
+    while start == 0 or start < longest:
+        split = _split(split, width)
         start, width = start + width, width * GROWTH
-        done = done.unionByName(active.where(F.col("n_bytes") <= start))
-        active = active.where(F.col("n_bytes") > start)
-    return done.select("row_id", "bucket")
+    return texts.select("row_id", "lead").join(split.select(F.col("row_id").alias("lead"), "bucket"), "lead").select("row_id", "bucket")
 
 
 def group_equal_texts(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

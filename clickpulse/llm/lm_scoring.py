@@ -20,9 +20,8 @@ from clickpulse.llm.words import hash_strings, mixed, slices, split_words
 TABLE_BITS = 23
 # Counts of so many pairs at most go to every task: those with at least this share of all tokens.
 FREQUENT_PAIRS = 1 << 20
-PART_TOKENS = 2_000_000
+PART_TOKENS = 1_000_000
 _DOC_BITS = 64 - 2 * TABLE_BITS
-_SLICE_BYTES = 16 << 20
 _END = np.uint64(0x5EED0FE4D0FD0C5)  # stands for the end of a text, which no word hashes to but by chance
 # Width of the bins of log(pair estimate / word estimate) that weights are learned from.
 _RATIO_STEP = 0.05
@@ -84,7 +83,7 @@ def _summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
 class _Gathered:
     """Sums counts by key over the slices of a task, in bounded memory."""
 
-    def __init__(self, most: int = 3_000_000):
+    def __init__(self, most: int = 1_500_000):
         self.most, self.kept, self.rows = most, [], 0
 
     def add(self, *columns: np.ndarray):
@@ -110,7 +109,7 @@ def _count_words(batches):
     def row(found):
         return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in found], ["word", "counted", "weighing", "held_out"])
 
-    for batch in slices(batches, limit=_SLICE_BYTES):
+    for batch in slices(batches):
         words, text = _tokens(batch.column("text"), lambda hashes: hashes)
         fold = batch.column("fold").to_numpy()[text]
         if full := gathered.add(words, *((fold == f).astype(np.int64) for f in (COUNTED, WEIGHING, HELD_OUT))):
@@ -154,7 +153,7 @@ def _count_pairs(vocabulary, parts: int):
 
     def run(batches):
         gathered, table = _Gathered(), vocabulary.value
-        for batch in slices(batches, limit=_SLICE_BYTES):
+        for batch in slices(batches):
             words, text = _tokens(batch.column("text"), table.find)
             fold = batch.column("fold").to_numpy()[text]
             use = (words >= 0) & (_contexts(words) >= 0) & (fold != HELD_OUT)
@@ -266,7 +265,7 @@ def _score_here(model):
     """What a task can score alone: words in the table, and frequent pairs."""
     def run(batches):
         m = model.value
-        for batch in slices(batches, limit=_SLICE_BYTES):
+        for batch in slices(batches):
             words, text = _tokens(batch.column("text"), m.vocabulary.find)
             total = lambda values, use: np.bincount(text[use], values[use], len(batch))
             listed = words >= 0
@@ -289,7 +288,7 @@ def _send_pairs(model, parts: int):
     """All other pairs of listed words, packed by part with the text they are from."""
     def run(batches):
         m = model.value
-        for batch in slices(batches, limit=_SLICE_BYTES):
+        for batch in slices(batches):
             words, text = _tokens(batch.column("text"), m.vocabulary.find)
             keys = _pair_keys(words)
             use = np.flatnonzero((words >= 0) & (_contexts(words) >= 0) & ~m.frequent(keys)[0])
@@ -328,7 +327,7 @@ def _send_rare(model):
     """Pairs with a word outside the table, and such words alone (context 0)."""
     def run(batches):
         table = model.value.vocabulary
-        for batch in slices(batches, limit=_SLICE_BYTES):
+        for batch in slices(batches):
             words, text = _tokens(batch.column("text"), lambda hashes: hashes)
             missing, _ = _tokens(batch.column("text"), lambda hashes: table.find(hashes) < 0)
             use = missing | _contexts(missing)
@@ -403,7 +402,8 @@ def score_texts(docs: DataFrame, fold, id_col: str = "doc_id", text_col: str = "
     listed = counts.where(F.col("total") >= least).select("word", F.expr("counted + weighing AS train"), "counted").toArrow()
     columns = [listed.column(c).to_numpy() for c in range(3)]
     order = np.argsort(columns[0].view(np.uint64))
-    vocabulary = Vocabulary(columns[0].view(np.uint64)[order], *(c[order] for c in columns[1:]))
+    small = np.uint32 if totals.tokens < 1 << 32 else np.int64  # each task holds the table
+    vocabulary = Vocabulary(columns[0].view(np.uint64)[order], *(c[order].astype(small) for c in columns[1:]))
     del listed, columns, order
     complete = least == 1
 
