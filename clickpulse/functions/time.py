@@ -18,19 +18,15 @@ def parse_strict_date(c: Column) -> Column:
     return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
-def parse_strict_utc_time(c: Column, session_zone: str = "UTC") -> Column:
+def parse_strict_utc_time(c: Column) -> Column:
     """TIMESTAMP for exactly ``yyyy-MM-dd HH:mm:ss`` text read as UTC; else null.
 
     The pattern fixes the layout, so Spark's built-in cast parser gives the
     same instants as a ``yyyy-MM-dd HH:mm:ss`` formatter (and nulls for
-    impossible days, hours or seconds) at a fraction of the cost.  Parsing
-    happens in the session zone, so the result is shifted back when the
-    session is not on UTC.
+    impossible days, hours or seconds) at a fraction of the cost.  The text is
+    marked as UTC, so the session's zone and its clock changes don't matter.
     """
-    parsed = c.try_cast("timestamp")
-    if session_zone.upper() not in ("UTC", "Z", "GMT", "ETC/UTC"):
-        parsed = F.from_utc_timestamp(parsed, session_zone)
-    return F.when(c.rlike(SECOND_PATTERN), parsed)
+    return F.when(c.rlike(SECOND_PATTERN), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
 def epoch_millis(ts: Column) -> Column:

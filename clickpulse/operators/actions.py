@@ -128,7 +128,6 @@ def top_sessions_per_category(session_clicks: DataFrame, k: int = 10) -> DataFra
 
 def page_dwell_samples(
     actions: DataFrame,
-    session_zone: str = "UTC",
     chunk_seconds: int = 3600,
     hot_chunk_rows: int = 1_000_000,
     hot_split_seconds: int = 60,
@@ -152,7 +151,7 @@ def page_dwell_samples(
     """
     if chunk_seconds % hot_split_seconds:
         raise ValueError("the hot split must divide the chunk length")
-    t = parse_strict_utc_time(F.col("action_time"), session_zone)
+    t = parse_strict_utc_time(F.col("action_time"))
     secs = F.unix_seconds(F.col("action_time"))
     timed = (
         actions.select("session_id", "page_id", t.alias("action_time"))

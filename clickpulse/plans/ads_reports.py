@@ -8,6 +8,7 @@ converge to.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,13 +50,19 @@ def blacklist_merge_job(
     """Union the blacklist with newly detected users and write the merged set.
 
     The merged set goes to ``target_path`` (a new folder under the checkpoint
-    root when not given) and is returned as read back from there.  Merging the
-    written set again with the same clicks gives the same set.
+    root when not given) and is returned as read back from there.  Where the
+    target has a set already, only users that it lacks are appended, so merging
+    again changes nothing.
     """
     detected = users_over_click_threshold_report(spark, data_dir, threshold)
     merged = ops.merge_blacklist(read_table(spark, data_dir, "blacklist"), detected)
     target = target_path or f"{run_folder(spark, 'blacklist_merge')}/blacklist"
-    merged.write.mode("errorifexists").parquet(target)
+    try:
+        merged = merged.join(spark.read.parquet(target), "userid", "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    merged.write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators import actions as ops
-from clickpulse.session import run_folder
+from clickpulse.session import checkpoint_root
 from clickpulse.sinks.tables import append_jdbc, append_stamped, new_task_id, stamp_task_id
 from clickpulse.sources.tables import read_table
 
@@ -61,6 +61,10 @@ def clicks_in_top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+# Column names of the database table ``category_top10_session_count``.
+SESSION_COUNT_NAMES = {"category_id": "categoryId", "session_id": "sessionId", "click_count": "clickCount"}
+
+
 def top_categories_job(
     spark: SparkSession,
     data_dir: str,
@@ -74,7 +78,8 @@ def top_categories_job(
 ) -> DataFrame:
     """Rank categories and append the top n to ``category_top10``.
 
-    Without a target, the rows go to a fresh folder under the checkpoint root.
+    Without a target, the rows of every run are appended to one folder of that
+    name under the checkpoint root.
     With ``jdbc`` (``url``, ``table``, optional ``properties``) the stored rows
     are also appended to a database table.  Returns the stored rows of this run.
     """
@@ -82,14 +87,14 @@ def top_categories_job(
     return _store(spark, result, "category_top10", result_path, result_table, task_id, jdbc)
 
 
-def _store(spark, result, name, result_path, result_table, task_id, jdbc) -> DataFrame:
+def _store(spark, result, name, result_path, result_table, task_id, jdbc, jdbc_names=None) -> DataFrame:
     if result_path is None and result_table is None:
-        result_path = f"{run_folder(spark, name)}/{name}"
+        result_path = f"{checkpoint_root(spark)}/clickpulse/tables/{name}"
     task_id = task_id or new_task_id()
     stored = append_stamped(result, task_id, path=result_path, table=result_table)
     if jdbc:
         append_jdbc(
-            stamp_task_id(stored, task_id), jdbc["url"], jdbc.get("table", name), jdbc.get("properties"),
+            stamp_task_id(stored.withColumnsRenamed(jdbc_names or {}), task_id), jdbc["url"], jdbc.get("table", name), jdbc.get("properties"),
             num_partitions=jdbc.get("num_partitions"),
         )
     return stored
@@ -113,7 +118,7 @@ def top_category_sessions_job(
     at most ``num_partitions`` connections at a time.
     """
     result = top_category_sessions(load_actions(spark, data_dir, start, end), n, k)
-    return _store(spark, result, "category_top10_session_count", result_path, result_table, task_id, jdbc)
+    return _store(spark, result, "category_top10_session_count", result_path, result_table, task_id, jdbc, SESSION_COUNT_NAMES)
 
 
 def category_metrics_report(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:

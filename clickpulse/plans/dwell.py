@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators import actions as ops
 from clickpulse.plans.categories import load_actions
-from clickpulse.session import session_time_zone
+from clickpulse.sinks.console import print_rows
 
 
 def page_dwell_samples_report(
     spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     actions = load_actions(spark, data_dir, start, end)
-    return ops.page_dwell_samples(actions, session_time_zone(spark))
+    return ops.page_dwell_samples(actions)
 
 
 def page_avg_dwell_job(
@@ -27,7 +27,7 @@ def page_avg_dwell_job(
     data_dir: str,
     start: str | None = None,
     end: str | None = None,
-    console_rows: int = 20,
+    console: bool = True,
 ) -> DataFrame:
     """Mean dwell per page, printed to the console and returned.
 
@@ -36,7 +36,7 @@ def page_avg_dwell_job(
     """
     samples = page_dwell_samples_report(spark, data_dir, start, end)
     result = ops.page_avg_dwell(samples)
-    if console_rows > 0:
+    if console:
         result = result.checkpoint(eager=True)
-        result.orderBy("page_id").show(console_rows, truncate=False)
+        print_rows(result.orderBy("page_id"))
     return result

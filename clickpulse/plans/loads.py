@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from clickpulse.functions.text import id_tokens, is_blank
 from clickpulse.functions.time import parse_strict_date, parse_strict_utc_time
 from clickpulse.schemas import ACTION_COLUMNS
-from clickpulse.session import run_folder, session_time_zone
+from clickpulse.session import run_folder
 from clickpulse.sinks.tables import replace_catalog_table
 from clickpulse.sources.tables import read_table
 
 LIST_COLUMNS = ["order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids"]
 
 
-def normalise_actions(raw: DataFrame, session_zone: str = "UTC") -> DataFrame:
+def normalise_actions(raw: DataFrame) -> DataFrame:
     def no_sentinel(name: str):
         return F.when(F.col(name) != F.lit(-1), F.col(name)).alias(name)
 
@@ -31,7 +31,7 @@ def normalise_actions(raw: DataFrame, session_zone: str = "UTC") -> DataFrame:
 
     exprs = {
         "date": parse_strict_date(F.col("date")).alias("date"),
-        "action_time": parse_strict_utc_time(F.col("action_time"), session_zone).alias("action_time"),
+        "action_time": parse_strict_utc_time(F.col("action_time")).alias("action_time"),
         "click_category_id": no_sentinel("click_category_id"),
         "click_product_id": no_sentinel("click_product_id"),
         **{name: id_list(name) for name in LIST_COLUMNS},
@@ -49,7 +49,7 @@ def load_user_visit_action_job(
     table: str = "default.user_visit_action",
     location: str | None = None,
 ) -> DataFrame:
-    actions = normalise_actions(read_table(spark, data_dir, "user_visit_action"), session_time_zone(spark))
+    actions = normalise_actions(read_table(spark, data_dir, "user_visit_action"))
     # Range-partition by day and session before the partitioned write: sampled
     # bounds split a busy day over several tasks, each task writes files for
     # about one day instead of one per day it happens to hold, and sessions

@@ -75,17 +75,17 @@ def area_top_ads_updates_job(spark: SparkSession, data_dir: str, root: str | Non
     return jobs.read_area_top_ads_updates(spark, root)
 
 
-def ad_click_trend_job(spark: SparkSession, data_dir: str, root: str | None = None, console_rows: int = 20) -> DataFrame:
+def ad_click_trend_job(spark: SparkSession, data_dir: str, root: str | None = None, console: bool = True) -> DataFrame:
     root = _root(spark, "ad_click_trend", root)
     clicks = ads_clicks_stream(spark, data_dir)
-    jobs.wait_for(jobs.start_click_trend(clicks, root, console_rows=console_rows, trigger=AVAILABLE_NOW))
+    jobs.wait_for(jobs.start_click_trend(clicks, root, console=console, trigger=AVAILABLE_NOW))
     return jobs.read_click_trend(spark, root)
 
 
-def line_counts_job(spark: SparkSession, data_dir: str, root: str | None = None, console_rows: int = 20) -> DataFrame:
+def line_counts_job(spark: SparkSession, data_dir: str, root: str | None = None, console: bool = True) -> DataFrame:
     root = _root(spark, "line_counts", root)
     lines = replay_parquet(spark, table_path(data_dir, "socket_lines"), schemas.SOCKET_LINES)
-    jobs.wait_for(jobs.start_line_counts(lines, root, 3, console_rows, AVAILABLE_NOW))
+    jobs.wait_for(jobs.start_line_counts(lines, root, 3, console, AVAILABLE_NOW))
     return jobs.read_line_counts(spark, root)
 
 

@@ -19,8 +19,8 @@ EPOCH_MS_PATTERN = r"\A-?[0-9]+\z"
 # The same acceptance test as one pattern over the whole value: an integer
 # first field, then at least four more single-space separators.
 ACCEPTED_PATTERN = r"(?s)\A-?[0-9]+ [^ ]* [^ ]* [^ ]* [^ ]*(?: .*)?\z"
-# Largest magnitude of epoch milliseconds that still fits a Spark timestamp.
-MAX_EPOCH_MS = 9_223_372_036_854
+# Largest magnitude of epoch milliseconds that a Spark timestamp (64-bit microseconds) holds.
+MAX_EPOCH_MS = 9_223_372_036_854_775
 
 CLICK_COLUMNS = ["log_offset", "arrival_ts", "event_ts", "date", "area", "city", "userid", "adid"]
 REJECT_COLUMNS = ["log_offset", "arrival_ts", "value", "reason"]
@@ -57,7 +57,7 @@ def decode_ads_log(raw: DataFrame, zone: str = "UTC", session_zone: str = "UTC")
         .select(
             "log_offset",
             "arrival_ts",
-            F.when(F.abs(F.col("_ms")) <= MAX_EPOCH_MS, F.timestamp_millis(F.col("_ms"))).alias("event_ts"),
+            F.when(F.col("_ms").between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(F.col("_ms"))).alias("event_ts"),
             F.get(F.col("_f"), 1).alias("area"),
             F.get(F.col("_f"), 2).alias("city"),
             F.get(F.col("_f"), 3).alias("userid"),

@@ -33,6 +33,7 @@ from clickpulse.sources.ads import (
     decode_ads_log,
     with_arrival_batch,
 )
+from clickpulse.sinks.console import print_rows
 from clickpulse.streaming import state
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
@@ -377,7 +378,7 @@ def start_click_trend(
     window_seconds: int = 60,
     slide_seconds: int = 10,
     bucket_seconds: int = 10,
-    console_rows: int = 0,
+    console: bool = False,
     trigger: dict | None = None,
     snapshot_every: int = 100,
 ) -> StreamingQuery:
@@ -396,9 +397,9 @@ def start_click_trend(
     def sink(changed: DataFrame, batch_id: int) -> None:
         table.write(changed, batch_id)
         table.maybe_snapshot(changed.sparkSession, batch_id)
-        if console_rows > 0:
+        if console:
             emitted = _windows_of(changed, window_seconds, slide_seconds)
-            emitted.orderBy("window_end", "bucket").show(console_rows, truncate=False)
+            print_rows(emitted.orderBy("window_end", "bucket"))
 
     return _foreach(per_bucket, sink, "click_trend", root, trigger, mode="update")
 
@@ -439,7 +440,7 @@ def start_line_counts(
     lines: DataFrame,
     root: str,
     batch_seconds: int = 3,
-    console_rows: int = 20,
+    console: bool = True,
     trigger: dict | None = None,
     snapshot_every: int = 100,
 ) -> StreamingQuery:
@@ -457,10 +458,9 @@ def start_line_counts(
         ).agg(F.count(F.lit(1)).alias("line_count"))
         table.write(counts, batch_id)
         table.maybe_snapshot(batch.sparkSession, batch_id)
-        if console_rows > 0:
-            table.rows(batch.sparkSession).filter(F.col(state.BATCH_COL) == F.lit(batch_id)).orderBy(
-                "batch_start", F.desc("line_count"), "line"
-            ).show(console_rows, truncate=False)
+        if console:
+            stored = table.rows(batch.sparkSession).filter(F.col(state.BATCH_COL) == F.lit(batch_id))
+            print_rows(stored.drop(state.BATCH_COL).orderBy("batch_start", F.desc("line_count"), "line"))
 
     return _foreach(lines.select("arrival_ts", "value"), sink, "line_counts", root, trigger)
 
@@ -564,9 +564,9 @@ def start_enforced_blacklist(
         bans = initial_bans(blacklist()).unionByName(
             tables["bans"].state(spark, before=batch_id).select("userid", "ban_batch")
         )
-        prior = tables["counts"].state(spark, before=batch_id).join(
-            clicks_b.select("date").distinct(), ["date"], "left_semi"
-        )
+        # A micro-batch touches few days; as literals they prune the stored partitions.
+        days = [row[0] for row in clicks_b.select("date").distinct().collect() if row[0] is not None]
+        prior = tables["counts"].state(spark, before=batch_id).filter(F.col("date").isin(days))
         result = enforce_blacklist(clicks_b, bans, threshold, prior)
         new_bans = result.new_bans.persist()
         tables["bans"].write(new_bans, batch_id)

@@ -50,7 +50,9 @@ def read_batches(
     pattern = "/".join([root, *[f"{c}=*" for c in partition_by], f"{BATCH_COL}=*"])
     try:
         df = spark.read.schema(full).option("basePath", root).parquet(pattern)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         df = spark.createDataFrame([], full)
     if before is not None:
         df = df.filter(F.col(BATCH_COL) < F.lit(before))
@@ -59,12 +61,9 @@ def read_batches(
 
 def latest_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows written by the last micro-batch that wrote each key."""
-    last = df.groupBy(*keys).agg(F.max(BATCH_COL).alias("_last"))
-    return (
-        df.join(last, list(keys))
-        .filter(F.col(BATCH_COL) == F.col("_last"))
-        .drop("_last")
-    )
+    last = df.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(F.max(BATCH_COL).alias("_last"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]  # null is a key like any other
+    return df.join(last, [*same, F.col(BATCH_COL) == F.col("_last")]).select(df.columns)
 
 
 SNAPSHOTS = "_snapshots"
@@ -109,7 +108,9 @@ class StateTable:
         pattern = "/".join([base, f"{SNAPSHOT_COL}=*", *[f"{c}=*" for c in self.partition_by]])
         try:
             return spark.read.schema(full).option("basePath", base).parquet(pattern)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def state(self, spark: SparkSession, before: int | None = None) -> DataFrame:

@@ -97,7 +97,7 @@ def test_click_trend(spark, sf001, ads_path, scratch_dir):
 def test_line_counts(spark, sf001, scratch_dir):
     source = os.path.join(sf001, "socket_lines.parquet")
     root = run_in_pieces(spark, scratch_dir, source, schemas.SOCKET_LINES, "arrival_ts",
-                         lambda s, r: jobs.start_line_counts(s, r, console_rows=0, trigger=ONCE, snapshot_every=2))
+                         lambda s, r: jobs.start_line_counts(s, r, console=False, trigger=ONCE, snapshot_every=2))
     assert_same_rows(jobs.read_line_counts(spark, root), duckdb_rows(sf001, ads_sql.LINE_COUNTS_SQL))
 
 
@@ -141,7 +141,7 @@ def test_graceful_stop_finishes_the_running_batch(spark, sf001, scratch_dir):
     log, root = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "job")
     write_files(log, split_by(pq.read_table(source), "arrival_ts", 3))
     stream = replay_parquet(spark, log, schemas.SOCKET_LINES, max_files_per_trigger=1)
-    query = jobs.start_line_counts(stream, root, console_rows=0, trigger={"processingTime": "1 second"})
+    query = jobs.start_line_counts(stream, root, console=False, trigger={"processingTime": "1 second"})
     query.processAllAvailable()
     jobs.stop_after_current_batch(query)
     assert not query.isActive
@@ -162,7 +162,7 @@ def test_line_counts_from_dropped_text_files(spark, scratch_dir):
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     root = os.path.join(scratch_dir, "job")
     stream = text_lines(spark, folder, max_files_per_trigger=1)
-    jobs.wait_for(jobs.start_line_counts(stream, root, console_rows=0, trigger=ONCE))
+    jobs.wait_for(jobs.start_line_counts(stream, root, console=False, trigger=ONCE))
     totals = collections.Counter()
     for r in jobs.read_line_counts(spark, root).collect():
         totals[r.line] += r.line_count
