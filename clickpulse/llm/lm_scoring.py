@@ -158,7 +158,7 @@ def _count_pairs(vocabulary, parts: int):
             fold = batch.column("fold").to_numpy()[text]
             use = (words >= 0) & (_contexts(words) >= 0) & (fold != HELD_OUT)
             keys, fold = _pair_keys(words)[use], fold[use]
-            if full := gathered.add(keys, (fold == COUNTED).astype(np.uint32), (fold == WEIGHING).astype(np.uint32)):
+            if full := gathered.add(keys, (fold == COUNTED).astype(np.int64), (fold == WEIGHING).astype(np.int64)):
                 yield from rows(*full)
         if rest := gathered.take():
             yield from rows(*rest)
@@ -195,7 +195,7 @@ def _merge_pairs(vocabulary, totals: Totals, least: float):
         rows = table.to_pylist()
         keys, counted, weighing = _summed(
             np.concatenate([np.cumsum(_unpacked(r["keys"]), dtype=np.uint64) for r in rows]),
-            *(np.concatenate([_unpacked(r[c], np.uint32) for r in rows]).astype(np.int64) for c in ("counted", "weighing")))
+            *(np.concatenate([_unpacked(r[c], np.int64) for r in rows]) for c in ("counted", "weighing")))
         context, word = keys >> np.uint64(TABLE_BITS), keys & np.uint64((1 << TABLE_BITS) - 1)
         often = counted + weighing >= least
         return pa.concat_tables([
@@ -267,7 +267,7 @@ def _score_here(model):
         m = model.value
         for batch in slices(batches):
             words, text = _tokens(batch.column("text"), m.vocabulary.find)
-            total = lambda values, use: np.bincount(text[use], values[use], len(batch))
+            total = lambda values, use: np.bincount(text[use], values[use], len(batch)).astype(float)
             listed = words >= 0
             counts = np.where(listed, m.vocabulary.train[words], 0) if len(m.vocabulary.train) else np.zeros(len(words))
             keys = _pair_keys(words)
@@ -319,7 +319,7 @@ def _score_pairs(model):
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         counts = np.add.reduceat(train[texts].astype(np.int64), starts)
         chance = np.repeat(m.chance(keys[starts], counts), np.diff(np.append(starts, len(keys))))
-        return pa.table({"row_key": rows, "score": np.bincount(texts, chance, len(rows))})
+        return pa.table({"row_key": rows, "score": np.bincount(texts, chance, len(rows)).astype(float)})
     return run
 
 
