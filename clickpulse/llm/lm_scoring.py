@@ -285,7 +285,10 @@ def _score_here(model):
 
 
 def _send_pairs(model, parts: int):
-    """All other pairs of listed words, packed by part with the text they are from."""
+    """All other pairs of listed words, packed by part with the text they are from.
+
+    ``origin`` names the slice of texts; one of its rows has the texts' keys.
+    """
     def run(batches):
         m = model.value
         for batch in slices(batches):
@@ -294,35 +297,55 @@ def _send_pairs(model, parts: int):
             use = np.flatnonzero((words >= 0) & (_contexts(words) >= 0) & ~m.frequent(keys)[0])
             keys, text = keys[use], text[use].astype(np.uint64)
             row_keys, train = _row_keys(batch), (batch.column("fold").to_numpy() != HELD_OUT).astype(np.uint8)
-            for part, at in _by_part(keys, parts):
+            origin = xxhash.xxh3_64_intdigest(row_keys.tobytes()) - (1 << 63)
+            for number, (part, at) in enumerate(_by_part(keys, parts)):
                 entries = np.sort((text[at] << np.uint64(2 * TABLE_BITS)) | keys[at])
-                here = np.unique(text[at]).astype(np.int64)
                 yield pa.RecordBatch.from_pydict({
-                    "part": pa.array([part], pa.int32()), "entries": [_packed(np.diff(entries, prepend=np.uint64(0)))],
-                    "rows": [row_keys[here].tobytes()], "train": [train[here].tobytes()]})
+                    "part": pa.array([part], pa.int32()), "origin": pa.array([origin], pa.int64()),
+                    "entries": [_packed(np.diff(entries, prepend=np.uint64(0)))],
+                    "rows": [b"" if number else row_keys.tobytes()], "train": [train[np.unique(text[at]).astype(np.int64)].tobytes()]})
     return run
 
 
 def _score_pairs(model):
+    """For each slice of texts, the sums of its pairs in this part."""
     def run(table: pa.Table) -> pa.Table:
-        m, keys, texts, rows, train = model.value, [], [], [], []
-        for r in table.to_pylist():
+        m, keys, texts, numbers, train, ends = model.value, [], [], [], [], [0]
+        received = table.to_pylist()
+        for r in received:
             entries = np.cumsum(_unpacked(r["entries"]), dtype=np.uint64)
             text = entries >> np.uint64(2 * TABLE_BITS)
             keys.append(entries & np.uint64((1 << 2 * TABLE_BITS) - 1))
-            texts.append(sum(map(len, rows)) + np.cumsum(np.diff(text, prepend=text[:1]) > 0))
-            rows.append(np.frombuffer(r["rows"], np.int64))
+            numbers.append(np.unique(text))
+            texts.append(ends[-1] + np.searchsorted(numbers[-1], text))
             train.append(np.frombuffer(r["train"], np.uint8))
-        keys, texts, rows, train = map(np.concatenate, (keys, texts, rows, train))
+            ends.append(ends[-1] + len(numbers[-1]))
+        keys, texts, train = map(np.concatenate, (keys, texts, train))
         order = np.argsort(keys, kind="stable")
         keys, texts = keys[order], texts[order]
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         counts = np.add.reduceat(train[texts].astype(np.int64), starts)
         chance = np.repeat(m.chance(keys[starts], counts), np.diff(np.append(starts, len(keys))))
-        return pa.table({"row_key": rows, "score": np.bincount(texts, chance, len(rows)).astype(float)})
+        sums = np.bincount(texts, chance, ends[-1]).astype(float)
+        return pa.table({
+            "origin": pa.array([r["origin"] for r in received], pa.int64()), "rows": pa.array([r["rows"] for r in received], pa.binary()),
+            "texts": [_packed(np.diff(n, prepend=np.uint64(0))) for n in numbers],
+            "sums": [sums[start:end].tobytes() for start, end in itertools.pairwise(ends)]})
     return run
 
 
+def _gather_scores(table: pa.Table) -> pa.Table:
+    """The scores of a slice's texts, summed over all parts."""
+    received = table.to_pylist()
+    row_keys = np.frombuffer(next(r["rows"] for r in received if r["rows"]), np.int64)
+    score = np.zeros(len(row_keys))
+    for r in received:
+        score[np.cumsum(_unpacked(r["texts"]), dtype=np.uint64).astype(np.int64)] += np.frombuffer(r["sums"])
+    # Slices with the same rows come together; each of their rows takes its part again.
+    times = sum(bool(r["rows"]) for r in received)
+    return pa.table({"row_key": np.tile(row_keys, times), "score": np.tile(score / times, times)})
+
+
 def _send_rare(model):
     """Pairs with a word outside the table, and such words alone (context 0)."""
     def run(batches):
@@ -436,8 +459,9 @@ def score_texts(docs: DataFrame, fold, id_col: str = "doc_id", text_col: str = "
         *(T.StructField(c, T.LongType()) for c in ("row_key", "n_tokens", "n_known")),
         *(T.StructField(c, T.DoubleType()) for c in ("base_score", "score"))])), "lm-rows")
     more = (
-        docs.mapInArrow(_send_pairs(model, parts), "part int, entries binary, rows binary, train binary")
-        .groupBy("part").applyInArrow(_score_pairs(model), "row_key long, score double")
+        docs.mapInArrow(_send_pairs(model, parts), "part int, origin long, entries binary, rows binary, train binary")
+        .groupBy("part").applyInArrow(_score_pairs(model), "origin long, rows binary, texts binary, sums binary")
+        .groupBy("origin").applyInArrow(_gather_scores, "row_key long, score double")
         .select("row_key", F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score"), "score"))
     if not complete:
         more = more.unionByName(
