@@ -26,3 +26,8 @@ def id_tokens(c: Column) -> Column:
     Tokens are not trimmed (``' 7'`` stays ``' 7'``) and repeats are kept.
     """
     return F.filter(F.split(c, ",", -1), lambda t: t != F.lit(""))
+
+
+def trimmed(c: Column) -> Column:
+    """``c`` without the blank characters at its start and end."""
+    return F.regexp_replace(c, r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")

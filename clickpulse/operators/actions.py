@@ -57,8 +57,8 @@ def classify_actions(actions: DataFrame) -> DataFrame:
     return actions.withColumn("action_kind", action_kind())
 
 
-def action_category_tokens(actions: DataFrame) -> DataFrame:
-    """One row per category id an action counts toward: ``date, session_id, action_kind, category_id``.
+def action_category_tokens(actions: DataFrame, keep: tuple[str, ...] = ("date", "session_id")) -> DataFrame:
+    """One row per category id an action counts toward: the ``keep`` columns, ``action_kind, category_id``.
 
     A click gives its click category as decimal text; an order or a pay gives
     each non-empty token of its own list, untrimmed and with repeats.  The
@@ -72,8 +72,7 @@ def action_category_tokens(actions: DataFrame) -> DataFrame:
         .otherwise(F.array().cast("array<string>"))
     )
     return actions.select(
-        "date",
-        "session_id",
+        *keep,
         kind.alias("action_kind"),
         F.explode(tokens).alias("category_id"),
     )
@@ -126,87 +125,61 @@ def top_sessions_per_category(session_clicks: DataFrame, k: int = 10) -> DataFra
     return ranked.select("category_id", "rank", "session_id", "click_count")
 
 
-def page_dwell_samples(
-    actions: DataFrame,
-    chunk_seconds: int = 3600,
-    hot_chunk_rows: int = 1_000_000,
-    hot_split_seconds: int = 60,
-) -> DataFrame:
-    """Pair every action with the next action of its session.
+def daily_top_category_sessions(actions: DataFrame, n: int = 10, k: int = 10) -> DataFrame:
+    """The k busiest sessions of each day's top n categories, by the clicks of that day."""
+    top = daily_top_categories(actions, n).select("date", "category_id")
+    clicks = (
+        click_actions(actions)
+        .select("date", F.col("click_category_id").cast("string").alias("category_id"), "session_id")
+        .groupBy("date", "category_id", "session_id").agg(F.count("*").alias("click_count"))
+        .join(top, ["date", "category_id"], "left_semi")
+    )
+    ranked = top_k_per_group(clicks, ["date", "category_id"], session_order(), k, "session_rank")
+    return ranked.select("date", "category_id", "session_rank", "session_id", "click_count")
+
+
+def following_actions(actions: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+    """Every action with the time and page of the next action of its session.
 
     Rows whose ``action_time`` is not exactly ``yyyy-MM-dd HH:mm:ss`` are
-    dropped; the rest are ordered by time, then page id.  Every action but the
-    last of its session gives ``session_id, page_id, action_time,
-    next_action_time, dwell_ms``.
+    dropped; the rest are ordered by time, then page id.  Returns ``session_id,
+    page_id, action_time, next_action_time, next_page_id``; the last action of a
+    session has nulls for the next one.
 
     A session may hold a large share of all rows (a crawler), so a session is
-    never one window partition.  Its actions are cut into time chunks of
-    ``chunk_seconds``; a chunk with more than ``hot_chunk_rows`` rows is cut
-    again into ``hot_split_seconds`` pieces.  One partial-count pass per
-    (session, chunk, piece) finds the hot chunks and summarises every chunk;
-    a second pass pairs rows.  ``lead`` pairs rows inside a chunk, and the last row of each
-    chunk is paired with the first time of the session's next non-empty
-    chunk, found by a second, much smaller window over one summary row per
-    chunk.  Chunk ids follow time order, so the pairing is exact.
+    never one window partition.  Its actions are cut into chunks of
+    ``chunk_seconds`` and paired there; the last row of each chunk is paired with
+    the first of the session's next chunk, in a window over one row per chunk.
     """
-    if chunk_seconds % hot_split_seconds:
-        raise ValueError("the hot split must divide the chunk length")
-    t = parse_strict_utc_time(F.col("action_time"))
-    secs = F.unix_seconds(F.col("action_time"))
     timed = (
-        actions.select("session_id", "page_id", t.alias("action_time"))
+        actions.select("session_id", "page_id", parse_strict_utc_time(F.col("action_time")).alias("action_time"))
         .filter(F.col("action_time").isNotNull())
-        .withColumn("_coarse", F.floor(secs / F.lit(chunk_seconds)))
-        .withColumn("_fine", F.floor(F.pmod(secs, F.lit(chunk_seconds)) / F.lit(hot_split_seconds)))
-    )
-    pieces = chunk_seconds // hot_split_seconds
-
-    def chunk_id(hot: Column) -> Column:
-        return F.col("_coarse") * F.lit(pieces) + F.when(hot, F.col("_fine")).otherwise(F.lit(0))
-
-    # One partial-count pass gives every (session, chunk, piece): its size,
-    # first time and last row.  A chunk is hot when its pieces hold more than
-    # hot_chunk_rows rows together; hot chunks keep their pieces.
-    per_piece = (
-        timed.groupBy("session_id", "_coarse", "_fine")
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.min("action_time").alias("_first"),
-            F.max(F.struct("action_time", "page_id")).alias("_last"),
-        )
-        .withColumn(
-            "_hot", F.sum("_rows").over(Window.partitionBy("session_id", "_coarse")) > F.lit(hot_chunk_rows)
-        )
-    )
-    hot_chunks = per_piece.filter(F.col("_hot")).select("session_id", "_coarse", "_hot").distinct()
-    chunked = timed.join(hot_chunks, ["session_id", "_coarse"], "left").withColumn(
-        "_chunk", chunk_id(F.coalesce(F.col("_hot"), F.lit(False)))
+        .withColumn("_chunk", F.floor(F.unix_seconds("action_time") / F.lit(chunk_seconds)))
     )
+    action = F.struct("action_time", "page_id")
     in_chunk = Window.partitionBy("session_id", "_chunk").orderBy("action_time", "page_id")
-    inner = (
-        chunked.withColumn("next_action_time", F.lead("action_time").over(in_chunk))
-        .filter(F.col("next_action_time").isNotNull())
-        .select("session_id", "page_id", "action_time", "next_action_time")
-    )
-    chunks = (
-        per_piece.withColumn("_chunk", chunk_id(F.col("_hot")))
-        .groupBy("session_id", "_chunk")
-        .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
-    )
+    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    paired = timed.withColumn("_next", F.lead(action).over(in_chunk)).withColumn("_first", F.first(action).over(so_far))
     across = Window.partitionBy("session_id").orderBy("_chunk")
-    boundary = (
-        chunks.withColumn("next_action_time", F.lead("_first").over(across))
-        .filter(F.col("next_action_time").isNotNull())
-        .select(
-            "session_id",
-            F.col("_last.page_id").alias("page_id"),
-            F.col("_last.action_time").alias("action_time"),
-            "next_action_time",
-        )
+    chunk_ends = paired.filter(F.col("_next").isNull()).withColumn("_next", F.lead("_first").over(across))
+    return (
+        paired.filter(F.col("_next").isNotNull()).unionByName(chunk_ends)
+        .select("session_id", "page_id", "action_time", F.col("_next.action_time").alias("next_action_time"),
+                F.col("_next.page_id").alias("next_page_id"))
     )
-    samples = inner.unionByName(boundary)
+
+
+def page_dwell_samples(actions: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+    """The gap from every action to the next action of its session, in milliseconds.
+
+    The last action of a session gives no sample; see ``following_actions``.
+    """
     dwell = F.unix_millis(F.col("next_action_time")) - F.unix_millis(F.col("action_time"))
-    return samples.withColumn("dwell_ms", dwell)
+    return (
+        following_actions(actions, chunk_seconds)
+        .filter(F.col("next_action_time").isNotNull())
+        .select("session_id", "page_id", "action_time", "next_action_time", dwell.alias("dwell_ms"))
+    )
 
 
 def page_avg_dwell(samples: DataFrame) -> DataFrame:
@@ -214,3 +187,24 @@ def page_avg_dwell(samples: DataFrame) -> DataFrame:
     return samples.groupBy("page_id").agg(
         F.expr("sum(dwell_ms) div count(dwell_ms)").alias("avg_dwell_ms")
     )
+
+
+def page_avg_dwell_capped(samples: DataFrame, timeout_seconds: int = 1800) -> DataFrame:
+    """Mean dwell per page without the gaps longer than the timeout, and over all gaps."""
+    idle = F.col("dwell_ms") > F.lit(timeout_seconds * 1000)
+    return (
+        samples.groupBy("page_id")
+        .agg(
+            F.sum(F.when(~idle, F.col("dwell_ms"))).alias("_active_ms"),
+            F.sum("dwell_ms").alias("_all_ms"),
+            F.count("*").alias("sample_count"),
+            F.count_if(idle).alias("idle_count"),
+        )
+        .select(
+            "page_id",
+            F.expr("_active_ms div nullif(sample_count - idle_count, 0)").alias("avg_dwell_ms"),
+            F.expr("_all_ms div sample_count").alias("avg_dwell_all_ms"),
+            "sample_count",
+            "idle_count",
+        )
+    )

@@ -133,6 +133,13 @@ def daily_top_categories_report(
     return ops.daily_top_categories(load_actions(spark, data_dir, start, end), n)
 
 
+def top_category_sessions_daily_report(
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, n: int = 10, k: int = 10
+) -> DataFrame:
+    """The k busiest sessions of each filed day's top n categories."""
+    return ops.daily_top_category_sessions(load_actions(spark, data_dir, start, end), n, k)
+
+
 def session_category_clicks_report(
     spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
 ) -> DataFrame:

@@ -40,3 +40,10 @@ def page_avg_dwell_job(
         result = result.checkpoint(eager=True)
         print_rows(result.orderBy("page_id"))
     return result
+
+
+def page_avg_dwell_capped_report(
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, timeout_seconds: int = 1800
+) -> DataFrame:
+    """Mean dwell per page without gaps over the session timeout, next to the mean of all gaps."""
+    return ops.page_avg_dwell_capped(page_dwell_samples_report(spark, data_dir, start, end), timeout_seconds)

@@ -50,11 +50,8 @@ def load_user_visit_action_job(
     location: str | None = None,
 ) -> DataFrame:
     actions = normalise_actions(read_table(spark, data_dir, "user_visit_action"))
-    # Range-partition by day and session before the partitioned write: sampled
-    # bounds split a busy day over several tasks, each task writes files for
-    # about one day instead of one per day it happens to hold, and sessions
-    # land together for later per-session reads.
-    clustered = actions.repartitionByRange("date", "session_id")
+    # Each task writes files for about one day; adaptive execution splits busy days.
+    clustered = actions.hint("rebalance", "date")
     stored = replace_catalog_table(clustered, table, _table_location(spark, table, location), partition_by=["date"])
     return stored.select(*ACTION_COLUMNS)
 

@@ -38,6 +38,35 @@ def replay_parquet(
     return reader.parquet(_stream_glob(path))
 
 
+def kafka_options(
+    bootstrap_servers: str, topic: str, starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None
+) -> dict[str, str]:
+    options = {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+        "failOnDataLoss": "true",
+    }
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
+
+
+def topic_records(raw: DataFrame) -> DataFrame:
+    """Broker records (``partition, offset, timestamp, value``) in the ``ads_log`` layout.
+
+    Offsets repeat between partitions, so ``log_offset`` holds the partition in
+    its high bits.  It is unique for offsets below 2^40 in up to 2^23 partitions,
+    rises with the offset, and is the same whenever a record is read again.
+    """
+    return raw.select(
+        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("log_offset"),
+        F.col("partition").alias("log_shard"),
+        F.col("timestamp").alias("arrival_ts"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
 def kafka_records(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -51,24 +80,8 @@ def kafka_records(
     the checkpoint's offsets win.  Needs the Spark Kafka connector on the
     classpath.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "true")
-    )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    raw = reader.load()
-    # Offsets are unique per partition; fold the partition into the offset's
-    # high bits so log_offset stays one unique key.
-    return raw.select(
-        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("log_offset"),
-        F.col("partition").alias("log_shard"),
-        F.col("timestamp").alias("arrival_ts"),
-        F.col("value").cast("string").alias("value"),
-    )
+    options = kafka_options(bootstrap_servers, topic, starting_offsets, max_offsets_per_trigger)
+    return topic_records(spark.readStream.format("kafka").options(**options).load())
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -62,21 +62,19 @@ def test_dwell_with_end_bound(golden):
     assert "9" not in cats
 
 
-@pytest.mark.parametrize("chunk_seconds,hot_rows,split", [(1, 10**6, 1), (7, 10**6, 7), (3600, 10**6, 60),
-                                                         (3600, 1, 60), (3600, 0, 1), (86400 * 30, 2, 3600)])
-def test_dwell_chunking_does_not_change_samples(golden, chunk_seconds, hot_rows, split):
-    base = normalise(ops.page_dwell_samples(golden, chunk_seconds=86400 * 3650, hot_chunk_rows=10**9).collect())
-    got = ops.page_dwell_samples(golden, chunk_seconds=chunk_seconds, hot_chunk_rows=hot_rows, hot_split_seconds=split)
-    assert normalise(got.collect()) == base
+@pytest.mark.parametrize("chunk_seconds", [1, 7, 60, 3600, 86400 * 30])
+def test_dwell_chunking_does_not_change_samples(golden, chunk_seconds):
+    base = normalise(ops.page_dwell_samples(golden, chunk_seconds=86400 * 3650).collect())
+    assert normalise(ops.page_dwell_samples(golden, chunk_seconds=chunk_seconds).collect()) == base
 
 
-def test_dwell_hot_chunks_split_on_real_rows(spark, sf001):
+@pytest.mark.parametrize("chunk_seconds", [1, 3600])
+def test_dwell_chunking_on_real_rows(spark, sf001, chunk_seconds):
     from clickpulse.plans.categories import load_actions
 
     actions = load_actions(spark, sf001)
     base = normalise(ops.page_dwell_samples(actions).collect())
-    split = ops.page_dwell_samples(actions, hot_chunk_rows=20, hot_split_seconds=60)
-    assert normalise(split.collect()) == base
+    assert normalise(ops.page_dwell_samples(actions, chunk_seconds=chunk_seconds).collect()) == base
 
 
 def test_blank_and_token_rules(spark):
