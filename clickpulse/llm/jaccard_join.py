@@ -22,6 +22,9 @@ from clickpulse.llm.words import rolling_hashes, slices, word_hashes
 FIRST_PASS = 1 / 3
 # Longs in the parity sketch of a set.
 SKETCH_LONGS = 16
+# What a set costs in a list of single shingles, in rows of shingle pairs: its own
+# row, the comparison with the list's leader, and its share of later comparisons.
+LIST_COST = 4
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -132,14 +135,14 @@ def _boundary(ranked: DataFrame) -> int:
     """The largest set size for which shingle pairs cost less than inverted lists.
 
     Costs are summed by power of two of the size: rows made from pairs of
-    shingles for the sets up to the boundary, lengths of the lists scanned for
-    the sets above it.
+    shingles for the sets up to the boundary, places in lists for the sets above
+    it.  A set is compared with the leader of a list, not with the whole list, so
+    a place costs the same in a short list and in a long one.
     """
     m = F.size("ranked").cast("long")
-    scanned = F.aggregate(F.slice("ranked", 1, F.col("singles")), F.lit(0).cast("long"), lambda t, x: t + x["df"])
     costs = sorted(
         ranked.groupBy(F.ceil(F.log2("n")).alias("power"))
-        .agg(F.sum(m * (m - 1) / 2), F.sum(scanned)).collect()
+        .agg(F.sum(m * (m - 1) / 2), F.sum("singles") * LIST_COST).collect()
     )
     best, boundary, total = sum(c[2] for c in costs), 0, 0
     for k, (power, pairs, _) in enumerate(costs):
