@@ -39,7 +39,7 @@ def _root(spark: SparkSession, job: str, root: str | None) -> str:
 def ingest_ads_log_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Decoded clicks appended exactly once; rejects go to their own table."""
     root = _root(spark, "ingest_ads_log", root)
-    jobs.wait_for(*jobs.start_ingest(ads_records_stream(spark, data_dir), root, trigger=AVAILABLE_NOW))
+    jobs.wait_for(jobs.start_ingest(ads_records_stream(spark, data_dir), root, trigger=AVAILABLE_NOW))
     return jobs.read_ingested(spark, root)[0]
 
 

@@ -78,27 +78,36 @@ def stop_after_current_batch(query: StreamingQuery, poll_seconds: float = 0.2, t
 
 # --- ingestion --------------------------------------------------------------
 
-def start_ingest(records: DataFrame, root: str, zone: str = "UTC", trigger: dict | None = None) -> list[StreamingQuery]:
+ARRIVAL_FIELDS = [T.StructField("log_offset", T.LongType()), T.StructField("arrival_ts", T.TimestampType())]
+CLICK_SCHEMA = T.StructType([
+    *ARRIVAL_FIELDS,
+    T.StructField("event_ts", T.TimestampType()),
+    T.StructField("date", T.DateType()),
+    *(T.StructField(name, T.StringType()) for name in ("area", "city", "userid", "adid")),
+])
+REJECT_SCHEMA = T.StructType([*ARRIVAL_FIELDS, *(T.StructField(name, T.StringType()) for name in ("value", "reason"))])
+
+
+def start_ingest(records: DataFrame, root: str, zone: str = "UTC", trigger: dict | None = None) -> StreamingQuery:
     """Decode records and append clicks and rejects to two tables, exactly once.
 
-    Both tables use Spark's file sink, whose commit log lists only files of
-    committed micro-batches; a retried batch's files are never listed twice.
+    One subscription feeds both tables, so every record is in one of them; a
+    retried micro-batch replaces what it wrote before.
     """
     session_zone = records.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
-    clicks = decode_ads_log(records, zone, session_zone)
-    rejects = ads_log_rejects(records)
-    queries = []
-    for name, df in (("clicks", clicks), ("rejects", rejects)):
-        writer = df.writeStream.format("parquet").option("path", _table(root, name)).outputMode("append")
-        queries.append(
-            writer.option("checkpointLocation", _checkpoint(root, name)).trigger(**(trigger or DEFAULT_TRIGGER)).start()
-        )
-    return queries
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        state.write_batch(decode_ads_log(batch, zone, session_zone).select(*CLICK_COLUMNS), _table(root, "clicks"), batch_id)
+        state.write_batch(ads_log_rejects(batch), _table(root, "rejects"), batch_id)
+        batch.unpersist()
+
+    return _foreach(records, sink, "ingest", root, trigger)
 
 
 def read_ingested(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    clicks = spark.read.parquet(_table(root, "clicks")).select(*CLICK_COLUMNS)
-    rejects = spark.read.parquet(_table(root, "rejects")).select(*REJECT_COLUMNS)
+    clicks = state.read_batches(spark, _table(root, "clicks"), CLICK_SCHEMA).select(*CLICK_COLUMNS)
+    rejects = state.read_batches(spark, _table(root, "rejects"), REJECT_SCHEMA).select(*REJECT_COLUMNS)
     return clicks, rejects
 
 
@@ -459,7 +468,7 @@ def start_line_counts(
         table.write(counts, batch_id)
         table.maybe_snapshot(batch.sparkSession, batch_id)
         if console:
-            stored = table.rows(batch.sparkSession).filter(F.col(state.BATCH_COL) == F.lit(batch_id))
+            stored = table.rows(batch.sparkSession, before=batch_id + 1, after=batch_id - 1)
             print_rows(stored.drop(state.BATCH_COL).orderBy("batch_start", F.desc("line_count"), "line"))
 
     return _foreach(lines.select("arrival_ts", "value"), sink, "line_counts", root, trigger)
