@@ -33,26 +33,83 @@ SENTENCES = {
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
                    "following disclaimer in the documentation and/or other materials provided with the distribution."],
+    "bsd-advertising": ["All advertising materials mentioning features or use of this software must display the following acknowledgement:"],
+    "mpl-2-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v."],
+    "isc-grant": [f"Permission to use, copy, modify, {join} distribute this software for any purpose with or without fee is hereby granted, "
+                  "provided that the above copyright notice and this permission notice appear in all copies." for join in ("and", "and/or")],
+    "0bsd-grant": [f"Permission to use, copy, modify, {join} distribute this software for any purpose with or without fee is hereby granted."
+                   for join in ("and", "and/or")],
+    "cc0-title": ["CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"],
+    "cc0-copy": ["You should have received a copy of the CC0 Public Domain Dedication along with this software.",
+                 "You should have received a copy of the CC0 legalcode along with this work."],
+    "unlicense-grant": ["This is free and unencumbered software released into the public domain."],
+    "lgpl-3-title": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
     "gpl-3-named": ["This work is licensed under the GNU General Public License, version 3.",
                     "Licensed under the GNU General Public License, version 3."],
-    "gpl-redistribute": ["This program is free software:", "you can redistribute it and/or modify it under the terms of the GNU General Public "
-                         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "cc-by-4-named": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
     "cc-by-sa-4-named": ["Licensed under CC BY-SA 4.0.", "This work is licensed under CC BY-SA 4.0."],
     "cc-by-nc-4-named": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
 }
 
+# Sentences that hold names, as patterns of their normalised form.
+PATTERNS = {
+    "bsd-endorse": r"may (not )?be used to endorse or promote products derived from this software without (specific )?prior written permission$",
+    "cc0-waiver": r"^to the extent possible under law .* ha(s|ve) (waived|dedicated) all copyright and related (and|or) neighboring rights to ",
+}
+
 # The first rule whose identifiers come next in a text names the licence.
 RULES = [
     ("MIT", ["mit-grant", "mit-notice", "as-is"]), ("MIT", ["mit-grant"]), ("MIT", ["mit-named"]),
     ("Apache-2.0", ["apache-2-named", "apache-2-use", "apache-2-copy"]), ("Apache-2.0", ["apache-2-named"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]), ("BSD-1-Clause", ["bsd-grant", "bsd-source"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute", "gpl-redistribute"]), ("GPL-3.0-or-later", ["gpl-redistribute"]), ("GPL-3.0", ["gpl-3-named"]),
+    ("MPL-2.0", ["mpl-2-notice"]), ("ISC", ["isc-grant"]), ("0BSD", ["0bsd-grant"]), ("Unlicense", ["unlicense-grant"]),
+    ("CC0-1.0", ["cc0-title"]), ("CC0-1.0", ["cc0-waiver"]), ("CC0-1.0", ["cc0-copy"]),
+    ("GPL-3.0", ["gpl-3-named"]), ("LGPL-3.0", ["lgpl-3-title"]),
     ("CC-BY-4.0", ["cc-by-4-named"]), ("CC-BY-SA-4.0", ["cc-by-sa-4-named"]), ("CC-BY-NC-4.0", ["cc-by-nc-4-named"]),
 ]
 
-# Every known sentence has one of these, so a text with none needs no more reading.
-CUES = r"(?i)licen[cs]e|permission|copyright|warrant|redistribut|free\s+software"
+# The GNU licences share their notices: names, and versions with the way they are written.
+_GNU = {
+    "GPL": (["GNU General Public License"], ["1.0", "2.0", "3.0"]),
+    "LGPL": (["GNU Lesser General Public License", "GNU Library General Public License"], ["2.0", "2.1", "3.0"]),
+    "AGPL": (["GNU Affero General Public License"], ["3.0"]),
+}
+
+
+def _add_gnu_notices() -> None:
+    """Add the sentences and rules of the notices that programs under GNU licences carry.
+
+    Where a semicolon stands before the version, it is a sentence of its own.
+    """
+    modify, publisher = "you can redistribute it and/or modify it under the terms of", "as published by the Free Software Foundation"
+    starts = [modify, *(f"This {what} is free software, {modify}" for what in ("program", "library", "software"))]
+    for family, (names, versions) in _GNU.items():
+        terms = [f"{start} the {name}" for start in starts for name in names]
+        SENTENCES[f"{family.lower()}-terms"] = [f"{t} {publisher};" for t in terms]
+        for version in versions:
+            written = {version, version.removesuffix(".0")}
+            later = [f"either version {v}{of}, or (at your option) any later version." for v in written for of in (" of the License", "")]
+            only = [f"version {v} of the License." for v in written]
+            fixed = [f"{t} version {v} {publisher}." for t in terms for v in written] + [
+                f"{start} version {v} of the {name} {publisher}." for start in starts for name in names for v in written]
+            for kind, endings, whole in (("or-later", later, []), ("only", only, fixed)):
+                SENTENCES[f"version-{version}-{kind}"] = endings
+                SENTENCES[f"{family.lower()}-{version}-{kind}"] = [*whole, *(f"{t} {publisher}, {e}" for t in terms for e in endings)]
+                RULES.extend([(f"{family}-{version}-{kind}", [f"{family.lower()}-terms", f"version-{version}-{kind}"]),
+                              (f"{family}-{version}-{kind}", [f"{family.lower()}-{version}-{kind}"])])
+
+
+_add_gnu_notices()
+
+# Every known sentence that can name a licence has one of these, so a text with none needs no more reading.
+CUES = r"(?i)licen[cs]e|permission|copyright|warrant|redistribut|free\s+software|unencumbered|\bcc0\b|creative\s+commons"
+
+# An SPDX line holds one licence or several, each with or without an exception.
+_SPDX_NAME = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?\)*"
+_SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_NAME})*)", re.IGNORECASE)
+_SPDX_JOIN = re.compile(r"\s+(?:AND|OR)\s+", re.IGNORECASE)
 
 _SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n")
 _NOISE = re.compile(r"[\W_]+")
@@ -64,6 +121,12 @@ def normalised(sentence: str) -> str:
 
 
 _KNOWN = {normalised(s): name for name, sentences in SENTENCES.items() for s in sentences}
+_PATTERNS = {name: re.compile(pattern) for name, pattern in PATTERNS.items()}
+
+
+def _identify(sentence: str) -> str | None:
+    words = normalised(sentence)
+    return _KNOWN.get(words) or next((name for name, pattern in _PATTERNS.items() if pattern.search(words)), None)
 
 
 def _spans(text: str, ends: re.Pattern):
@@ -75,20 +138,28 @@ def _spans(text: str, ends: re.Pattern):
 
 
 def sentence_ids(text: str) -> list[str]:
-    """Identifiers of the known sentences in order; a line alone counts as a sentence too."""
+    """Identifiers of the known sentences in order; a line alone counts as a sentence too.
+
+    Each licence of an SPDX line has the identifier ``spdx:`` and its name.
+    """
     found = {}
     for ends in (_SENTENCE_END, re.compile("\n")):
         for start, sentence in _spans(text, ends):
-            if name := _KNOWN.get(normalised(sentence)):
-                found[start + len(sentence) - len(sentence.lstrip())] = name
-    return [found[start] for start in sorted(found)]
+            if name := _identify(sentence):
+                found[start + len(sentence) - len(sentence.lstrip())] = [name]
+    for line in _SPDX.finditer(text):
+        found[line.start(1)] = [f"spdx:{name.strip('()')}" for name in _SPDX_JOIN.split(line[1])]
+    return [name for start in sorted(found) for name in found[start]]
 
 
 def match_rules(ids: list[str], rules=RULES) -> list[str]:
     """Licences whose rules match the identifiers, from left to right, each once."""
     licences, at = {}, 0
     while at < len(ids):
-        name, used = next(((n, len(r)) for n, r in rules if ids[at:at + len(r)] == r), (None, 1))
+        if ids[at].startswith("spdx:"):
+            name, used = ids[at].removeprefix("spdx:"), 1
+        else:
+            name, used = next(((n, len(r)) for n, r in rules if ids[at:at + len(r)] == r), (None, 1))
         if name:
             licences[name] = True
         at += used

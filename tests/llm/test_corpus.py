@@ -180,6 +180,62 @@ def test_licences_by_rule(spark):
     assert all(re.search(license_scan.CUES, s) for name, ss in license_scan.SENTENCES.items() for s in ss if name.endswith("-named"))
 
 
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+"""
+GNU = """    This {what} is free software{a} you can redistribute it and/or modify
+    it under the terms of the GNU {name}General Public License as published by
+    the Free Software Foundation{b} either version {version} of the License, or
+    (at your option) any later version.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted"""
+NOTICES = [
+    (BSD_2, ["BSD-2-Clause"]),
+    (BSD_2 + """3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+""", ["BSD-3-Clause"]),
+    (BSD_2 + """3. Neither the name of Google Inc. nor the names of its contributors may be
+   used to endorse or promote products derived from this software without
+   specific prior written permission.
+""", ["BSD-3-Clause"]),
+    (BSD_2 + """3. All advertising materials mentioning features or use of this software
+   must display the following acknowledgement:
+""", ["BSD-4-Clause"]),
+    (GNU.format(what="program", name="", a=";", b=";", version="2"), ["GPL-2.0-or-later"]),
+    (GNU.format(what="program", name="", a=":", b=",", version="3"), ["GPL-3.0-or-later"]),
+    (GNU.format(what="library", name="Lesser ", a=";", b=";", version="2.1"), ["LGPL-2.1-or-later"]),
+    (GNU.format(what="library", name="Library ", a=";", b=";", version="2"), ["LGPL-2.0-or-later"]),
+    (GNU.format(what="program", name="Affero ", a=":", b=",", version="3"), ["AGPL-3.0-or-later"]),
+    ("""This program is free software; you can redistribute it and/or modify it under the terms of the
+GNU General Public License version 2 as published by the Free Software Foundation.""", ["GPL-2.0-only"]),
+    ("This program is free software; see its manual.", []),
+    ("""This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/.""", ["MPL-2.0"]),
+    (ISC + ", provided that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+    (ISC + ".", ["0BSD"]),
+    ("Creative Commons Legal Code\n\nCC0 1.0 Universal\n", ["CC0-1.0"]),
+    ("""To the extent possible under law, the authors have waived all
+copyright and related or neighboring rights to this code.""", ["CC0-1.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("/* SPDX-License-Identifier: EPL-2.0 */", ["EPL-2.0"]),
+    ("# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nimport os", ["GPL-2.0-only WITH Linux-syscall-note", "MIT"]),
+]
+
+
+def test_licences_of_real_notices(spark):
+    rows = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(NOTICES)], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in license_scan.scan_licences(rows).collect()}
+    assert found == {k: licences for k, (_, licences) in enumerate(NOTICES)}
+
+
 def test_urls_by_rule_and_by_classifier(spark):
     rules = [url_filter.Rule("allow", "org/"), url_filter.Rule("block", "example.org/es/")]
     urls = ["http://A.Example.org/es/1?q", "http://example.org", "https://x.org/a#b", None, "no scheme", "http://notexample.org/es/"]
