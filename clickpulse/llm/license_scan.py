@@ -111,8 +111,12 @@ _SPDX_NAME = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?\)*"
 _SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_NAME})*)", re.IGNORECASE)
 _SPDX_JOIN = re.compile(r"\s+(?:AND|OR)\s+", re.IGNORECASE)
 
-_SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n")
+# A line without letters or digits is blank: comments have their marks there.  A form feed ends a copyright line.
+_SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n[\W_]*\n|\f")
+_COPYRIGHT_LINE = re.compile(
+    r"((?:(?i:copyright[ \t]*(?:\(c\)|©|\d))|\([cC]\)[ \t]*\d|©|\bCopyright[ \t]+(?!(?i:notice|holder|owner)))[^\n]*)\n")
 _NOISE = re.compile(r"[\W_]+")
+_LETTER = re.compile(r"[^\W_]")
 
 
 def normalised(sentence: str) -> str:
@@ -143,10 +147,13 @@ def sentence_ids(text: str) -> list[str]:
     Each licence of an SPDX line has the identifier ``spdx:`` and its name.
     """
     found = {}
-    for ends in (_SENTENCE_END, re.compile("\n")):
-        for start, sentence in _spans(text, ends):
+    text += "\n"
+    # A grant may start below a copyright line or within it, so both ways to read that line count.
+    readings = {text, _COPYRIGHT_LINE.sub("\\1\f", text)}
+    for ends, reading in (*((_SENTENCE_END, r) for r in readings), (re.compile("\n"), text)):
+        for start, sentence in _spans(reading, ends):
             if name := _identify(sentence):
-                found[start + len(sentence) - len(sentence.lstrip())] = [name]
+                found[start + _LETTER.search(sentence).start()] = [name]
     for line in _SPDX.finditer(text):
         found[line.start(1)] = [f"spdx:{name.strip('()')}" for name in _SPDX_JOIN.split(line[1])]
     return [name for start in sorted(found) for name in found[start]]

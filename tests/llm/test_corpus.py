@@ -236,6 +236,32 @@ def test_licences_of_real_notices(spark):
     assert found == {k: licences for k, (_, licences) in enumerate(NOTICES)}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
+@pytest.mark.parametrize("holder", [
+    "Copyright (c) 2020 Jane Doe\n\n", "Copyright (c) 2020 Jane Doe\n", "Copyright The Authors\n", "Copyright (c) 2020 Doe, Inc. and others\n",
+    "Copyright (c) 2020 Jane Doe. "])
+def test_licences_in_comments(mark, holder):
+    header = "".join(f"{mark}{line}".rstrip() + "\n" for line in (holder + MIT).split("\n"))
+    assert license_scan.sentence_ids(f"/*\n{header}*/\nimport os\n") == ["mit-grant", "mit-notice"]
+
+
+def test_wrapped_copyright_notice_is_no_copyright_line():
+    text = "Redistributions of source code must retain the above\n * copyright notice, this list of conditions and the following disclaimer."
+    assert license_scan.sentence_ids(text) == ["bsd-source"]
+
+
 def test_urls_by_rule_and_by_classifier(spark):
     rules = [url_filter.Rule("allow", "org/"), url_filter.Rule("block", "example.org/es/")]
     urls = ["http://A.Example.org/es/1?q", "http://example.org", "https://x.org/a#b", None, "no scheme", "http://notexample.org/es/"]
