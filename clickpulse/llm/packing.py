@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import itertools
+import json
 import zlib
 
 import numpy as np
@@ -30,6 +31,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_special_tokens(path: str) -> dict[str, int]:
+    """The added tokens of a tokenizer's JSON file, which text is cut at before anything else."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def _blank_bytes(*more: int) -> np.ndarray:
     """Marks ASCII white space and controls, and the bytes given, in a table of all bytes."""
     table = np.zeros(256, bool)
@@ -52,10 +59,15 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 class ChunkEncoder:
-    """Token ids of whole texts, encoding each distinct chunk of a slice once."""
+    """Token ids of whole texts, encoding each distinct chunk of a slice once.
+
+    Special tokens hold no space, since texts are cut into chunks there.
+    """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, ranks: dict[bytes, int], special_tokens: dict[str, int]):
+        if any(" " in token for token in special_tokens):
+            raise ValueError("special tokens with a space are not supported")
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens)
 
     def ids(self, texts: pa.Array):
         """Yield the ids of each text as a uint32 array; a null text has none."""
@@ -67,7 +79,7 @@ class ChunkEncoder:
         cuts = cuts[np.concatenate([[True], cuts[1:] != cuts[:-1]])]
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), raw or pa.py_buffer(b""))
         coded = chunks.dictionary_encode()
-        encoded = [self.encoding.encode_ordinary(c) for c in coded.dictionary.to_pylist()]
+        encoded = [self.encoding.encode(c, allowed_special="all") for c in coded.dictionary.to_pylist()]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         flat = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
         starts, codes, bounds = np.cumsum(sizes) - sizes, coded.indices.to_numpy(), np.searchsorted(cuts, ends)
@@ -77,9 +89,9 @@ class ChunkEncoder:
             yield flat[np.repeat(starts[own] - places, sizes[own]) + np.arange(int(sizes[own].sum()))]
 
 
-def _cut(ranks: dict[bytes, int], length: int, end_id: int):
+def _cut(ranks: dict[bytes, int], special_tokens: dict[str, int], length: int, end_id: int):
     def run(batches):
-        encoder = ChunkEncoder(ranks)
+        encoder = ChunkEncoder(ranks, special_tokens)
         for batch in slices(batches):
             rows, out = [], []
             for row, ids in enumerate(encoder.ids(batch.column("text"))):
@@ -97,7 +109,7 @@ def _cut(ranks: dict[bytes, int], length: int, end_id: int):
     return run
 
 
-def token_pieces(docs: DataFrame, ranks: dict[bytes, int], length: int = 2048, end_id: int = 0,
+def token_pieces(docs: DataFrame, ranks: dict[bytes, int], special_tokens: dict[str, int], length: int = 2048, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise whole documents, end each with ``end_id`` and cut those over ``length``.
 
@@ -106,7 +118,7 @@ def token_pieces(docs: DataFrame, ranks: dict[bytes, int], length: int = 2048, e
     but the first are full.  A null text is empty: one piece with the end alone.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return docs.mapInArrow(_cut(ranks, length, end_id), T.StructType([
+    return docs.mapInArrow(_cut(ranks, special_tokens, length, end_id), T.StructType([
         docs.schema["doc_id"], T.StructField("piece", T.IntegerType()),
         *(T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32"))]))
 
@@ -177,7 +189,7 @@ def pack_pieces(pieces: DataFrame, length: int = 2048, open_bins: int = OPEN_BIN
     )
 
 
-def pack_documents(docs: DataFrame, ranks: dict[bytes, int], length: int = 2048, end_id: int = 0,
+def pack_documents(docs: DataFrame, ranks: dict[bytes, int], special_tokens: dict[str, int], length: int = 2048, end_id: int = 0,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise, cut and pack whole documents; one row for each piece."""
-    return pack_pieces(token_pieces(docs, ranks, length, end_id, id_col, text_col), length)
+    return pack_pieces(token_pieces(docs, ranks, special_tokens, length, end_id, id_col, text_col), length)

@@ -35,6 +35,11 @@ def vocabulary(tokenizer_dir: str | None) -> dict[bytes, int]:
     return packing.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def special_tokens(tokenizer_dir: str | None) -> dict[str, int]:
+    """The special tokens that belong to ``vocabulary``."""
+    return packing.read_special_tokens(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of ``documents`` in the flattest mix that reads no source more than twice."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents")).select(
@@ -70,7 +75,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """``documents`` packed into sequences of 2,048 tokens; one row for each piece."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary(tokenizer_dir))
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary(tokenizer_dir), special_tokens(tokenizer_dir))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

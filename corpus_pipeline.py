@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.llm import exact_dedup, jaccard_join, mixing, packing, quality_rules
-from clickpulse.llm.queries import vocabulary
+from clickpulse.llm.queries import special_tokens, vocabulary
 from clickpulse.llm.storage import stored
 from clickpulse.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, vocabulary(None))
+    return packing.pack_documents(docs, vocabulary(None), special_tokens(None))
 
 
 STAGES = [

@@ -127,19 +127,23 @@ def test_pieces_match_greedy_search(docs):
     assert collections.Counter(map(tuple, token_counts.count_pieces(docs, pieces).collect())) == expected
 
 
-def test_packing_keeps_every_token(docs, none):
+def test_packing_keeps_every_token(spark, docs, none):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     ranks = packing.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
     exact = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    special = packing.read_special_tokens(os.path.join(folder, "byte_bpe_50k.json"))
+    marked = ["a <|endoftext|> b", "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n b", "it<|endoftext|>'s <|endoftext| > x"]
+    marked = [(1000 + k, text, "s1", 1, 2, "b") for k, text in enumerate(marked)]
+    docs = docs.union(spark.createDataFrame(marked, SCHEMA))
     expected = collections.Counter()
-    for doc, text, *_ in _texts():
+    for doc, text, *_ in [*_texts(), *marked]:
         ids = np.array([*exact.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         first = len(ids) % 64 or 64
         for piece, start in enumerate([0, *range(first, len(ids), 64)]):
             part = ids[start:first if piece == 0 else start + 64]
             expected[doc, piece, start, len(part), zlib.crc32(part.tobytes())] += 1
-    rows = packing.pack_documents(docs, ranks, length=64).collect()
+    rows = packing.pack_documents(docs, ranks, special, length=64).collect()
     assert collections.Counter(tuple(r)[:5] for r in rows) == expected
     places = collections.defaultdict(list)
     for r in rows:
@@ -148,7 +152,7 @@ def test_packing_keeps_every_token(docs, none):
         ends = [0, *np.cumsum([n for _, n in sorted(sequence)])]
         assert [o for o, _ in sorted(sequence)] == ends[:-1] and ends[-1] <= 64
     assert len(places) <= 1.05 * sum(r.length for r in rows) / 64 + 1
-    assert packing.pack_documents(none, ranks).count() == 0
+    assert packing.pack_documents(none, ranks, special).count() == 0
 
 
 def test_best_fit_closes_the_fullest():
