@@ -173,15 +173,17 @@ def judge(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id", qual
           labelled_rows: int = LABELLED_ROWS) -> DataFrame:
     """Add ``base_failed``, ``rule`` and ``kept`` to text statistics.
 
-    Rules are learned from the ``labelled_rows`` labelled documents with the
-    smallest ids that pass the base test (quality 0 is bad; null labels are
-    left out) and then judge every row.  With no usable labels every document
+    Rules are learned from the labelled documents that pass the base test
+    (quality 0 is bad; null labels are left out) and then judge every row.  Of
+    more than ``labelled_rows``, those first in hashed order of their ids are
+    used, a spread over all of them.  With no usable labels every document
     that passes the base test is kept.
     """
     labels = labels.where(F.col(quality_col).isNotNull()).groupBy(F.col(id_col).alias("doc_id")).agg(
         F.min(quality_col).alias("quality"))
     sample = (
-        statistics.where(~base_failed()).join(labels, "doc_id").orderBy("doc_id", "n_chars").limit(labelled_rows)
+        statistics.where(~base_failed()).join(labels, "doc_id")
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "n_chars").limit(labelled_rows)
         .select(*(c.alias(n) for n, c in ratios().items()), "quality").toPandas()
     )
     table = {name: sample[name].to_numpy(float) for name in ratios()}

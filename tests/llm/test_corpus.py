@@ -300,6 +300,15 @@ def test_quality_without_labels_keeps_good_texts(spark, docs, none):
     assert 0 < kept.count() < docs.count() and quality_rules.without_rejected(none, labels).count() == 0
 
 
+def test_rules_learn_from_all_id_ranges(spark):
+    # Made-up counts: only the later half of the ids has junk, texts full of symbols.
+    rows = [(k, 100, 500, 90 if k >= 300 and k % 2 else k % 5, 0, 0, 600, 10, 80) for k in range(600)]
+    statistics = spark.createDataFrame(rows, ["doc_id", *quality_rules.COUNTS])
+    labels = spark.createDataFrame([(r[0], int(r[3] < 90)) for r in rows], "doc_id long, quality int")
+    judged = quality_rules.judge(statistics, labels, labelled_rows=300).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {r[0] for r in rows if r[3] == 90}
+
+
 def test_archives_round_trip(spark):
     long = "<p>é</p>" * 40
     rows = [(3, "http://a/\r\nX: 1", long), (1, "http://b/", long), (2, None, None), (4, "http://c/", "short"), (5, "http://d/", "short"), (6, "u", long + "\r\n\r\n")]
