@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -145,10 +146,14 @@ def _read(folder: str, with_payload: bool):
                 for row in wanted:
                     at = row["offset"] - start
                     fields, head, payload = parse_record(data[at:at + row["length"]])
-                    records.append((
-                        fields["WARC-Target-URI"], fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-                        int(re.search(rb"Content-Length: (\d+)", head)[1]), fields.get("WARC-Refers-To-Page"),
-                        payload if with_payload and fields["WARC-Type"] == "response" else None))
+                    full = fields["WARC-Type"] == "response"
+                    if full:
+                        digest, size = hashlib.sha256(payload).hexdigest(), len(payload)
+                    else:
+                        digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
+                        size = int(re.search(rb"Content-Length: (\d+)", head)[1])
+                    records.append((fields["WARC-Target-URI"], fields["WARC-Type"], digest, size, fields.get("WARC-Refers-To-Page"),
+                                    payload if with_payload and full else None))
                 columns = list(zip(*records))
                 kinds = (pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
@@ -162,8 +167,10 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
     """Read the records that ``index`` selects, by byte ranges.
 
     Tasks take stretches of archives, sort their records by offset and fetch
-    neighbours together.  ``payload`` is null for revisits; ``refers_to`` names
-    the page that has it.  An empty selection gives no rows.
+    neighbours together.  ``payload_digest`` and ``payload_bytes`` are those of
+    the payload as read.  A revisit has none: there both come from its header,
+    ``payload`` is null and ``refers_to`` names the page that has it.  An empty
+    selection gives no rows.
     """
     kind = index.schema["page_id"].dataType
     # The index is small beside what it points to, so tasks are counted by archive bytes.

@@ -1,6 +1,7 @@
 """The corpus operators against brute force on small tables made up for these tests."""
 
 import collections
+import gzip
 import hashlib
 import os
 import random
@@ -322,3 +323,14 @@ def test_archives_round_trip(spark):
     assert (found[3].record_type, found[3].refers_to) == ("revisit", 1)
     assert warc.read_records(index.where("page_id = 6"), folder).count() == 1
     assert warc.read_records(index.limit(0), folder).count() == 0
+
+
+def test_digests_are_of_the_stored_payload(spark, scratch_dir):
+    # A record damaged on purpose: its header has the digest of another payload.
+    page = {"url": "http://a/", "payload": b"whole", "digest": hashlib.sha256(b"whole").hexdigest(), "refers_to": None}
+    record = gzip.compress(gzip.decompress(warc._record(page, "1970-01-01T00:00:00Z")).replace(b"whole", b"w\0ole"))
+    with open(os.path.join(scratch_dir, "a.warc.gz"), "wb") as out:
+        out.write(record)
+    index = spark.createDataFrame([(1, "a.warc.gz", 0, len(record))], "page_id long, archive string, offset long, length long")
+    found = warc.read_records(index, scratch_dir).first()
+    assert (found.payload_bytes, found.payload_digest) == (5, hashlib.sha256(b"w\0ole").hexdigest())
