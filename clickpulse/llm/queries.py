@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm import (
     exact_dedup,
+    fill_middle,
     jaccard_join,
     license_scan,
     lm_scoring,
+    manifest,
     mixing,
     packing,
     quality_rules,
+    secret_scan,
     token_counts,
     url_filter,
     warc,
@@ -110,3 +113,37 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     index, folder = warc.write_archives(read_table(spark, data_dir, "pages"))
     return warc.read_records(index, folder, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def proven_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document of ``documents`` with its proof in a hash tree, tried on a copy that was tampered with.
+
+    In the copy, texts lose their capitals A-Z where 5 divides ``crc32`` of the id
+    as text.  ``verified`` says whether a document of the copy still leads to the root.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    copy = manifest.leaf_digest(*fields, F.when(tampered, lowered).otherwise(F.col("text")))
+    paths = manifest.document_paths(docs, manifest.leaf_digest(*fields, "text"), [F.col("doc_id"), copy.alias("copy")])
+    return paths.select(
+        "doc_id", "leaf", "subroot", "root", manifest.path_digest("path").alias("proof_sha256"),
+        manifest.folded("copy", "path").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``documents`` rearranged by lines to fill in the middle, as digests of the outputs and of the texts restored from them."""
+    rows = fill_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return rows.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"))
+
+
+def documents_with_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of ``documents``: those in plain sight counted and digested, and the places of all."""
+    plain = F.filter("secrets", lambda secret: secret["path"] == "")
+    of_kind = lambda kind: F.size(F.filter("plain", lambda secret: secret["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents")).withColumn("plain", plain).select(
+        "doc_id", *map(of_kind, secret_scan.KINDS), F.sha2(secret_scan.listed(F.col("plain")).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.listed(F.col("secrets")).alias("spans"), "n_closed")
