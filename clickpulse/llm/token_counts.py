@@ -15,6 +15,8 @@ from clickpulse.llm.words import slices, split_words
 
 # Stands before each word, so that pieces with it match at a word's start only.
 START = b" "
+# Longer words are cut into blocks of so many bytes, which are read side by side.
+BLOCK_BYTES = 256
 
 
 class PieceCounter:
@@ -57,21 +59,18 @@ class PieceCounter:
         self.links, self.popped = links, popped
 
     def _step(self, nodes: np.ndarray, data: np.ndarray) -> np.ndarray:
-        keys = nodes << 8 | data
+        keys = nodes << 8 | data.astype(np.int64)
         at = np.minimum(np.searchsorted(self.edges, keys), len(self.edges) - 1)
         return np.where(self.edges[at] == keys, self.targets[at], -1)
 
-    def count(self, words: pa.Array) -> np.ndarray:
-        """Pieces of each word; 1 for a word that the vocabulary can't spell."""
-        words = words.cast(pa.large_binary())
-        ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
-        data = np.frombuffer(words.buffers()[2] or b"", np.uint8).astype(np.int64)
-        sizes = np.diff(ends)
+    def _read(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read a stretch of ``data`` from each node; the node it ends in (-1: no piece fits) and the pieces popped."""
         order = np.argsort(-sizes, kind="stable")
-        starts, sizes = ends[:-1][order], sizes[order]
-        nodes, counts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-
-        def follow(rows: np.ndarray, symbols: np.ndarray):
+        starts, sizes, nodes, counts = starts[order], sizes[order], nodes[order], np.zeros(len(order), np.int64)
+        for k in range(int(sizes[0]) if len(sizes) else 0):
+            rows = np.arange(np.searchsorted(-sizes, -k))
+            rows = rows[nodes[rows] >= 0]
+            symbols = data[starts[rows] + k]
             while len(rows):
                 to = self._step(nodes[rows], symbols)
                 found = to >= 0
@@ -81,20 +80,61 @@ class PieceCounter:
                 nodes[rows] = self.links[nodes[rows]]
                 left = nodes[rows] >= 0
                 rows, symbols = rows[left], symbols[left]
+        back = np.argsort(order)
+        return nodes[back], counts[back]
+
+    def _read_blocks(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, first: np.ndarray, node: int):
+        """Read words cut into blocks; ``first`` marks where a word starts, in ``node``.
+
+        The node that a block starts in is a guess at first.  Whatever it starts in,
+        the automaton soon runs the same way, so where a block ends is nearly always
+        right at once, and the next blocks are read again from there.  Equal blocks
+        are read once for each node.
+        """
+        names: dict[bytes, int] = {}
+        blocks = [names.setdefault(data[start:start + size].tobytes(), len(names)) for start, size in zip(starts.tolist(), sizes.tolist())]
+        known: dict[tuple[int, int], tuple[int, int]] = {}
+        guesses, heads, settled = np.where(first, node, 0).tolist(), first.tolist(), False
+        while not settled:
+            missing = {key: row for row, key in enumerate(zip(blocks, guesses)) if key not in known}
+            rows = np.array(list(missing.values()), np.int64)
+            ends, counts = self._read(data, starts[rows], sizes[rows], np.array(guesses, np.int64)[rows])
+            known.update(zip(missing, zip(ends.tolist(), counts.tolist())))
+            settled, now = True, node
+            for row, block in enumerate(blocks):
+                now = node if heads[row] else now
+                before, guesses[row] = guesses[row], now
+                settled = settled and before == now
+                now = known.get((block, now), known[block, before])[0]
+        return (np.array(c, np.int64) for c in zip(*(known[key] for key in zip(blocks, guesses))))
 
-        follow(np.arange(len(words)), np.full(len(words), START[0]))
-        for k in range(int(sizes[0]) if len(sizes) else 0):
-            rows = np.arange(np.searchsorted(-sizes, -k))
-            rows = rows[nodes[rows] >= 0]
-            follow(rows, data[starts[rows] + k])
+    def count(self, words: pa.Array) -> np.ndarray:
+        """Pieces of each word; 1 for a word that the vocabulary can't spell."""
+        if not len(words):
+            return np.zeros(0, np.int64)
+        words = words.cast(pa.large_binary())
+        ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset:words.offset + len(words) + 1]
+        data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+        one = np.ones(1, np.int64)
+        begun, popped = (int(c[0]) for c in self._read(np.frombuffer(START, np.uint8), 0 * one, one, 0 * one))
+        sizes, nodes, counts = np.diff(ends), np.full(len(words), begun), np.full(len(words), popped)
+        short, long = np.flatnonzero(sizes <= BLOCK_BYTES), np.flatnonzero(sizes > BLOCK_BYTES)
+        nodes[short], more = self._read(data, ends[:-1][short], sizes[short], nodes[short])
+        counts[short] += more
+        if len(long):
+            pieces = -(-sizes[long] // BLOCK_BYTES)
+            heads = np.cumsum(pieces) - pieces
+            inside = (np.arange(pieces.sum()) - np.repeat(heads, pieces)) * BLOCK_BYTES
+            left = np.repeat(sizes[long], pieces) - inside
+            last, more = self._read_blocks(data, np.repeat(ends[:-1][long], pieces) + inside, np.minimum(left, BLOCK_BYTES), inside == 0, begun)
+            nodes[long] = last[heads + pieces - 1]
+            counts[long] += np.add.reduceat(more, heads)
         rows = np.flatnonzero(nodes > 0)
         while len(rows):
             counts[rows] += self.popped[nodes[rows]]
             nodes[rows] = self.links[nodes[rows]]
             rows = rows[nodes[rows] > 0]
-        out = np.empty(len(words), np.int64)
-        out[order] = np.where(nodes < 0, 1, counts)
-        return out
+        return np.where(nodes < 0, 1, counts)
 
 
 def word_piece_vocabulary(pieces: Iterable[str], prefix: str = "##") -> list[bytes]:
