@@ -34,7 +34,7 @@ SENTENCES = {
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
                    "following disclaimer in the documentation and/or other materials provided with the distribution."],
     "bsd-advertising": ["All advertising materials mentioning features or use of this software must display the following acknowledgement:"],
-    "mpl-2-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v."],
+    "mpl-2-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "isc-grant": [f"Permission to use, copy, modify, {join} distribute this software for any purpose with or without fee is hereby granted, "
                   "provided that the above copyright notice and this permission notice appear in all copies." for join in ("and", "and/or")],
     "0bsd-grant": [f"Permission to use, copy, modify, {join} distribute this software for any purpose with or without fee is hereby granted."
@@ -43,6 +43,12 @@ SENTENCES = {
     "cc0-copy": ["You should have received a copy of the CC0 Public Domain Dedication along with this software.",
                  "You should have received a copy of the CC0 legalcode along with this work."],
     "unlicense-grant": ["This is free and unencumbered software released into the public domain."],
+    "mit-title": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "apache-2-title": ["Apache License Version 2.0, January 2004", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
+    "gpl-3-title": ["GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "zlib-grant": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+                   "alter it and redistribute it freely, subject to the following restrictions:"],
+    "boost-title": ["Boost Software License - Version 1.0 - August 17th, 2003"],
     "lgpl-3-title": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
     "gpl-3-named": ["This work is licensed under the GNU General Public License, version 3.",
                     "Licensed under the GNU General Public License, version 3."],
@@ -66,10 +72,28 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]), ("BSD-1-Clause", ["bsd-grant", "bsd-source"]),
     ("MPL-2.0", ["mpl-2-notice"]), ("ISC", ["isc-grant"]), ("0BSD", ["0bsd-grant"]), ("Unlicense", ["unlicense-grant"]),
     ("CC0-1.0", ["cc0-title"]), ("CC0-1.0", ["cc0-waiver"]), ("CC0-1.0", ["cc0-copy"]),
-    ("GPL-3.0", ["gpl-3-named"]), ("LGPL-3.0", ["lgpl-3-title"]),
+    ("GPL-3.0", ["gpl-3-named"]), ("GPL-3.0", ["gpl-3-title"]), ("LGPL-3.0", ["lgpl-3-title"]),
+    ("MIT", ["mit-title"]), ("Apache-2.0", ["apache-2-title"]), ("Zlib", ["zlib-grant"]), ("BSL-1.0", ["boost-title"]),
     ("CC-BY-4.0", ["cc-by-4-named"]), ("CC-BY-SA-4.0", ["cc-by-sa-4-named"]), ("CC-BY-NC-4.0", ["cc-by-nc-4-named"]),
 ]
 
+# Names that may follow "licensed under" or the like within a sentence.
+NAMES = {
+    "MIT": ["MIT", "Expat"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0", "Apache v2", "Apache 2", "ASL 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "FreeBSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "Revised BSD"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "MPL 2.0", "MPL v2"],
+    "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License, Version 1.0", "Eclipse Public License 1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License, v. 2.0", "Eclipse Public License 2.0", "EPL 2.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0", "Boost Software License 1.0", "Boost Software License"],
+    "Zlib": ["zlib", "zlib/libpng"], "ISC": ["ISC"], "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0 1.0", "CC0", "Creative Commons Zero v1.0", "Creative Commons CC0 1.0"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0", "Creative Commons Attribution-Share Alike 4.0"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
+}
+
 # The GNU licences share their notices: names, and versions with the way they are written.
 _GNU = {
     "GPL": (["GNU General Public License"], ["1.0", "2.0", "3.0"]),
@@ -101,10 +125,21 @@ def _add_gnu_notices() -> None:
                               (f"{family}-{version}-{kind}", [f"{family.lower()}-{version}-{kind}"])])
 
 
+def _add_gnu_names() -> None:
+    """Add the names of the GNU licences with their versions as people write them, as in ``GPLv3`` or ``GNU GPL version 3``."""
+    for family, (names, versions) in _GNU.items():
+        for version in versions:
+            written = {version, version.removesuffix(".0")}
+            NAMES[f"{family}-{version}"] = [
+                f"{name}{mark}{v}" for name in (family, f"GNU {family}", *names) for mark in ("v", " v", " ", " version ") for v in written]
+
+
 _add_gnu_notices()
+_add_gnu_names()
 
 # Every known sentence that can name a licence has one of these, so a text with none needs no more reading.
-CUES = r"(?i)licen[cs]e|permission|copyright|warrant|redistribut|free\s+software|unencumbered|\bcc0\b|creative\s+commons"
+CUES = r"(?i)licen[cs]e|permission|copyright|warrant|redistribut|free\s+software|unencumbered|\bcc0\b|creative\s+commons" + (
+    r"|\b(?:released|distributed|published|provided|available|covered)\W+(?:under|by)\W")
 
 # An SPDX line holds one licence or several, each with or without an exception.
 _SPDX_NAME = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?\)*"
@@ -112,7 +147,7 @@ _SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_SPDX_NAME}(?:[ \t]+(?:AND
 _SPDX_JOIN = re.compile(r"\s+(?:AND|OR)\s+", re.IGNORECASE)
 
 # A line without letters or digits is blank: comments have their marks there.  A form feed ends a copyright line.
-_SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n[\W_]*\n|\f")
+_SENTENCE_END = re.compile(r"(?<=[.;:!?])(?<! v\.)\s+|\n[\W_]*\n|\f")
 _COPYRIGHT_LINE = re.compile(
     r"((?:(?i:copyright[ \t]*(?:\(c\)|©|\d))|\([cC]\)[ \t]*\d|©|\bCopyright[ \t]+(?!(?i:notice|holder|owner)))[^\n]*)\n")
 _NOISE = re.compile(r"[\W_]+")
@@ -128,9 +163,19 @@ _KNOWN = {normalised(s): name for name, sentences in SENTENCES.items() for s in
 _PATTERNS = {name: re.compile(pattern) for name, pattern in PATTERNS.items()}
 
 
+_NAMED = {normalised(written): name for name, names in NAMES.items() for written in names}
+_UNDER = re.compile(
+    r"\b(?:licen[cs]ed|released|distributed|published|provided|available|covered) (?:under|by) (?:the |a |an )?(?:terms of )?(?:the )?"
+    rf"({'|'.join(sorted(map(re.escape, _NAMED), key=len, reverse=True))})( (?:international )?(?:public )?licen[cs]e)?( international)?"
+    r"(?P<later> or (?:\(?at your option\)? )?(?:any )?(?:later|newer))?(?= (?:and|or|see|which|as|by|with|in|from|for|to|copyright|https?|a copy)\b|$)")
+
+
 def _identify(sentence: str) -> str | None:
     words = normalised(sentence)
-    return _KNOWN.get(words) or next((name for name, pattern in _PATTERNS.items() if pattern.search(words)), None)
+    name = _KNOWN.get(words) or next((name for name, pattern in _PATTERNS.items() if pattern.search(words)), None)
+    if name is None and (under := _UNDER.search(words)):
+        name = f"named:{_NAMED[under[1]]}{'-or-later' if under['later'] else ''}"
+    return name
 
 
 def _spans(text: str, ends: re.Pattern):
@@ -144,7 +189,8 @@ def _spans(text: str, ends: re.Pattern):
 def sentence_ids(text: str) -> list[str]:
     """Identifiers of the known sentences in order; a line alone counts as a sentence too.
 
-    Each licence of an SPDX line has the identifier ``spdx:`` and its name.
+    Each licence of an SPDX line has the identifier ``spdx:`` and its name, one that a
+    sentence says something is licensed under has ``named:`` and its name.
     """
     found = {}
     text += "\n"
@@ -163,8 +209,8 @@ def match_rules(ids: list[str], rules=RULES) -> list[str]:
     """Licences whose rules match the identifiers, from left to right, each once."""
     licences, at = {}, 0
     while at < len(ids):
-        if ids[at].startswith("spdx:"):
-            name, used = ids[at].removeprefix("spdx:"), 1
+        if ids[at].startswith(("spdx:", "named:")):
+            name, used = ids[at].partition(":")[2], 1
         else:
             name, used = next(((n, len(r)) for n, r in rules if ids[at:at + len(r)] == r), (None, 1))
         if name:

@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +107,49 @@ def test_scores_count_every_token(docs):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def _interpolated_scores(fold_of) -> list[float]:
+    """Scores by counting every pair and fitting a weight for each power of two of the context's count."""
+    folds = {lm_scoring.COUNTED: [], lm_scoring.WEIGHING: []}
+    pairs_of = lambda text: list(zip([None, *_lower(text)], [*_lower(text), None]))
+    for row in _texts():
+        if fold_of(row[0]) in folds:
+            folds[fold_of(row[0])].append(pairs_of(row[1]))
+
+    def counts(texts):
+        pairs = collections.Counter(p for text in texts for p in text)
+        words = collections.Counter(w for text in texts for _, w in text)
+        return pairs, words, lambda w: (words[w] + 1) / (sum(words.values()) + len(words) + 1)
+
+    pairs, words, share = counts(folds[lm_scoring.COUNTED])
+    ratios = collections.defaultdict(list)
+    for before, word in (p for text in folds[lm_scoring.WEIGHING] for p in text):
+        ratios[int(np.log2(words[before] + 1))].append(pairs[before, word] / max(words[before], 1) / share(word))
+    weights = {}
+    for bucket, found in ratios.items():
+        weight, found = 0.5, np.array(found)
+        for _ in range(200):
+            weight = min(max((weight * found / (weight * found + 1 - weight)).mean(), 1e-6), 1 - 1e-6)
+        weights[bucket] = weight
+    pairs, words, share = counts(sum(folds.values(), []))
+
+    def chance(before, word):
+        if not words[before]:
+            return share(word)
+        bucket = int(np.log2(words[before] + 1))
+        weight = weights[max((b for b in weights if b <= bucket), default=min(weights))]
+        return weight * pairs[before, word] / words[before] + (1 - weight) * share(word)
+
+    return sorted(sum(np.log10(chance(*p)) for p in pairs_of(row[1])) for row in _texts())
+
+
+def test_scores_match_counted_pairs(docs):
+    fold = F.coalesce(F.col("doc_id") % 4, F.lit(1))
+    fold = F.when(fold == 0, lm_scoring.HELD_OUT).when(fold == 3, lm_scoring.WEIGHING).otherwise(lm_scoring.COUNTED)
+    expected = _interpolated_scores(lambda i: (lm_scoring.HELD_OUT, lm_scoring.COUNTED, lm_scoring.COUNTED, lm_scoring.WEIGHING)[1 if i is None else i % 4])
+    found = sorted(r.score for r in lm_scoring.score_texts(docs, fold).collect())
+    assert found == pytest.approx(expected, rel=2e-3)
+
+
 def test_weights_prefer_what_predicts():
     weights = lm_scoring.learn_weights([(3, 100, 90.0), (3, -10_000, 10.0), (5, -10_000, 50.0)])
     assert weights[3] > 0.8 and weights[5] < 0.01 and weights[4] == weights[3]
@@ -128,6 +173,27 @@ def test_pieces_match_greedy_search(docs):
     assert collections.Counter(map(tuple, token_counts.count_pieces(docs, pieces).collect())) == expected
 
 
+def test_pieces_of_very_long_words():
+    pieces = [b" ", b" ab", b"abc", b"ab", b"a", b"b", b"c", b"cab", b"aaaa", b"bca"]
+    counter = token_counts.PieceCounter(pieces)
+
+    def greedy(word):
+        rest, at, count = b" " + word, 0, 0
+        while at < len(rest):
+            size = max((len(p) for p in pieces if rest.startswith(p, at)), default=0)
+            if not size:
+                return 1
+            at, count = at + size, count + 1
+        return count
+
+    rng = random.Random(2)
+    words = [bytes(rng.choices(b"abc", k=size)) for size in (1, 255, 256, 257, 5000)] + [b"a" * 3001, b"ab" * 900 + b"x", b"x" * 600, b"abc"]
+    assert counter.count(pa.array(words, pa.binary())).tolist() == [greedy(word) for word in words]
+    started = time.monotonic()
+    counter.count(pa.array([bytes(rng.choices(b"abc", k=1 << 20)), b"a" * (1 << 20)], pa.binary()))
+    assert time.monotonic() - started < 4
+
+
 def test_packing_keeps_every_token(spark, docs, none):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
@@ -231,6 +297,29 @@ file, You can obtain one at http://mozilla.org/MPL/2.0/.""", ["MPL-2.0"]),
 copyright and related or neighboring rights to this code.""", ["CC0-1.0"]),
     ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
     ("/* SPDX-License-Identifier: EPL-2.0 */", ["EPL-2.0"]),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+    ("Text is available under the Creative Commons Attribution-ShareAlike 4.0 International License; terms apply.", ["CC-BY-SA-4.0"]),
+    ("""                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS""", ["Apache-2.0"]),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright", ["GPL-3.0"]),
+    ("MIT License\n\nCopyright (c) 2020 Jane Doe\n", ["MIT"]),
+    ("My tool is licensed under MIT. Have fun.", ["MIT"]),
+    ("Released under MIT supervision.", []),
+    ("## License\nLicensed under the GPLv3\n", ["GPL-3.0"]),
+    ("It is distributed under the GNU GPL version 2 or later.", ["GPL-2.0-or-later"]),
+    ("""Permission is granted to anyone to use this software for any purpose,
+  including commercial applications, and to alter it and redistribute it
+  freely, subject to the following restrictions:""", ["Zlib"]),
+    ("""//          Copyright Joe Coder 2004 - 2006.
+// Distributed under the Boost Software License, Version 1.0.
+//    (See accompanying file LICENSE_1_0.txt or copy at
+//          https://www.boost.org/LICENSE_1_0.txt)""", ["BSL-1.0"]),
+    (""" * This program and the accompanying materials are made available under the
+ * terms of the Eclipse Public License v. 2.0 which is available at
+ * http://www.eclipse.org/legal/epl-2.0.""", ["EPL-2.0"]),
     ("# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nimport os", ["GPL-2.0-only WITH Linux-syscall-note", "MIT"]),
 ]
 
