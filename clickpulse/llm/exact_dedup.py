@@ -6,12 +6,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.llm.membership import Membership
+from clickpulse.llm.membership import Membership, without_rows
 from clickpulse.llm.storage import number_rows, stored
 
 FIRST_BYTES = 64
 # Each level reads this many times the bytes of the level before.
 GROWTH = 8
+# Bytes of text that a task remembers while it looks for copies.
+TASK_BYTES = 64 << 20
 
 
 def single_spaced(text: Column) -> Column:
@@ -23,10 +25,12 @@ def single_spaced(text: Column) -> Column:
 
 
 def _collapse(members: Membership):
-    """Texts that may have a copy; of copies within a task, only the first keeps its text."""
+    """Texts that may have a copy; of copies within a stretch of a task, only the first keeps its text."""
     def run(batches):
         first: dict[bytes, int] = {}
         for batch in batches:
+            if sum(map(len, first)) > TASK_BYTES:
+                first = {}
             batch = batch.filter(members.has(batch.column("hash").to_numpy()))
             ids, texts = batch.column("row_id").to_pylist(), batch.column("bytes").to_pylist()
             leads = [first.setdefault(text, row) for row, text in zip(ids, texts)]
@@ -98,8 +102,10 @@ def group_equal_texts(rows: DataFrame, id_col: str = "doc_id", text_col: str = "
         (F.col("row_id") == F.col("first.row_id")).alias("kept"))
 
 
-def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns as they were."""
-    rows = number_rows(docs)
-    dropped = group_equal_texts(rows, id_col, text_col).where("not kept").select("row_id")
-    return rows.join(dropped, "row_id", "left_anti").select("doc.*")
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scanned: bool = False) -> DataFrame:
+    """``docs`` with one row of each group of equal texts, all columns as they were.
+
+    For ``scanned`` see ``number_rows``.
+    """
+    rows = number_rows(docs, scanned)
+    return without_rows(rows, group_equal_texts(rows, id_col, text_col).where("not kept")).select("doc.*")

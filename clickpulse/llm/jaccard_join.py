@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.llm.components import connected_components
-from clickpulse.llm.membership import Membership
+from clickpulse.llm.membership import Membership, without_rows
 from clickpulse.llm.storage import number_rows, stored
 from clickpulse.llm.words import rolling_hashes, slices, word_hashes
 
@@ -287,14 +287,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", scanned: bool = False) -> DataFrame:
     """``docs`` with one row of each group of similar texts: the one with the smallest id.
 
-    A null id comes last; among repeated ids the first row stays.
+    A null id comes last; among repeated ids the first row stays.  For ``scanned``
+    see ``number_rows``.
     """
-    rows = number_rows(docs)
+    rows = number_rows(docs, scanned)
     ids = F.col(f"doc.{id_col}")
     keys = F.struct(ids.isNull().alias("no_id"), ids.alias("id"), "row_id").alias("key")
     groups = similar_groups(rows.select(keys, F.col(f"doc.{text_col}").alias("text")), "key")
-    dropped = groups.where(F.col("doc_id.row_id") != F.col("component_id.row_id")).select("doc_id.row_id")
-    return rows.join(dropped, "row_id", "left_anti").select("doc.*")
+    return without_rows(rows, groups.where(F.col("doc_id.row_id") != F.col("component_id.row_id")).select("doc_id.row_id")).select("doc.*")

@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickpulse.llm.storage import number_rows
 from clickpulse.llm.words import rolling_hashes, slices, split_words
 
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_chars", "n_lines", "n_distinct_words")
-# Labelled rows that rules are learned from, at most.
+# Labelled rows that rules are learned from, or about so many.
 LABELLED_ROWS = 20_000
 
 
@@ -169,34 +168,54 @@ def rejected_by(rules: list[list[Test]]) -> Column:
     return verdict
 
 
-def judge(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id", quality_col: str = "quality",
-          labelled_rows: int = LABELLED_ROWS) -> DataFrame:
-    """Add ``base_failed``, ``rule`` and ``kept`` to text statistics.
+def spread_labels(labels: DataFrame, id_col: str = "doc_id", quality_col: str = "quality", labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+    """About ``labelled_rows`` ids with their ``quality``, spread over all that have one.
 
-    Rules are learned from the labelled documents that pass the base test
-    (quality 0 is bad; null labels are left out) and then judge every row.  Of
-    more than ``labelled_rows``, those first in hashed order of their ids are
-    used, a spread over all of them.  With no usable labels every document
-    that passes the base test is kept.
+    Of an id's labels the lowest counts.  The hash of an id decides, so the same
+    ids are chosen wherever they lie.
+    """
+    labels = labels.where(F.col(quality_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("labelled_id"), F.col(quality_col).alias("quality"))
+    share = min(1.0, labelled_rows / max(1, labels.count()))
+    chosen = F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    return labels.where(chosen).groupBy("labelled_id").agg(F.min("quality").alias("quality"))
+
+
+def learn_from(statistics: DataFrame) -> list[list[Test]]:
+    """Rules learned from the text statistics of labelled documents that pass the base test; quality 0 is bad."""
+    sample = statistics.where(~base_failed()).select(*(c.alias(n) for n, c in ratios().items()), "quality").orderBy(
+        F.xxhash64("doc_id"), "n_chars").toPandas()
+    return learn_rules({name: sample[name].to_numpy(float) for name in ratios()}, sample["quality"].to_numpy() == 0)
+
+
+def learned_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[list[Test]]:
+    """Rules learned from the labelled documents of ``docs``; only their texts are read for it."""
+    chosen = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(
+        F.broadcast(spread_labels(labels, id_col)), F.col("doc_id") == F.col("labelled_id"))
+    named = text_statistics(chosen.select(F.struct("doc_id", "quality").alias("doc_id"), "text"))
+    return learn_from(named.select("doc_id.doc_id", "doc_id.quality", *COUNTS))
+
+
+def verdicts(statistics: DataFrame, rules: list[list[Test]]) -> DataFrame:
+    """Add ``base_failed``, ``rule`` (the number of the one that rejects the text) and ``kept`` to text statistics.
+
+    Without rules, every document that passes the base test is kept.
     """
-    labels = labels.where(F.col(quality_col).isNotNull()).groupBy(F.col(id_col).alias("doc_id")).agg(
-        F.min(quality_col).alias("quality"))
-    sample = (
-        statistics.where(~base_failed()).join(labels, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "n_chars").limit(labelled_rows)
-        .select(*(c.alias(n) for n, c in ratios().items()), "quality").toPandas()
-    )
-    table = {name: sample[name].to_numpy(float) for name in ratios()}
-    rules = learn_rules(table, sample["quality"].to_numpy() == 0)
     return statistics.withColumn("base_failed", base_failed()).withColumn("rule", rejected_by(rules)).withColumn(
         "kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
+def judge(statistics: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+    """Learn rules from the rows of ``statistics`` that ``labels`` names, and judge all rows."""
+    chosen = F.broadcast(spread_labels(labels, labelled_rows=labelled_rows))
+    return verdicts(statistics, learn_from(statistics.join(chosen, F.col("doc_id") == F.col("labelled_id"))))
+
+
 def without_rejected(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that the base test or a learned rule rejects."""
-    rows = number_rows(docs)
-    keys = F.struct("row_id", F.col(f"doc.{id_col}").alias("doc_id")).alias("key")
-    statistics = text_statistics(rows.select(keys, F.col(f"doc.{text_col}").alias("text")), "key").select(
-        "doc_id.row_id", "doc_id.doc_id", *COUNTS)
-    rejected = judge(statistics, labels, id_col).where("not kept").select("row_id")
-    return rows.join(rejected, "row_id", "left_anti").select("doc.*")
+    """``docs`` without the rows that the base test or a learned rule rejects.
+
+    Each row is judged where its text is read, so no text is moved.
+    """
+    rules = learned_rules(docs, labels, id_col, text_col)
+    whole = docs.select(F.struct("*").alias("doc_id"), F.col(text_col).alias("text"))
+    return verdicts(text_statistics(whole), rules).where("kept").select("doc_id.*")

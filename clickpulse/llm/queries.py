@@ -83,7 +83,7 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and which row of it stays."""
-    rows = number_rows(read_table(spark, data_dir, "documents"))
+    rows = number_rows(read_table(spark, data_dir, "documents"), scanned=True)
     digests = rows.select("row_id", F.sha2(exact_dedup.single_spaced(F.col("doc.text")).cast("binary"), 256).alias("text_sha256"))
     return exact_dedup.group_equal_texts(rows).join(digests, "row_id").select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256")
@@ -91,8 +91,9 @@ def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of ``documents`` and the verdict of rules learned from ``labels``."""
-    statistics = quality_rules.text_statistics(read_table(spark, data_dir, "documents"))
-    judged = quality_rules.judge(statistics, read_table(spark, data_dir, "labels"))
+    docs = read_table(spark, data_dir, "documents")
+    rules = quality_rules.learned_rules(docs, read_table(spark, data_dir, "labels"))
+    judged = quality_rules.verdicts(quality_rules.text_statistics(docs), rules)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
 
 

@@ -9,12 +9,11 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickpulse.llm.storage import stored
+from clickpulse.llm.storage import shared_store, stored
 from clickpulse.session import run_folder
 
 # Payloads under this size are always stored in full.
@@ -29,12 +28,6 @@ TASK_BYTES = 32 << 20
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    """The store of a path such as ``file:/x``, ``s3a://bucket/x`` or ``hdfs://host/x``."""
-    path = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", path))
-    return fs.FileSystem.from_uri(path)
-
-
 def _record(page: dict, date: str) -> bytes:
     """One gzip member with a response, or with a revisit that has the HTTP head only."""
     payload = page["payload"]
@@ -53,7 +46,7 @@ def _record(page: dict, date: str) -> bytes:
 
 def _write(folder: str, date: str):
     def run(batches):
-        store, root = _filesystem(folder)
+        store, root = shared_store(folder)
         store.create_dir(root, recursive=True)
         out, name = None, None
         try:
@@ -133,7 +126,7 @@ def _runs(rows: list[dict]) -> Iterator[list[dict]]:
 
 def _read(folder: str, with_payload: bool):
     def run(batches):
-        store, root = _filesystem(folder)
+        store, root = shared_store(folder)
         name, source = None, None
         for batch in batches:
             for wanted in _runs(batch.to_pylist()):
