@@ -38,6 +38,8 @@ STREAMING = {
     "area-top-ads-updates": streams.area_top_ads_updates_job,
     "ad-click-trend": streams.ad_click_trend_job,
     "line-counts": streams.line_counts_job,
+    "ad-store-sync": streams.ad_store_sync_job,
+    "ad-daily-closing": streams.ad_daily_closing_job,
     "top-categories-stream": streams.top_categories_stream_job,
 }
 

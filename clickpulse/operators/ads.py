@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.json import ranked_json_object
@@ -91,6 +91,19 @@ def top_ads_documents(top_json: DataFrame) -> DataFrame:
     )
 
 
+# Hashes of a keyed store that hold counters.
+GEO_COUNTERS = "date:area:city:ads"
+USER_COUNTERS = "date:ads:user:click"
+
+
+def geo_counter_field() -> Column:
+    return F.concat_ws("_", F.date_format("date", "yyyy-MM-dd"), "area", "city", "adid")
+
+
+def user_counter_field() -> Column:
+    return F.concat_ws("_", F.date_format("date", "yyyy-MM-dd"), "adid", "userid")
+
+
 def geo_counter_fields(geo_counts: DataFrame) -> DataFrame:
     """Counter fields ``date_area_city_adid`` of the hash ``date:area:city:ads``.
 
@@ -98,8 +111,8 @@ def geo_counter_fields(geo_counts: DataFrame) -> DataFrame:
     stay intact in the stored totals.
     """
     return geo_counts.select(
-        F.lit("date:area:city:ads").alias("store_key"),
-        F.concat_ws("_", F.date_format("date", "yyyy-MM-dd"), "area", "city", "adid").alias("field"),
+        F.lit(GEO_COUNTERS).alias("store_key"),
+        geo_counter_field().alias("field"),
         F.col("click_count").alias("value"),
     )
 
@@ -107,8 +120,8 @@ def geo_counter_fields(geo_counts: DataFrame) -> DataFrame:
 def user_counter_fields(user_counts: DataFrame) -> DataFrame:
     """Counter fields ``date_adid_userid`` of the hash ``date:ads:user:click``."""
     return user_counts.select(
-        F.lit("date:ads:user:click").alias("store_key"),
-        F.concat_ws("_", F.date_format("date", "yyyy-MM-dd"), "adid", "userid").alias("field"),
+        F.lit(USER_COUNTERS).alias("store_key"),
+        user_counter_field().alias("field"),
         F.col("click_count").alias("value"),
     )
 

@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.operators.joins import join_nulls
+
 # Ban batch given to users of the initial blacklist: before every real batch.
 INITIAL_BAN = -(1 << 62)
 
@@ -44,6 +46,11 @@ def initial_bans(blacklist: DataFrame) -> DataFrame:
     return blacklist.select("userid", F.lit(INITIAL_BAN).cast("bigint").alias("ban_batch"))
 
 
+def count_groups(clicks: DataFrame, keep: tuple[str, ...] = ("area", "city")) -> DataFrame:
+    """Clicks per user, day, ad, ``keep`` columns and batch, as ``clicks``."""
+    return clicks.groupBy("userid", "date", "adid", *keep, "batch").agg(F.count(F.lit(1)).alias("clicks"))
+
+
 def enforce_blacklist(
     clicks: DataFrame,
     bans: DataFrame,
@@ -62,7 +69,8 @@ def enforce_blacklist(
     counted per (user, day, ad, ``keep`` columns, batch): one shuffle with
     map-side partial counts, after which a bot's thousands of clicks on one
     ad in one batch are one row.  The result marks these groups (``clicks``
-    is their size); every output is a sum over them.
+    is their size); every output is a sum over them.  Clicks that
+    ``count_groups`` has counted are taken as they are.
 
     Plan: the pre-aggregation; a join with the earliest bans per user (small;
     adaptive execution broadcasts it when measured small); a running-sum
@@ -70,7 +78,7 @@ def enforce_blacklist(
     minimum for the new bans; one more join to mark groups after a new ban.
     """
     keys = ["userid", "date", "adid", *keep, "batch"]
-    groups = clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
+    groups = clicks if "clicks" in clicks.columns else count_groups(clicks, keep)
     earliest = bans.groupBy("userid").agg(F.min("ban_batch").alias("_ban"))
     joined = groups.join(earliest, "userid", "left").withColumn(
         "_open", ~F.coalesce(F.col("_ban") < F.col("batch"), F.lit(False))
@@ -82,7 +90,7 @@ def enforce_blacklist(
     )
     if prior_counts is not None:
         prior = prior_counts.groupBy("date", "adid", "userid").agg(F.sum("click_count").alias("_prior"))
-        per_batch = per_batch.join(prior, ["date", "adid", "userid"], "left")
+        per_batch = join_nulls(per_batch, prior, ["date", "adid", "userid"], "left")
     else:
         per_batch = per_batch.withColumn("_prior", F.lit(None).cast("bigint"))
     running = Window.partitionBy("userid", "date", "adid").orderBy("batch").rowsBetween(

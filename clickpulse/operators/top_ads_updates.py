@@ -15,77 +15,19 @@ That gives a two-level plan that never sends a whole group to one task:
    chunk's summary is the best k of its ads' last totals; the best k of all
    earlier chunks' summaries (and of the ranking stored by an earlier run)
    seeds the chunk.  Both steps are windows over at most k rows per chunk.
-3. Rows are hash-partitioned by (group, chunk) and sorted; one
-   ``mapInPandas`` pass walks each partition in order, folding every chunk's
-   batches from its seed while holding only the current top k.  A chunk's
-   rows are bounded by its length times the ads it touched, however many
-   clicks the group holds.
+3. The k-th seed is a floor: an ad whose last total in the chunk stays below it
+   is in no ranking of the chunk and goes.  The few ads left are ranked after
+   each batch.  Their totals within a chunk are bounded by its length.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-UPDATE_SCHEMA = "date date, area string, batch bigint, rank int, adid string, click_count bigint"
-
-
-def _fold_sorted(k: int):
-    """Fold rows sorted by (date, area, chunk, batch) with seed rows (null batch) first.
-
-    Keeps only the current group's top k between rows, so memory is bounded
-    by k whatever the partition holds; groups may span Arrow batches.
-    """
-
-    def rank(entries):
-        return sorted(entries, key=lambda e: (-e[1], e[0]))[:k]
-
-    def run(frames):
-        key, top, seeds, pending, current = None, [], [], None, {}
-        for pdf in frames:
-            out = {"date": [], "area": [], "batch": [], "rank": [], "adid": [], "click_count": []}
-
-            def emit():
-                for r, (adid, c) in enumerate(top, start=1):
-                    out["date"].append(key[0])
-                    out["area"].append(key[1])
-                    out["batch"].append(pending)
-                    out["rank"].append(r)
-                    out["adid"].append(adid)
-                    out["click_count"].append(c)
-
-            batch_col = pdf["batch"].astype("float64").tolist()
-            rows = zip(pdf["date"].tolist(), pdf["area"].tolist(), pdf["_chunk"].tolist(),
-                       pdf["adid"].tolist(), batch_col, pdf["total"].astype("int64").tolist())
-            for date, area, chunk, adid, batch, total in rows:
-                row_key = (date, area, chunk)
-                if row_key != key:
-                    if pending is not None:
-                        top = rank(current.items())
-                        emit()
-                    key, top, seeds, pending, current = row_key, [], [], None, {}
-                if batch != batch:  # NaN: a seed row
-                    seeds.append((adid, total))
-                    continue
-                batch = int(batch)
-                if pending is None:
-                    top = rank(seeds)
-                    pending, current = batch, dict(top)
-                elif batch != pending:
-                    top = rank(current.items())
-                    emit()
-                    pending, current = batch, dict(top)
-                current[adid] = total
-            yield pd.DataFrame(out)
-        if pending is not None:
-            top = rank(current.items())
-            out = {"date": [], "area": [], "batch": [], "rank": [], "adid": [], "click_count": []}
-            emit()
-            yield pd.DataFrame(out)
-
-    return run
+from clickpulse.operators.joins import join_nulls
 
+GROUP = ["date", "area"]
 
 def best_k(entries: Column, k: int) -> Column:
     """The best k distinct ads of an array of ``struct(adid, total)``.
@@ -111,7 +53,7 @@ def best_k(entries: Column, k: int) -> Column:
     )
 
 
-def running_totals(clicks: DataFrame, prior_totals: DataFrame | None = None, chunk_batches: int = 720) -> DataFrame:
+def running_totals(clicks: DataFrame, prior_totals: DataFrame | None = None, chunk_batches: int = 60) -> DataFrame:
     """Absolute total of each (day, area, ad) at every batch that touched it.
 
     ``clicks`` needs ``date, area, adid, batch``; ``prior_totals`` (``date,
@@ -120,11 +62,8 @@ def running_totals(clicks: DataFrame, prior_totals: DataFrame | None = None, chu
     """
     per_batch = clicks.groupBy("date", "area", "adid", "batch").agg(F.count(F.lit(1)).alias("_n"))
     if prior_totals is not None:
-        per_batch = per_batch.join(
-            prior_totals.select("date", "area", "adid", F.col("click_count").alias("_prior")),
-            ["date", "area", "adid"],
-            "left",
-        )
+        prior = prior_totals.select("date", "area", "adid", F.col("click_count").alias("_prior"))
+        per_batch = join_nulls(per_batch, prior, [*GROUP, "adid"], "left")
     else:
         per_batch = per_batch.withColumn("_prior", F.lit(None).cast("bigint"))
     running = Window.partitionBy("date", "area", "adid").orderBy("batch").rowsBetween(
@@ -156,45 +95,48 @@ def rankings_after_each_batch(updates: DataFrame, prior_ranked: DataFrame | None
     ``prior_ranked`` (``date, area, adid, click_count``) is the last stored top
     k of each group from earlier runs.
     """
-    # Each chunk's best k ads at their last totals within the chunk.
-    last_in_chunk = Window.partitionBy("date", "area", "_chunk", "adid").orderBy(F.desc("batch"))
-    chunk_best = Window.partitionBy("date", "area", "_chunk").orderBy(F.desc("total"), F.asc("adid"))
+    chunk = [*GROUP, "_chunk"]
+    last_totals = updates.groupBy(*chunk, "adid").agg(F.max("total").alias("total"))
+    best_first = Window.partitionBy(*chunk).orderBy(F.desc("total"), F.asc("adid"))
     summaries = (
-        updates.withColumn("_r", F.row_number().over(last_in_chunk))
-        .filter(F.col("_r") == 1)
-        .withColumn("_r", F.row_number().over(chunk_best))
+        last_totals.withColumn("_r", F.row_number().over(best_first))
         .filter(F.col("_r") <= k)
-        .groupBy("date", "area", "_chunk")
+        .groupBy(*chunk)
         .agg(F.collect_list(F.struct("adid", "total")).alias("_best"))
     )
     if prior_ranked is not None:
-        touched = updates.select("date", "area").distinct()
         stored = (
-            prior_ranked.join(touched, ["date", "area"], "left_semi")
-            .groupBy("date", "area")
+            join_nulls(prior_ranked, updates.select(*GROUP).distinct(), GROUP)
+            .groupBy(*GROUP)
             .agg(F.collect_list(F.struct(F.col("adid"), F.col("click_count").cast("bigint").alias("total"))).alias("_best"))
             .withColumn("_chunk", F.lit(None).cast("bigint"))
         )
         summaries = summaries.unionByName(stored)
-    before = Window.partitionBy("date", "area").orderBy(F.asc_nulls_first("_chunk")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    before = Window.partitionBy(*GROUP).orderBy(F.asc_nulls_first("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        summaries.withColumn("_prefix", F.flatten(F.collect_list("_best").over(before)))
+        summaries.withColumn("_seeds", best_k(F.flatten(F.collect_list("_best").over(before)), k))
         .filter(F.col("_chunk").isNotNull())
-        .select("date", "area", "_chunk", F.explode(best_k(F.col("_prefix"), k)).alias("_s"))
-        .select(
-            "date",
-            "area",
-            "_chunk",
-            F.col("_s.adid").alias("adid"),
-            F.lit(None).cast("bigint").alias("batch"),
-            F.col("_s.total").alias("total"),
-        )
+        .select(*chunk, "_seeds", F.coalesce(F.get("_seeds", F.lit(k - 1))["total"], F.lit(0)).alias("_floor"))
+    )
+    batches = updates.groupBy(*chunk).agg(F.collect_set("batch").alias("_batches"))
+    chunks = join_nulls(seeds, batches, chunk, "inner")
+
+    # A seed counts like an update before the chunk's first batch.
+    seeded = seeds.select(*chunk, F.explode("_seeds").alias("_s")).select(
+        *chunk, "_s.adid", F.lit(-(1 << 62)).alias("batch"), "_s.total")
+    ads = (
+        updates.select(*chunk, "adid", "batch", "total").unionByName(seeded)
+        .groupBy(*chunk, "adid").agg(F.collect_list(F.struct("batch", "total")).alias("_totals"), F.max("total").alias("_last"))
     )
-    fold_input = updates.select("date", "area", "_chunk", "adid", "batch", "total").unionByName(seeds)
+    after = F.array_max(F.transform(F.filter("_totals", lambda t: t["batch"] <= F.col("batch")), lambda t: t["total"]))
+    ranking = Window.partitionBy(*GROUP, "batch").orderBy(F.desc("click_count"), F.asc("adid"))
     return (
-        fold_input.repartition("date", "area", "_chunk")
-        .sortWithinPartitions("date", "area", "_chunk", F.asc_nulls_first("batch"))
-        .mapInPandas(_fold_sorted(k), UPDATE_SCHEMA)
+        join_nulls(ads, chunks.drop("_seeds"), chunk, "inner")
+        .filter(F.col("_last") >= F.col("_floor"))
+        .select(*GROUP, "adid", "_totals", F.explode("_batches").alias("batch"))
+        .select(*GROUP, "batch", "adid", after.alias("click_count"))
+        .filter(F.col("click_count").isNotNull())
+        .withColumn("rank", F.row_number().over(ranking))
+        .filter(F.col("rank") <= k)
+        .select(*GROUP, "batch", "rank", "adid", "click_count")
     )

@@ -8,15 +8,17 @@ converge to.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators import ads as ops
 from clickpulse.operators.blacklist import EnforcedResult, enforce_blacklist, initial_bans
+from clickpulse.operators.joins import join_nulls
 from clickpulse.session import run_folder
 from clickpulse.sources.ads import ads_log_rejects, decoded_ads_log, with_arrival_batch
 from clickpulse.sources.tables import read_table
+from clickpulse.streaming.blacklist_table import BlacklistTable
+from clickpulse.streaming.state import BATCH_COL
 
 
 def decode_ads_log_report(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
@@ -47,23 +49,21 @@ def blacklist_merge_job(
     threshold: int = 10,
     target_path: str | None = None,
 ) -> DataFrame:
-    """Union the blacklist with newly detected users and write the merged set.
+    """Add the existing blacklist and newly detected users to the blacklist table that jobs share.
 
-    The merged set goes to ``target_path`` (a new folder under the checkpoint
-    root when not given) and is returned as read back from there.  Where the
-    target has a set already, only users that it lacks are appended, so merging
-    again changes nothing.
+    The table lies at ``target_path`` (a new one under the checkpoint root when
+    not given).  Only users that it lacks are added, so merging again changes
+    nothing.  A detected user is banned from their last counted click on.
     """
-    detected = users_over_click_threshold_report(spark, data_dir, threshold)
-    merged = ops.merge_blacklist(read_table(spark, data_dir, "blacklist"), detected)
-    target = target_path or f"{run_folder(spark, 'blacklist_merge')}/blacklist"
-    try:
-        merged = merged.join(spark.read.parquet(target), "userid", "left_anti")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    merged.write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    table = BlacklistTable(target_path or f"{run_folder(spark, 'blacklist_merge')}/blacklist")
+    table.add_entries(read_table(spark, data_dir, "blacklist"))
+    known = table.rows(spark)
+    run = (known.filter(F.col("writer") == "merge").agg(F.max(BATCH_COL)).first()[0] or 0) + 1
+    counts = with_arrival_batch(decoded_ads_log(spark, data_dir)).groupBy("date", "adid", "userid").agg(
+        F.count(F.lit(1)).alias("click_count"), F.max("batch").alias("batch"))
+    detected = ops.users_over_click_threshold(counts, threshold).groupBy("userid").agg(F.max("batch").alias("ban_batch"))
+    table.add(detected.join(known.select("userid"), "userid", "left_anti"), "merge", run)
+    return table.users(spark)
 
 
 def geo_daily_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,20 +145,21 @@ def ad_blacklist_detect_approx_report(
 ) -> DataFrame:
     """Users whose estimated daily clicks on one ad reach ``threshold``.
 
-    Estimates come from per-day heavy-hitter summaries over (adid, userid) and
-    never fall below true counts, so no true offender is missed.  Should a
-    day's error bound itself reach the threshold, every user of that day could
-    be an offender and all are listed.
+    A first pass keeps per-day heavy-hitter summaries over (adid, userid) in
+    bounded memory.  Their estimates never fall below true counts, so a user
+    without one that reaches ``threshold`` is no offender, and only the clicks of
+    the others are counted in a second pass.  On a day whose error bound itself
+    reaches the threshold the summary rules nobody out, so that day is counted
+    like any other daily total; a loose bound costs time but flags no one.
     """
     from clickpulse.operators.heavy_hitters import heavy_hitter_estimates
 
-    clicks = decoded_ads_log(spark, data_dir)
+    clicks = decoded_ads_log(spark, data_dir).select("date", "adid", "userid")
     hitters = heavy_hitter_estimates(clicks, ["date"], ["adid", "userid"], eps)
-    flagged = hitters.estimates.filter(F.col("estimate") >= F.lit(threshold)).select("userid")
     loose_days = hitters.bounds.filter(F.col("error") >= F.lit(threshold)).select("date")
-    # The bounds are small and already stored; only read the log again when a
-    # day's error bound is itself over the threshold.
-    if loose_days.isEmpty():
-        return flagged.distinct()
-    everyone = clicks.join(loose_days, ["date"], "left_semi").select("userid")
-    return flagged.unionByName(everyone).distinct()
+    candidates = hitters.estimates.filter((F.col("estimate") >= F.lit(threshold)) & (F.col("error") < F.lit(threshold)))
+    counted = join_nulls(clicks, candidates.select("date", "adid", "userid"), ["date", "adid", "userid"])
+    # The bounds are small and already stored, so asking costs no pass over the log.
+    if not loose_days.isEmpty():
+        counted = counted.unionByName(join_nulls(clicks, loose_days, ["date"]))
+    return ops.users_over_click_threshold(ops.ad_user_daily_counts(counted), threshold).select("userid").distinct()

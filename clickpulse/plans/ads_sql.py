@@ -93,6 +93,21 @@ FROM ({AD_USER_DAILY_COUNTS_SQL})
 """
 
 # Clicks per 10-second event-time bucket.
+# The whole keyed store: both hashes of counters, and the documents.
+AD_STORE_SQL = f"""
+SELECT store_key, field, CAST(sum(value) AS VARCHAR) AS value
+FROM (SELECT * FROM ({AD_GEO_COUNTER_FIELDS_SQL}) UNION ALL SELECT * FROM ({AD_USER_COUNTER_FIELDS_SQL}))
+GROUP BY ALL
+UNION ALL SELECT store_key, field, value FROM ({AREA_TOP_ADS_DOCUMENTS_SQL})
+"""
+
+# Clicks that arrived before their day closed, one day after its end, and later ones.
+AD_DAILY_CLOSING_SQL = f"""
+SELECT date, adid, count(*) FILTER (arrival_ts < closing) AS on_time_count, count(*) FILTER (arrival_ts >= closing) AS late_count
+FROM (SELECT *, CAST(date + 2 AS TIMESTAMP) AT TIME ZONE 'UTC' AS closing FROM ({DECODED_CLICKS_SQL}))
+GROUP BY ALL
+"""
+
 CLICK_BUCKETS_SQL = f"""
 SELECT make_timestamp((epoch_us(event_ts) // 10000000) * 10000000) AS bucket, count(*) AS click_count
 FROM ({DECODED_CLICKS_SQL}) GROUP BY 1

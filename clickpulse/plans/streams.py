@@ -10,6 +10,8 @@ processes only new files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from clickpulse.session import run_folder, session_time_zone
 from clickpulse.sources.ads import decode_ads_log
 from clickpulse.sources.streams import replay_parquet
 from clickpulse.sources.tables import read_table, table_path
-from clickpulse.streaming import jobs
+from clickpulse.streaming import daily_closing, jobs, store_sync
+from clickpulse.streaming.blacklist_table import BlacklistTable
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -96,22 +99,40 @@ def top_categories_stream_job(spark: SparkSession, data_dir: str, root: str | No
     return jobs.read_top_categories(spark, root, n)
 
 
-def _enforced(spark: SparkSession, data_dir: str, root: str | None, threshold: int) -> str:
+def ad_store_sync_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, k: int = 3, client_factory: Callable[[], object] | None = None
+) -> DataFrame:
+    """Daily counters and top-ads documents sent to a keyed store; returns what it holds."""
+    root = _root(spark, "ad_store_sync", root)
+    jobs.wait_for(store_sync.start_store_sync(ads_clicks_stream(spark, data_dir), root, client_factory, k, AVAILABLE_NOW))
+    return store_sync.read_store(spark, root)
+
+
+def ad_daily_closing_job(spark: SparkSession, data_dir: str, root: str | None = None, keep_days: int = 1) -> DataFrame:
+    """Daily totals of ads, closed ``keep_days`` after the day's end, with later clicks as corrections."""
+    root = _root(spark, "ad_daily_closing", root)
+    jobs.wait_for(daily_closing.start_daily_closing(ads_clicks_stream(spark, data_dir), root, keep_days, AVAILABLE_NOW))
+    return daily_closing.read_daily_totals(spark, root, keep_days)
+
+
+def _enforced(spark: SparkSession, data_dir: str, root: str | None, threshold: int, blacklist: str | None = None) -> str:
     root = _root(spark, "ad_blacklist_enforced", root)
-    query = jobs.start_enforced_blacklist(
-        ads_clicks_stream(spark, data_dir),
-        root,
-        lambda: read_table(spark, data_dir, "blacklist"),
-        threshold,
-        5,
-        AVAILABLE_NOW,
-    )
-    jobs.wait_for(query)
+    table = BlacklistTable(blacklist) if blacklist else jobs.own_blacklist(root)
+    table.add_entries(read_table(spark, data_dir, "blacklist"))
+    jobs.wait_for(jobs.start_enforced_blacklist(
+        ads_clicks_stream(spark, data_dir), root, threshold=threshold, trigger=AVAILABLE_NOW, table=table))
     return root
 
 
-def ad_blacklist_enforced_job(spark: SparkSession, data_dir: str, root: str | None = None, threshold: int = 10) -> DataFrame:
-    return jobs.read_enforced_counts(spark, _enforced(spark, data_dir, root, threshold))
+def ad_blacklist_enforced_job(
+    spark: SparkSession, data_dir: str, root: str | None = None, threshold: int = 10, blacklist: str | None = None
+) -> DataFrame:
+    """Admitted clicks per day, ad and user.
+
+    New bans go to the blacklist table at the path ``blacklist``, which other
+    jobs can share; without one, the job has a table of its own under ``root``.
+    """
+    return jobs.read_enforced_counts(spark, _enforced(spark, data_dir, root, threshold, blacklist))
 
 
 def ad_blacklist_enforced_bans_job(spark: SparkSession, data_dir: str, root: str | None = None, threshold: int = 10) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 CHUNK = 1000
 
 
-def _write(df: DataFrame, client_factory: Callable[[], object]) -> None:
+def write_entries(df: DataFrame, client_factory: Callable[[], object]) -> None:
+    """``HSET store_key field value`` for every row, whatever it holds."""
     rows = df.select("store_key", "field", "value")
 
     def write_partition(partition):
@@ -40,9 +41,9 @@ def _write(df: DataFrame, client_factory: Callable[[], object]) -> None:
 
 def write_counter_fields(df: DataFrame, client_factory: Callable[[], object]) -> None:
     """``HSET store_key field total`` for every counter row."""
-    _write(df, client_factory)
+    write_entries(df, client_factory)
 
 
 def write_documents(df: DataFrame, client_factory: Callable[[], object]) -> None:
     """``HSET store_key field document``: replaces the stored document."""
-    _write(df, client_factory)
+    write_entries(df, client_factory)

@@ -24,7 +24,8 @@ from clickpulse.functions.json import ranked_json_object
 from clickpulse.functions.time import floor_to_seconds
 from clickpulse.operators import actions as action_ops
 from clickpulse.operators import ads as ops
-from clickpulse.operators.blacklist import enforce_blacklist, initial_bans
+from clickpulse.operators.blacklist import count_groups, enforce_blacklist, initial_bans
+from clickpulse.operators.joins import join_nulls
 from clickpulse.operators.top_ads_updates import latest_of, rankings_after_each_batch, running_totals
 from clickpulse.sources.ads import (
     CLICK_COLUMNS,
@@ -35,6 +36,7 @@ from clickpulse.sources.ads import (
 )
 from clickpulse.sinks.console import print_rows
 from clickpulse.streaming import state
+from clickpulse.streaming.blacklist_table import BlacklistTable
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -43,11 +45,11 @@ def _checkpoint(root: str, name: str) -> str:
     return f"{root}/checkpoints/{name}"
 
 
-def _table(root: str, name: str) -> str:
+def table_folder(root: str, name: str) -> str:
     return f"{root}/tables/{name}"
 
 
-def _foreach(df: DataFrame, fn: Callable[[DataFrame, int], None], name: str, root: str, trigger, mode: str = "append"):
+def start_sink(df: DataFrame, fn: Callable[[DataFrame, int], None], name: str, root: str, trigger, mode: str = "append"):
     writer = df.writeStream.outputMode(mode).foreachBatch(fn)
     return (
         writer.option("checkpointLocation", _checkpoint(root, name))
@@ -98,16 +100,16 @@ def start_ingest(records: DataFrame, root: str, zone: str = "UTC", trigger: dict
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        state.write_batch(decode_ads_log(batch, zone, session_zone).select(*CLICK_COLUMNS), _table(root, "clicks"), batch_id)
-        state.write_batch(ads_log_rejects(batch), _table(root, "rejects"), batch_id)
+        state.write_batch(decode_ads_log(batch, zone, session_zone).select(*CLICK_COLUMNS), table_folder(root, "clicks"), batch_id)
+        state.write_batch(ads_log_rejects(batch), table_folder(root, "rejects"), batch_id)
         batch.unpersist()
 
-    return _foreach(records, sink, "ingest", root, trigger)
+    return start_sink(records, sink, "ingest", root, trigger)
 
 
 def read_ingested(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    clicks = state.read_batches(spark, _table(root, "clicks"), CLICK_SCHEMA).select(*CLICK_COLUMNS)
-    rejects = state.read_batches(spark, _table(root, "rejects"), REJECT_SCHEMA).select(*REJECT_COLUMNS)
+    clicks = state.read_batches(spark, table_folder(root, "clicks"), CLICK_SCHEMA).select(*CLICK_COLUMNS)
+    rejects = state.read_batches(spark, table_folder(root, "rejects"), REJECT_SCHEMA).select(*REJECT_COLUMNS)
     return clicks, rejects
 
 
@@ -126,13 +128,13 @@ USERID_SCHEMA = T.StructType([T.StructField("userid", T.StringType())])
 
 def _user_counts_table(root: str, every: int = 100) -> state.StateTable:
     return state.StateTable(
-        _table(root, "user_counts"), USER_COUNT_SCHEMA, state.fold_max(["date", "adid", "userid"], ["click_count"]),
+        table_folder(root, "user_counts"), USER_COUNT_SCHEMA, state.fold_max(["date", "adid", "userid"], ["click_count"]),
         snapshot_every=every,
     )
 
 
 def _detected_table(root: str, every: int = 100) -> state.StateTable:
-    return state.StateTable(_table(root, "detected"), USERID_SCHEMA, state.fold_max(["userid"], []), snapshot_every=every)
+    return state.StateTable(table_folder(root, "detected"), USERID_SCHEMA, state.fold_max(["userid"], []), snapshot_every=every)
 
 
 def start_daily_user_counts(
@@ -155,7 +157,7 @@ def start_daily_user_counts(
         counts_table.maybe_snapshot(batch.sparkSession, batch_id)
         detected.maybe_snapshot(batch.sparkSession, batch_id)
 
-    return _foreach(counts, sink, "user_counts", root, trigger, mode="update")
+    return start_sink(counts, sink, "user_counts", root, trigger, mode="update")
 
 
 def read_daily_user_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +184,7 @@ GEO_KEYS = ["date", "area", "city", "adid"]
 
 def _geo_table(root: str, every: int = 100) -> state.StateTable:
     return state.StateTable(
-        _table(root, "geo_counts"), GEO_COUNT_SCHEMA, state.fold_max(GEO_KEYS, ["click_count"]), snapshot_every=every
+        table_folder(root, "geo_counts"), GEO_COUNT_SCHEMA, state.fold_max(GEO_KEYS, ["click_count"]), snapshot_every=every
     )
 
 
@@ -197,7 +199,7 @@ def start_geo_daily_counts(
         table.write(batch, batch_id)
         table.maybe_snapshot(batch.sparkSession, batch_id)
 
-    return _foreach(counts, sink, "geo_counts", root, trigger, mode="update")
+    return start_sink(counts, sink, "geo_counts", root, trigger, mode="update")
 
 
 def read_geo_daily_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -233,11 +235,19 @@ DOC_SCHEMA = T.StructType(
 
 
 def _ranked_table(root: str, every: int = 100) -> state.StateTable:
-    return state.StateTable(_table(root, "ranked"), RANKED_SCHEMA, state.fold_newest(["date", "area"]), snapshot_every=every)
+    return state.StateTable(table_folder(root, "ranked"), RANKED_SCHEMA, state.fold_newest(["date", "area"]), snapshot_every=every)
 
 
 def _docs_table(root: str, every: int = 100) -> state.StateTable:
-    return state.StateTable(_table(root, "documents"), DOC_SCHEMA, state.fold_newest(["date", "area"]), snapshot_every=every)
+    return state.StateTable(table_folder(root, "documents"), DOC_SCHEMA, state.fold_newest(["date", "area"]), snapshot_every=every)
+
+
+def reranked(changed: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """The new top k of every day and area in ``changed`` (new totals), from their stored top k and the changed ads."""
+    previous = join_nulls(stored, changed.select("date", "area").distinct(), ["date", "area"])
+    candidates = previous.select("date", "area", "adid", "click_count").unionByName(changed)
+    best = candidates.groupBy("date", "area", "adid").agg(F.max("click_count").alias("click_count"))
+    return ops.rank_area_top_ads(best, k)
 
 
 def start_area_top_ads(
@@ -256,12 +266,7 @@ def start_area_top_ads(
     def sink(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         changed = changed.persist()
-        previous = ranked_table.state(spark, before=batch_id).join(
-            changed.select("date", "area").distinct(), ["date", "area"], "left_semi"
-        )
-        candidates = previous.select("date", "area", "adid", "click_count").unionByName(changed)
-        best = candidates.groupBy("date", "area", "adid").agg(F.max("click_count").alias("click_count"))
-        ranked = ops.rank_area_top_ads(best, k).persist()
+        ranked = reranked(changed, ranked_table.state(spark, before=batch_id), k).persist()
         ranked_table.write(ranked, batch_id)
         docs_table.write(ops.area_top_ads_json(ranked), batch_id)
         ranked.unpersist()
@@ -269,7 +274,7 @@ def start_area_top_ads(
         ranked_table.maybe_snapshot(spark, batch_id)
         docs_table.maybe_snapshot(spark, batch_id)
 
-    return _foreach(totals, sink, "area_top_ads", root, trigger, mode="update")
+    return start_sink(totals, sink, "area_top_ads", root, trigger, mode="update")
 
 
 def read_area_top_ads(spark: SparkSession, root: str) -> DataFrame:
@@ -295,15 +300,15 @@ def _last_ranking(df: DataFrame) -> DataFrame:
     """
     newest = state.latest_rows(df, ["date", "area"])
     last = newest.groupBy("date", "area").agg(F.max("batch").alias("_last"))
-    return newest.join(last, ["date", "area"]).filter(F.col("batch") == F.col("_last")).drop("_last")
+    return join_nulls(newest, last, ["date", "area"], "inner").filter(F.col("batch") == F.col("_last")).drop("_last")
 
 
 def _update_tables(root: str, every: int = 100) -> tuple[state.StateTable, state.StateTable]:
     totals = state.StateTable(
-        _table(root, "totals"), AREA_AD_SCHEMA, state.fold_max(["date", "area", "adid"], ["click_count"]),
+        table_folder(root, "totals"), AREA_AD_SCHEMA, state.fold_max(["date", "area", "adid"], ["click_count"]),
         snapshot_every=every,
     )
-    rankings = state.StateTable(_table(root, "rankings"), UPDATE_ROW_SCHEMA, _last_ranking, snapshot_every=every)
+    rankings = state.StateTable(table_folder(root, "rankings"), UPDATE_ROW_SCHEMA, _last_ranking, snapshot_every=every)
     return totals, rankings
 
 
@@ -328,10 +333,8 @@ def start_area_top_ads_updates(
         spark = batch.sparkSession
         clicks_b = with_arrival_batch(batch, batch_seconds).persist()
         touched = clicks_b.select("date", "area", "adid").distinct()
-        prior_totals = totals_table.state(spark, before=batch_id).join(touched, ["date", "area", "adid"], "left_semi")
-        prior_rank = rankings_table.state(spark, before=batch_id).join(
-            touched.select("date", "area").distinct(), ["date", "area"], "left_semi"
-        )
+        prior_totals = join_nulls(totals_table.state(spark, before=batch_id), touched, ["date", "area", "adid"])
+        prior_rank = rankings_table.state(spark, before=batch_id)
         updates = running_totals(clicks_b, prior_totals).persist()
         totals_table.write(latest_of(updates), batch_id)
         rankings_table.write(rankings_after_each_batch(updates, prior_rank, k), batch_id)
@@ -340,7 +343,7 @@ def start_area_top_ads_updates(
         totals_table.maybe_snapshot(spark, batch_id)
         rankings_table.maybe_snapshot(spark, batch_id)
 
-    return _foreach(clicks, sink, "area_top_ads_updates", root, trigger)
+    return start_sink(clicks, sink, "area_top_ads_updates", root, trigger)
 
 
 def read_area_top_ads_updates(spark: SparkSession, root: str, batch_seconds: int = 5) -> DataFrame:
@@ -378,7 +381,7 @@ BUCKET_SCHEMA = T.StructType(
 
 
 def _buckets_table(root: str, every: int = 100) -> state.StateTable:
-    return state.StateTable(_table(root, "buckets"), BUCKET_SCHEMA, state.fold_max(["bucket"], ["click_count"]), snapshot_every=every)
+    return state.StateTable(table_folder(root, "buckets"), BUCKET_SCHEMA, state.fold_max(["bucket"], ["click_count"]), snapshot_every=every)
 
 
 def start_click_trend(
@@ -407,10 +410,10 @@ def start_click_trend(
         table.write(changed, batch_id)
         table.maybe_snapshot(changed.sparkSession, batch_id)
         if console:
-            emitted = _windows_of(changed, window_seconds, slide_seconds)
-            print_rows(emitted.orderBy("window_end", "bucket"))
+            stored = table.rows(changed.sparkSession, before=batch_id + 1, after=batch_id - 1).select("bucket", "click_count")
+            print_rows(_windows_of(stored, window_seconds, slide_seconds).orderBy("window_end", "bucket"))
 
-    return _foreach(per_bucket, sink, "click_trend", root, trigger, mode="update")
+    return start_sink(per_bucket, sink, "click_trend", root, trigger, mode="update")
 
 
 def _windows_of(buckets: DataFrame, window_seconds: int, slide_seconds: int) -> DataFrame:
@@ -441,7 +444,7 @@ LINE_SCHEMA = T.StructType(
 
 def _lines_table(root: str, every: int = 100) -> state.StateTable:
     return state.StateTable(
-        _table(root, "line_counts"), LINE_SCHEMA, state.fold_sum(["batch_start", "line"], ["line_count"]), snapshot_every=every
+        table_folder(root, "line_counts"), LINE_SCHEMA, state.fold_sum(["batch_start", "line"], ["line_count"]), snapshot_every=every
     )
 
 
@@ -471,7 +474,7 @@ def start_line_counts(
             stored = table.rows(batch.sparkSession, before=batch_id + 1, after=batch_id - 1)
             print_rows(stored.drop(state.BATCH_COL).orderBy("batch_start", F.desc("line_count"), "line"))
 
-    return _foreach(lines.select("arrival_ts", "value"), sink, "line_counts", root, trigger)
+    return start_sink(lines.select("arrival_ts", "value"), sink, "line_counts", root, trigger)
 
 
 def read_line_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -495,7 +498,7 @@ CATEGORY_VALUES = ["click_count", "order_count", "pay_count"]
 
 def _category_table(root: str, every: int = 100) -> state.StateTable:
     return state.StateTable(
-        _table(root, "category_counts"), CATEGORY_SCHEMA, state.fold_max(["category_id"], CATEGORY_VALUES),
+        table_folder(root, "category_counts"), CATEGORY_SCHEMA, state.fold_max(["category_id"], CATEGORY_VALUES),
         snapshot_every=every,
     )
 
@@ -511,7 +514,7 @@ def start_category_counts(
         table.write(changed, batch_id)
         table.maybe_snapshot(changed.sparkSession, batch_id)
 
-    return _foreach(counts, sink, "category_counts", root, trigger, mode="update")
+    return start_sink(counts, sink, "category_counts", root, trigger, mode="update")
 
 
 def read_top_categories(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -521,91 +524,95 @@ def read_top_categories(spark: SparkSession, root: str, n: int = 10) -> DataFram
 
 # --- enforced blacklist ---------------------------------------------------------
 
-BAN_SCHEMA = T.StructType([T.StructField("userid", T.StringType()), T.StructField("ban_batch", T.LongType())])
-DROPPED_SCHEMA = T.StructType([T.StructField("userid", T.StringType()), T.StructField("dropped_count", T.LongType())])
+MARKED_KEYS = ["date", "adid", "userid", "area", "city", "admitted"]
+MARKED_SCHEMA = T.StructType([
+    T.StructField("date", T.DateType()), *(T.StructField(name, T.StringType()) for name in MARKED_KEYS[1:5]),
+    T.StructField("admitted", T.BooleanType()), T.StructField("click_count", T.LongType()),
+])
+ENFORCER = "enforced_blacklist"
 
 
-def _sum_clicks(groups: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return groups.groupBy(*keys).agg(F.sum("clicks").cast("bigint").alias(name))
+def _marked_table(root: str, every: int = 100) -> state.StateTable:
+    return state.StateTable(
+        table_folder(root, "marked"), MARKED_SCHEMA, state.fold_sum(MARKED_KEYS, ["click_count"]), partition_by=["date"], snapshot_every=every
+    )
 
 
-def _enforced_tables(root: str, every: int = 100) -> dict[str, state.StateTable]:
-    return {
-        "bans": state.StateTable(_table(root, "bans"), BAN_SCHEMA, state.fold_min(["userid"], ["ban_batch"]), snapshot_every=every),
-        "counts": state.StateTable(
-            _table(root, "admitted_counts"), USER_COUNT_SCHEMA,
-            state.fold_sum(["date", "adid", "userid"], ["click_count"]), partition_by=["date"], snapshot_every=every,
-        ),
-        "geo": state.StateTable(
-            _table(root, "admitted_geo"), GEO_COUNT_SCHEMA, state.fold_sum(GEO_KEYS, ["click_count"]), snapshot_every=every
-        ),
-        "dropped": state.StateTable(
-            _table(root, "dropped"), DROPPED_SCHEMA, state.fold_sum(["userid"], ["dropped_count"]), snapshot_every=every
-        ),
-    }
+def own_blacklist(root: str) -> BlacklistTable:
+    """The blacklist table of a job that shares none."""
+    return BlacklistTable(table_folder(root, "blacklist"))
 
 
 def start_enforced_blacklist(
     clicks: DataFrame,
     root: str,
-    blacklist: Callable[[], DataFrame],
+    blacklist: Callable[[], DataFrame] | None = None,
     threshold: int = 10,
     batch_seconds: int = 5,
     trigger: dict | None = None,
     snapshot_every: int = 100,
+    table: BlacklistTable | None = None,
+    writer: str = ENFORCER,
 ) -> StreamingQuery:
     """Count admitted clicks while banning users from the next arrival batch on.
 
-    Every micro-batch re-reads the ban set: the external ``blacklist()`` table
-    and the bans this job made in earlier micro-batches.  Arrival batches
-    inside one micro-batch are resolved exactly by
-    ``clickpulse.operators.blacklist.enforce_blacklist``.  Admitted counts per
-    (day, ad, user) and per (day, area, city, ad), refused counts per user and
-    new bans are written per micro-batch; earlier admitted counts of the
-    touched days are read back (from the newest snapshot and the micro-batches
-    after it) as the continuing totals.
+    New bans go to ``table``, which several jobs can share: each re-reads it at
+    every micro-batch, together with the entries of ``blacklist()``, and adds to
+    it under a ``writer`` name of its own.  Arrival batches inside one
+    micro-batch are resolved exactly by
+    ``clickpulse.operators.blacklist.enforce_blacklist``.  Each micro-batch
+    writes one table of counts, marked as admitted or refused; every report is
+    a sum over it.  The admitted counts of the touched days are read back (from
+    the newest snapshot and the micro-batches after it) as the continuing totals.
     """
-    tables = _enforced_tables(root, snapshot_every)
+    marked_table, table = _marked_table(root, snapshot_every), table or own_blacklist(root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        clicks_b = with_arrival_batch(batch, batch_seconds).persist()
-        bans = initial_bans(blacklist()).unionByName(
-            tables["bans"].state(spark, before=batch_id).select("userid", "ban_batch")
-        )
+        groups = count_groups(with_arrival_batch(batch, batch_seconds)).persist()
+        bans = table.bans(spark, writer, before=batch_id)
+        if blacklist is not None:
+            bans = bans.unionByName(initial_bans(blacklist()))
         # A micro-batch touches few days; as literals they prune the stored partitions.
-        days = [row[0] for row in clicks_b.select("date").distinct().collect() if row[0] is not None]
-        prior = tables["counts"].state(spark, before=batch_id).filter(F.col("date").isin(days))
-        result = enforce_blacklist(clicks_b, bans, threshold, prior)
+        days = [row[0] for row in groups.select("date").distinct().collect()]
+        touched = F.col("date").isin([day for day in days if day is not None])
+        if None in days:
+            touched = touched | F.col("date").isNull()
+        prior = marked_table.state(spark, before=batch_id).filter(touched & F.col("admitted"))
+        result = enforce_blacklist(groups, bans, threshold, prior)
         new_bans = result.new_bans.persist()
-        tables["bans"].write(new_bans, batch_id)
-        marked = result.marked.persist()
-        admitted = marked.filter(F.col("admitted"))
-        tables["counts"].write(_sum_clicks(admitted, ["date", "adid", "userid"], "click_count"), batch_id)
-        tables["geo"].write(_sum_clicks(admitted, GEO_KEYS, "click_count"), batch_id)
-        tables["dropped"].write(_sum_clicks(marked.filter(~F.col("admitted")), ["userid"], "dropped_count"), batch_id)
-        for df in (marked, new_bans, clicks_b):
-            df.unpersist()
-        for table in tables.values():
-            table.maybe_snapshot(spark, batch_id)
+        marked = result.marked.groupBy(*MARKED_KEYS).agg(F.sum("clicks").cast("bigint").alias("click_count"))
+        marked_table.write(marked, batch_id)
+        table.add(new_bans, writer, batch_id)
+        new_bans.unpersist()
+        groups.unpersist()
+        marked_table.maybe_snapshot(spark, batch_id)
+
+    return start_sink(clicks, sink, "enforced_blacklist", root, trigger)
+
 
-    return _foreach(clicks, sink, "enforced_blacklist", root, trigger)
+def _sum_marked(spark: SparkSession, root: str, admitted: bool, keys: list[str], name: str = "click_count") -> DataFrame:
+    rows = _marked_table(root).state(spark).filter(F.col("admitted") == F.lit(admitted))
+    return rows.groupBy(*keys).agg(F.sum("click_count").cast("bigint").alias(name))
 
 
 def read_enforced_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _enforced_tables(root)["counts"].state(spark).select("date", "adid", "userid", "click_count")
+    return _sum_marked(spark, root, True, ["date", "adid", "userid"])
 
 
 def read_enforced_geo_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _enforced_tables(root)["geo"].state(spark).select(*GEO_KEYS, "click_count")
+    return _sum_marked(spark, root, True, GEO_KEYS)
 
 
-def read_enforced_bans(spark: SparkSession, root: str, batch_seconds: int = 5) -> DataFrame:
-    first = _enforced_tables(root)["bans"].state(spark)
-    return first.select(
+def read_enforced_bans(
+    spark: SparkSession, root: str, batch_seconds: int = 5, table: BlacklistTable | None = None, writer: str = ENFORCER
+) -> DataFrame:
+    """The users whom the job banned, with the arrival batch that did it."""
+    own = (table or own_blacklist(root)).rows(spark).filter(F.col("writer") == F.lit(writer))
+    return own.groupBy("userid").agg(F.min("ban_batch").alias("ban_batch")).select(
         "userid", F.timestamp_micros(F.col("ban_batch") * F.lit(batch_seconds * 1_000_000)).alias("ban_batch_start")
     )
 
 
 def read_enforced_dropped(spark: SparkSession, root: str) -> DataFrame:
-    return _enforced_tables(root)["dropped"].state(spark).select("userid", "dropped_count")
+    return _sum_marked(spark, root, False, ["userid"], "dropped_count")

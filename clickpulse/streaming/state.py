@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +38,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
     )
 
 
-def _read_folders(spark: SparkSession, base: str, pattern: str, schema: T.StructType) -> DataFrame | None:
+def read_folders(spark: SparkSession, base: str, pattern: str, schema: T.StructType) -> DataFrame | None:
     """The Parquet folders under ``base`` that fit ``pattern``, or None where there are none."""
     try:
         return spark.read.schema(schema).option("basePath", base).parquet(f"{base}/{pattern}")
@@ -69,7 +69,7 @@ def read_batches(
         numbers = range((after + 1) // SPAN_BATCHES, max(before - 1, after + 1) // SPAN_BATCHES + 1)
         spans = "{" + ",".join(map(str, numbers)) + "}"
     pattern = "/".join([f"{SPAN_COL}={spans}", *[f"{c}=*" for c in partition_by], f"{BATCH_COL}=*"])
-    df = _read_folders(spark, root, pattern, full)
+    df = read_folders(spark, root, pattern, full)
     df = spark.createDataFrame([], full) if df is None else df.select(full.names)
     df = df.filter(F.col(BATCH_COL) > F.lit(after))
     return df if before is None else df.filter(F.col(BATCH_COL) < F.lit(before))
@@ -122,7 +122,7 @@ class StateTable:
             [*self.schema.fields, T.StructField(BATCH_COL, T.LongType()), T.StructField(SNAPSHOT_COL, T.LongType())]
         )
         pattern = "/".join([f"{SNAPSHOT_COL}={upto}", *[f"{c}=*" for c in self.partition_by]])
-        return _read_folders(spark, self._snapshot_root(), pattern, full)
+        return read_folders(spark, self._snapshot_root(), pattern, full)
 
     def _newest_snapshot(self, spark: SparkSession, before: int | None) -> tuple[DataFrame | None, int]:
         """The newest snapshot below ``before`` and its micro-batch; (None, -1) without one."""
@@ -148,10 +148,12 @@ class StateTable:
         rows = self.rows(spark, before, after=newest)
         return self.fold(rows if snap is None else snap.unionByName(rows))
 
-    def maybe_snapshot(self, spark: SparkSession, batch_id: int) -> None:
+    def maybe_snapshot(self, spark: SparkSession, batch_id: int, keep: Column | None = None) -> None:
+        """Write a snapshot where one is due; rows that fail ``keep`` leave the state with it."""
         if not self.snapshot_every or batch_id == 0 or batch_id % self.snapshot_every:
             return
         current = self.state(spark, before=batch_id + 1).withColumn(SNAPSHOT_COL, F.lit(batch_id).cast("bigint"))
+        current = current if keep is None else current.filter(keep)
         (
             current.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
