@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import itertools
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickpulse.llm.storage import stored
+from clickpulse.llm.storage import shared_store, stored, written
 from clickpulse.llm.words import hash_strings, mixed, slices, split_words
 
 # Counts of so many words at most go to every task; rarer words are joined.
@@ -21,6 +23,8 @@ TABLE_BITS = 23
 # Counts of so many pairs at most go to every task: those with at least this share of all tokens.
 FREQUENT_PAIRS = 1 << 20
 PART_TOKENS = 1_000_000
+# Text handled at a time: every token takes some hundred bytes of arrays beside the tables.
+SLICE_BYTES = 4 << 20
 _DOC_BITS = 64 - 2 * TABLE_BITS
 _END = np.uint64(0x5EED0FE4D0FD0C5)  # stands for the end of a text, which no word hashes to but by chance
 # Width of the bins of log(pair estimate / word estimate) that weights are learned from.
@@ -55,6 +59,42 @@ class Vocabulary:
         return np.where(self.hashes[at] == hashes, at, -1)
 
 
+def _sorted_table(path: str, names: list[str]) -> list[np.ndarray]:
+    """Columns of a stored table of numbers, in order of the first as an unsigned number."""
+    store, folder = shared_store(path)
+    def read(name: str) -> np.ndarray:
+        return pq.read_table(folder, columns=[name], filesystem=store, use_threads=False).column(0).to_numpy()
+
+    keys = read(names[0]).view(np.uint64)
+    order = np.argsort(keys)
+    columns = [keys[order]]
+    del keys
+    columns += [read(name)[order] for name in names[1:]]
+    pa.default_memory_pool().release_unused()
+    return columns
+
+
+@lru_cache(maxsize=1)
+def _read_vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(*_sorted_table(path, ["word", "train", "counted"]))
+
+
+@lru_cache(maxsize=1)
+def _read_model(vocabulary: str, pairs: str, weights: tuple[float, ...], totals: Totals) -> Model:
+    return Model(_read_vocabulary(vocabulary), *_sorted_table(pairs, ["key", "count"]), np.array(weights), totals)
+
+
+class InTasks:
+    """A table that each Python worker reads once from the shared folder, so that it never passes through the driver."""
+
+    def __init__(self, read, *args):
+        self.read, self.args = read, args
+
+    @property
+    def value(self):
+        return self.read(*self.args)
+
+
 def _tokens(texts: pa.Array, values) -> tuple[np.ndarray, np.ndarray]:
     """A value for each token of each text, ends included, and each token's text number.
 
@@ -109,7 +149,7 @@ def _count_words(batches):
     def row(found):
         return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in found], ["word", "counted", "weighing", "held_out"])
 
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SLICE_BYTES):
         words, text = _tokens(batch.column("text"), lambda hashes: hashes)
         fold = batch.column("fold").to_numpy()[text]
         if full := gathered.add(words, *((fold == f).astype(np.int64) for f in (COUNTED, WEIGHING, HELD_OUT))):
@@ -153,7 +193,7 @@ def _count_pairs(vocabulary, parts: int):
 
     def run(batches):
         gathered, table = _Gathered(), vocabulary.value
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             words, text = _tokens(batch.column("text"), table.find)
             fold = batch.column("fold").to_numpy()[text]
             use = (words >= 0) & (_contexts(words) >= 0) & (fold != HELD_OUT)
@@ -265,7 +305,7 @@ def _score_here(model):
     """What a task can score alone: words in the table, and frequent pairs."""
     def run(batches):
         m = model.value
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             words, text = _tokens(batch.column("text"), m.vocabulary.find)
             total = lambda values, use: np.bincount(text[use], values[use], len(batch)).astype(float)
             listed = words >= 0
@@ -291,7 +331,7 @@ def _send_pairs(model, parts: int):
     """
     def run(batches):
         m = model.value
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             words, text = _tokens(batch.column("text"), m.vocabulary.find)
             keys = _pair_keys(words)
             use = np.flatnonzero((words >= 0) & (_contexts(words) >= 0) & ~m.frequent(keys)[0])
@@ -346,11 +386,11 @@ def _gather_scores(table: pa.Table) -> pa.Table:
     return pa.table({"row_key": np.tile(row_keys, times), "score": np.tile(score / times, times)})
 
 
-def _send_rare(model):
+def _send_rare(vocabulary):
     """Pairs with a word outside the table, and such words alone (context 0)."""
     def run(batches):
-        table = model.value.vocabulary
-        for batch in slices(batches):
+        table = vocabulary.value
+        for batch in slices(batches, limit=SLICE_BYTES):
             words, text = _tokens(batch.column("text"), lambda hashes: hashes)
             missing, _ = _tokens(batch.column("text"), lambda hashes: table.find(hashes) < 0)
             use = missing | _contexts(missing)
@@ -422,26 +462,22 @@ def score_texts(docs: DataFrame, fold, id_col: str = "doc_id", text_col: str = "
             if room < 0:
                 break
             least = below["top"] + 1 if below else 1
-    listed = counts.where(F.col("total") >= least).select("word", F.expr("counted + weighing AS train"), "counted").toArrow()
-    columns = [listed.column(c).to_numpy() for c in range(3)]
-    order = np.argsort(columns[0].view(np.uint64))
-    small = np.uint32 if totals.tokens < 1 << 32 else np.int64  # each task holds the table
-    vocabulary = Vocabulary(columns[0].view(np.uint64)[order], *(c[order].astype(small) for c in columns[1:]))
-    del listed, columns, order
+    small = "int" if totals.tokens < 1 << 31 else "long"  # each task holds the table
+    vocabulary = written(counts.where(F.col("total") >= least).select(
+        "word", F.expr("counted + weighing").cast(small).alias("train"), F.col("counted").cast(small).alias("counted")), "lm-vocabulary")
     complete = least == 1
 
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), totals.tokens // PART_TOKENS + 1)
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = InTasks(_read_vocabulary, vocabulary)
     found = stored(
         docs.where(F.col("fold") != HELD_OUT).select("text", "fold")
         .mapInArrow(_count_pairs(shared, parts), "part int, keys binary, counted binary, weighing binary")
         .groupBy("part").applyInArrow(_merge_pairs(shared, first, max(1.0, totals.tokens / frequent_pairs)), _FOUND), "lm-pairs")
     evidence = found.where("kind = 'evidence'")
-    shared_model = spark.sparkContext.broadcast(Model(vocabulary, np.empty(0, np.uint64), np.empty(0), np.zeros(64), totals))
     if not complete:
         names = lambda side: counts.select(F.col("word").alias(side), *(c.alias(f"{side}_{n}") for n, c in (
             ("train", F.expr("counted + weighing")), ("counted", F.col("counted")))))
-        rare = stored(docs.mapInArrow(_send_rare(shared_model), "row_key long, context long, word long, missing boolean, fold int"), "lm-rare")
+        rare = stored(docs.mapInArrow(_send_rare(shared), "row_key long, context long, word long, missing boolean, fold int"), "lm-rare")
         rare_pairs = stored(
             rare.groupBy("context", "word").agg(F.count_if(F.col("fold") == COUNTED).alias("counted"),
                                                 F.count_if(F.col("fold") == WEIGHING).alias("weighing"))
@@ -449,10 +485,8 @@ def score_texts(docs: DataFrame, fold, id_col: str = "doc_id", text_col: str = "
         evidence = evidence.unionByName(rare_pairs.mapInArrow(_rare_evidence(first), _FOUND))
     weights = learn_weights([tuple(r) for r in evidence.groupBy("key", "bin").agg(F.sum("count")).collect()])
 
-    pairs = found.where("kind = 'pair'").select("key", "count").toArrow()
-    keys = pairs.column(0).to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    model = spark.sparkContext.broadcast(Model(vocabulary, keys[order], pairs.column(1).to_numpy()[order], weights, totals))
+    pairs = written(found.where("kind = 'pair'").select("key", "count"), "lm-frequent-pairs")
+    model = InTasks(_read_model, vocabulary, pairs, tuple(weights.tolist()), totals)
 
     rows = stored(docs.mapInArrow(_score_here(model), T.StructType([
         docs.schema["doc_id"], T.StructField("held_out", T.BooleanType()),
