@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.functions.text import trimmed
+from clickpulse.functions.text import not_blank, trimmed
 from clickpulse.functions.time import parse_strict_date, parse_strict_utc_time
 from clickpulse.operators.actions import (
     action_category_tokens,
@@ -126,3 +126,51 @@ def products_ordered_together(actions: DataFrame) -> DataFrame:
     lift = F.col("order_count").cast("double") * orders / (F.col("product_a_orders").cast("double") * F.col("product_b_orders"))
     return pairs.join(of("product_a"), "product_a").join(of("product_b"), "product_b").select(
         "product_a", "product_b", "order_count", lift.alias("lift"))
+
+
+def search_outcomes(actions: DataFrame) -> DataFrame:
+    """How often each keyword was searched, and how often a click or an order followed before the session's next search.
+
+    Actions are first reduced to one row for each second of a session, so a
+    session with very many actions is bounded by the time it spans.
+    """
+    kind, at = action_kind(), parse_strict_utc_time(F.col("action_time"))
+    timed = actions.select("session_id", at.alias("at"), kind.alias("kind"), "search_keyword").where("at is not null")
+    searches = timed.where(not_blank(F.col("search_keyword"))).select(
+        "session_id", "at", trimmed(F.regexp_replace(F.lower("search_keyword"), r"[\x00-\x20]+", " ")).alias("keyword"))
+    seconds = timed.groupBy("session_id", "at").agg(
+        F.bool_or(not_blank(F.col("search_keyword"))).alias("searched"), F.bool_or(F.col("kind") == "click").alias("clicked"),
+        F.bool_or(F.col("kind") == "order").alias("ordered"))
+    so_far = Window.partitionBy("session_id").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outcomes = (
+        seconds.withColumn("since", F.last(F.when(F.col("searched"), F.col("at")), ignorenulls=True).over(so_far))
+        .where("since is not null").groupBy("session_id", F.col("since").alias("at"))
+        .agg(F.bool_or("clicked").alias("clicked"), F.bool_or("ordered").alias("ordered"))
+    )
+    times = searches.groupBy("session_id", "at", "keyword").agg(F.count("*").alias("n"))
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    return times.join(outcomes, ["session_id", "at"]).groupBy("keyword").agg(
+        F.sum("n").alias("search_count"), total(F.col("clicked")).alias("clicked_count"), total(F.col("ordered")).alias("ordered_count"))
+
+
+def category_audience(actions: DataFrame, users: DataFrame) -> DataFrame:
+    """Clicks of each category by age group, gender and occupation, and how far that is from the average shopper.
+
+    Clicks are counted per user and category before users are looked up, so a
+    very active user costs one row for each category.
+    """
+    def label(name: str):
+        text = trimmed(F.lower(name))
+        return F.when(text != "", text)
+
+    gender = label("gender")
+    people = users.select(
+        "user_id", F.when(F.col("age").between(1, 120), (F.floor(F.col("age") / 10) * 10).cast("string")).alias("age"),
+        F.when(gender == "m", "male").when(gender == "f", "female").otherwise(gender).alias("gender"), label("professional").alias("professional"))
+    clicks = actions.where(is_click()).groupBy("user_id", F.col("click_category_id").alias("category_id")).agg(F.count("*").alias("n"))
+    each = clicks.join(people, "user_id", "left").select("category_id", "n", F.explode(F.array(*(
+        F.struct(F.lit(name).alias("attribute"), F.col(name).alias("label")) for name in ("age", "gender", "professional")))).alias("part"))
+    counts = each.groupBy("part.attribute", "part.label", "category_id").agg(F.sum("n").alias("click_count"))
+    within = lambda *keys: F.sum("click_count").over(Window.partitionBy("attribute", *keys))
+    affinity = (F.col("click_count") / within("label")) / (within("category_id") / within())
+    return counts.select("attribute", "label", "category_id", "click_count", affinity.alias("affinity"))

@@ -48,3 +48,15 @@ def products_ordered_together_report(
     spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     return ops.products_ordered_together(load_actions(spark, data_dir, start, end))
+
+
+def search_keyword_outcomes_report(
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    return ops.search_outcomes(load_actions(spark, data_dir, start, end))
+
+
+def category_audience_report(
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    return ops.category_audience(load_actions(spark, data_dir, start, end), read_table(spark, data_dir, "user_info"))

@@ -108,3 +108,30 @@ FROM p a JOIN p b ON a.id = b.id AND a.product < b.product
 JOIN n na ON na.product = a.product JOIN n nb ON nb.product = b.product
 GROUP BY a.product, b.product
 """
+
+# Searches by keyword, and those with a click or an order before the session's next search.
+SEARCH_OUTCOMES_SQL = rf"""
+WITH a AS ({TIMED_ACTIONS_SQL}),
+s AS (SELECT session_id, ts, trim(regexp_replace(lower(search_keyword), '[\x00-\x20]+', ' ', 'g'), ' ') AS keyword
+      FROM a WHERE regexp_matches(search_keyword, '[^\x00-\x20]')),
+p AS (SELECT session_id, ts, lead(ts) OVER (PARTITION BY session_id ORDER BY ts) AS until FROM (SELECT DISTINCT session_id, ts FROM s)),
+o AS (SELECT p.session_id, p.ts, bool_or(a.action_kind = 'click') AS clicked, bool_or(a.action_kind = 'order') AS ordered
+      FROM p JOIN a ON a.session_id = p.session_id AND a.ts >= p.ts AND (p.until IS NULL OR a.ts < p.until) GROUP BY ALL)
+SELECT keyword, count(*) AS search_count, count(*) FILTER (clicked) AS clicked_count, count(*) FILTER (ordered) AS ordered_count
+FROM s JOIN o USING (session_id, ts) GROUP BY keyword
+"""
+
+# Clicks of each category by what is known of the user, and the share against the category's share of all clicks.
+CATEGORY_AUDIENCE_SQL = r"""
+WITH c AS (SELECT user_id, click_category_id AS category_id FROM user_visit_action WHERE click_category_id <> -1),
+u AS (SELECT user_id, CASE WHEN age BETWEEN 1 AND 120 THEN CAST(age // 10 * 10 AS VARCHAR) END AS age,
+        nullif(regexp_replace(lower(gender), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS gender,
+        nullif(regexp_replace(lower(professional), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS professional FROM user_info),
+x AS (SELECT category_id, unnest([{'attribute': 'age', 'label': age},
+        {'attribute': 'gender', 'label': CASE gender WHEN 'm' THEN 'male' WHEN 'f' THEN 'female' ELSE gender END},
+        {'attribute': 'professional', 'label': professional}]) AS part FROM c LEFT JOIN u USING (user_id)),
+n AS (SELECT part.attribute AS attribute, part.label AS label, category_id, count(*) AS click_count FROM x GROUP BY ALL)
+SELECT *, click_count / sum(click_count) OVER (PARTITION BY attribute, label)
+  / (sum(click_count) OVER (PARTITION BY attribute, category_id) / sum(click_count) OVER (PARTITION BY attribute)) AS affinity
+FROM n
+"""

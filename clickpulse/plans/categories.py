@@ -22,14 +22,21 @@ from pyspark.sql import functions as F
 from clickpulse.operators import actions as ops
 from clickpulse.session import checkpoint_root
 from clickpulse.sinks.tables import append_jdbc, append_stamped, new_task_id, stamp_task_id
-from clickpulse.sources.tables import read_table
+from clickpulse.sources.tables import as_logged, read_table
 
 # Largest n for which the top-category ids are broadcast into the semi join.
 BROADCAST_TOP_LIMIT = 100_000
 
 
-def load_actions(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
-    """The action table with its declared schema, date bounds applied first."""
+def load_actions(
+    spark: SparkSession, data_dir: str | None, start: str | None = None, end: str | None = None, source_table: str | None = None
+) -> DataFrame:
+    """The action log with date bounds applied first, from ``data_dir`` or from the loaded catalog table ``source_table``.
+
+    On the catalog table the bounds select partitions.
+    """
+    if source_table is not None:
+        return as_logged(ops.actions_in_date_range(spark.table(source_table), start, end))
     return ops.actions_in_date_range(read_table(spark, data_dir, "user_visit_action"), start, end)
 
 
@@ -75,15 +82,17 @@ def top_categories_job(
     result_table: str | None = None,
     task_id: str | None = None,
     jdbc: dict | None = None,
+    source_table: str | None = None,
 ) -> DataFrame:
     """Rank categories and append the top n to ``category_top10``.
 
+    With ``source_table``, reads the loaded catalog table instead of ``data_dir``.
     Without a target, the rows of every run are appended to one folder of that
     name under the checkpoint root.
     With ``jdbc`` (``url``, ``table``, optional ``properties``) the stored rows
     are also appended to a database table.  Returns the stored rows of this run.
     """
-    result = top_categories(load_actions(spark, data_dir, start, end), n)
+    result = top_categories(load_actions(spark, data_dir, start, end, source_table), n)
     return _store(spark, result, "category_top10", result_path, result_table, task_id, jdbc)
 
 
@@ -111,13 +120,14 @@ def top_category_sessions_job(
     result_table: str | None = None,
     task_id: str | None = None,
     jdbc: dict | None = None,
+    source_table: str | None = None,
 ) -> DataFrame:
     """Top k sessions of each top-n category, appended to ``category_top10_session_count``.
 
     The database append (``jdbc``) writes from every partition in parallel,
     at most ``num_partitions`` connections at a time.
     """
-    result = top_category_sessions(load_actions(spark, data_dir, start, end), n, k)
+    result = top_category_sessions(load_actions(spark, data_dir, start, end, source_table), n, k)
     return _store(spark, result, "category_top10_session_count", result_path, result_table, task_id, jdbc, SESSION_COUNT_NAMES)
 
 

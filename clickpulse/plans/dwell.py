@@ -16,9 +16,9 @@ from clickpulse.sinks.console import print_rows
 
 
 def page_dwell_samples_report(
-    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
+    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None, source_table: str | None = None
 ) -> DataFrame:
-    actions = load_actions(spark, data_dir, start, end)
+    actions = load_actions(spark, data_dir, start, end, source_table)
     return ops.page_dwell_samples(actions)
 
 
@@ -28,13 +28,15 @@ def page_avg_dwell_job(
     start: str | None = None,
     end: str | None = None,
     console: bool = True,
+    source_table: str | None = None,
 ) -> DataFrame:
     """Mean dwell per page, printed to the console and returned.
 
+    With ``source_table``, reads the loaded catalog table instead of ``data_dir``.
     The result is checkpointed once into the checkpoint folder, so printing
     and the caller's read do not compute the plan twice.
     """
-    samples = page_dwell_samples_report(spark, data_dir, start, end)
+    samples = page_dwell_samples_report(spark, data_dir, start, end, source_table)
     result = ops.page_avg_dwell(samples)
     if console:
         result = result.checkpoint(eager=True)

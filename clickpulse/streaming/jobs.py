@@ -13,8 +13,11 @@ a job's stored results, also while it runs.
 
 from __future__ import annotations
 
+import threading
+import time
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,31 +52,63 @@ def table_folder(root: str, name: str) -> str:
     return f"{root}/tables/{name}"
 
 
+class StopRequested(Exception):
+    """Refuses a micro-batch that comes after a stop was asked for; a restarted query takes it up again."""
+
+
+class _Gate:
+    """Lets one side finish the micro-batch it writes and the other close the way for the next one."""
+
+    def __init__(self, sink: Callable[[DataFrame, int], None]):
+        self.sink, self.writing, self.closed = sink, threading.Lock(), False
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with self.writing:
+            if self.closed:
+                raise StopRequested(f"micro-batch {batch_id} is left for the next start")
+            self.sink(batch, batch_id)
+
+
+# Gates of the queries that this process started, by run.
+_GATES: dict[str, _Gate] = {}
+
+
 def start_sink(df: DataFrame, fn: Callable[[DataFrame, int], None], name: str, root: str, trigger, mode: str = "append"):
-    writer = df.writeStream.outputMode(mode).foreachBatch(fn)
-    return (
+    gate = _Gate(fn)
+    writer = df.writeStream.outputMode(mode).foreachBatch(gate)
+    query = (
         writer.option("checkpointLocation", _checkpoint(root, name))
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
+    _GATES[query.runId] = gate
+    return query
 
 
 def wait_for(*queries: StreamingQuery) -> None:
-    """Block until every query stops; re-raise the first failure."""
+    """Block until every query stops; re-raise the first failure.  A refused micro-batch after a stop is none."""
     for q in queries:
-        q.awaitTermination()
+        try:
+            q.awaitTermination()
+        except StreamingQueryException as error:
+            if StopRequested.__name__ not in str(error):
+                raise
+        _GATES.pop(q.runId, None)
 
 
-def stop_after_current_batch(query: StreamingQuery, poll_seconds: float = 0.2, timeout_seconds: float = 600) -> None:
-    """Stop a query gracefully: wait until no micro-batch is running, then stop.
+def stop_after_current_batch(query: StreamingQuery, poll_seconds: float = 0.1) -> None:
+    """Stop a query gracefully, however long its micro-batch takes.
 
-    The batch in progress finishes and commits, so nothing is half written and a
-    later restart resumes from the next offset.
+    From this call on, no further micro-batch begins to write.  The one in
+    progress finishes and commits, so nothing is half written and a later
+    restart resumes after it.
     """
-    import time
-
-    deadline = time.monotonic() + timeout_seconds
-    while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < deadline:
+    gate = _GATES.get(query.runId)
+    if gate is not None:
+        gate.closed = True
+        with gate.writing:  # free when no micro-batch is being written
+            pass
+    while query.isActive and query.status.get("isTriggerActive"):
         time.sleep(poll_seconds)
     query.stop()
 

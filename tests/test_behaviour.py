@@ -18,6 +18,8 @@ CASES = {
     "page_hop_conversion": (behaviour.page_hop_conversion_report, behaviour_sql.PAGE_HOPS_SQL),
     "area_top_products": (behaviour.area_top_products_report, behaviour_sql.AREA_TOP_PRODUCTS_SQL),
     "category_purchase_funnel": (behaviour.category_purchase_funnel_report, behaviour_sql.CATEGORY_FUNNEL_SQL),
+    "search_keyword_outcomes": (behaviour.search_keyword_outcomes_report, behaviour_sql.SEARCH_OUTCOMES_SQL),
+    "category_audience": (behaviour.category_audience_report, behaviour_sql.CATEGORY_AUDIENCE_SQL),
     "user_retention": (behaviour.user_retention_report, behaviour_sql.USER_RETENTION_SQL),
     "products_ordered_together": (behaviour.products_ordered_together_report, behaviour_sql.PRODUCTS_ORDERED_TOGETHER_SQL),
 }

@@ -2,11 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.plans import loads
+from clickpulse.plans import categories, dwell, loads
 from clickpulse.sinks.keyed_store import write_counter_fields, write_documents
 from clickpulse.sinks.tables import append_jdbc, append_stamped, replace_catalog_table
+from tests.compare import normalise
 
 
 def test_appends_keep_runs_apart(spark, scratch_dir):
@@ -90,3 +92,14 @@ def test_result_tables_also_go_to_a_database(spark, sf001, scratch_dir):
     assert stored.count() == 10
     back = spark.read.jdbc(url, "CATEGORY_TOP10", properties=props)
     assert back.count() == 10 and {r.taskId for r in back.collect()} == {"t-1"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rankings_and_dwell_are_equal_from_the_loaded_table(spark, data_root, scratch_dir, folder):
+    data, table = os.path.join(data_root, folder), "default.uva_source"
+    loads.load_user_visit_action_job(spark, data, table, os.path.join(scratch_dir, "uva"))
+    for job in (categories.top_categories_job, categories.top_category_sessions_job, dwell.page_avg_dwell_job):
+        for bounds in ({}, {"start": "2025-06-10", "end": "2025-06-20"}):
+            assert normalise(job(spark, None, source_table=table, **bounds).collect()) == normalise(job(spark, data, **bounds).collect())
+    plan = categories.load_actions(spark, None, "2025-06-10", None, table)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan

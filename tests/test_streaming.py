@@ -3,6 +3,8 @@
 import collections
 import datetime as dt
 import os
+import threading
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -148,6 +150,32 @@ def test_graceful_stop_finishes_the_running_batch(spark, sf001, scratch_dir):
     assert_same_rows(jobs.read_line_counts(spark, root), duckdb_rows(sf001, ads_sql.LINE_COUNTS_SQL))
 
 
+def test_stop_during_a_batch_lets_it_finish(spark, sf001, scratch_dir):
+    source = os.path.join(sf001, "socket_lines.parquet")
+    log, root = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "job")
+    write_files(log, split_by(pq.read_table(source), "arrival_ts", 6))
+    begun, finished, running = [], [], threading.Event()
+
+    def slow_sink(batch, batch_id):
+        begun.append(batch_id)
+        running.set()
+        time.sleep(2)
+        finished.append((batch_id, batch.count()))
+
+    def start(trigger):
+        stream = replay_parquet(spark, log, schemas.SOCKET_LINES, max_files_per_trigger=1)
+        return jobs.start_sink(stream, slow_sink, "slow", root, trigger)
+
+    query = start({"processingTime": "0 seconds"})
+    assert running.wait(60)
+    jobs.stop_after_current_batch(query)
+    assert not query.isActive and begun == [n for n, _ in finished] == [0]
+    jobs.wait_for(query)
+    jobs.wait_for(start(ONCE))
+    assert begun == [n for n, _ in finished] == list(range(6))
+    assert sum(rows for _, rows in finished) == pq.read_table(source).num_rows
+
+
 def test_line_counts_from_dropped_text_files(spark, scratch_dir):
     from clickpulse.sources.streams import text_lines
 
