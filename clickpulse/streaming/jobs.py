@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,7 @@ from clickpulse.sources.ads import (
 )
 from clickpulse.sinks.console import print_rows
 from clickpulse.streaming import state
+from clickpulse.streaming.arrival_buffer import ArrivalBuffer
 from clickpulse.streaming.blacklist_table import BlacklistTable
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
@@ -588,6 +589,7 @@ def start_enforced_blacklist(
     snapshot_every: int = 100,
     table: BlacklistTable | None = None,
     writer: str = ENFORCER,
+    shards: Sequence[int] | None = None,
 ) -> StreamingQuery:
     """Count admitted clicks while banning users from the next arrival batch on.
 
@@ -599,12 +601,18 @@ def start_enforced_blacklist(
     writes one table of counts, marked as admitted or refused; every report is
     a sum over it.  The admitted counts of the touched days are read back (from
     the newest snapshot and the micro-batches after it) as the continuing totals.
+
+    Bans depend on the order of arrival.  Where the log has several ``shards`` that
+    are read at different speeds, name them and give the clicks a column ``shard``:
+    an arrival batch then waits until all shards have passed it.
     """
     marked_table, table = _marked_table(root, snapshot_every), table or own_blacklist(root)
+    buffer = ArrivalBuffer(table_folder(root, "arrivals"), shards, batch_seconds, snapshot_every) if shards else None
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        groups = count_groups(with_arrival_batch(batch, batch_seconds)).persist()
+        groups = buffer.take(batch, batch_id) if buffer else count_groups(with_arrival_batch(batch, batch_seconds))
+        groups = groups.persist()
         bans = table.bans(spark, writer, before=batch_id)
         if blacklist is not None:
             bans = bans.unionByName(initial_bans(blacklist()))

@@ -4,14 +4,17 @@ import collections
 import glob
 import json
 import os
+import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from clickpulse import schemas
+from clickpulse.operators.blacklist import enforce_blacklist
 from clickpulse.plans import ads_reports, ads_sql, streams
-from clickpulse.sources.ads import decode_ads_log
+from clickpulse.sources.ads import decode_ads_log, with_arrival_batch
 from clickpulse.sources.streams import replay_parquet
 from clickpulse.streaming import daily_closing, jobs, store_sync
 from clickpulse.streaming.blacklist_table import BlacklistTable
@@ -124,3 +127,31 @@ def test_merge_and_enforcement_share_a_table(spark, sf001, scratch_dir):
         assert_same_rows(merged, duckdb_rows(sf001, ads_sql.BLACKLIST_MERGE_SQL))
     entries = collections.Counter(r.userid for r in BlacklistTable(path).rows(spark).filter(F.col("writer") == "merge").collect())
     assert set(entries.values()) <= {1}
+
+
+def test_shards_that_drift_apart_give_the_same_bans(spark, scratch_dir):
+    rng, start = random.Random(4), 1753660800000
+    # Made-up clicks of few users on few ads, each in one of two shards.
+    rows = [(k, start + 700 * k, f"{start} north city u{rng.randrange(6)} {rng.randrange(3)}", rng.randrange(2)) for k in range(400)]
+    # At the end both shards show a later arrival batch, which itself keeps waiting.
+    ends = [(1000 + shard, start + 10_000_000, f"{start} north city last 1", shard) for shard in (0, 1)]
+    of = [[r for r in [*rows, *ends] if r[3] == shard] for shard in (0, 1)]
+    # The first shard is read far ahead of the second one.
+    files = [of[0][:150], of[1][:10], of[0][150:], of[1][10:90], of[1][90:]]
+    log, root = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "job")
+
+    def table(part):
+        records = ads_records([r[:3] for r in part])
+        return records.set_column(1, "log_shard", pa.array([r[3] for r in part], pa.int32()))
+
+    write_files(log, [table(part) for part in files])
+    records = replay_parquet(spark, log, schemas.ADS_LOG, max_files_per_trigger=1)
+    clicks = decode_ads_log(records.withColumn("shard", F.col("log_shard")))
+    jobs.wait_for(jobs.start_enforced_blacklist(clicks, root, trigger=ONCE, snapshot_every=2, shards=[0, 1]))
+
+    ordered = decode_ads_log(spark.createDataFrame(table(rows).to_pandas(), schemas.ADS_LOG))
+    expected = enforce_blacklist(with_arrival_batch(ordered), spark.createDataFrame([], "userid string, ban_batch long"))
+    bans = {r.userid: int(r.ban_batch_start.timestamp()) // 5 for r in jobs.read_enforced_bans(spark, root).collect()}
+    assert bans == {r.userid: r.ban_batch for r in expected.new_bans.collect()} and len(bans) > 3
+    counts = expected.admitted.groupBy("date", "adid", "userid").agg(F.sum("clicks").alias("click_count"))
+    assert normalise(jobs.read_enforced_counts(spark, root).collect()) == normalise(counts.collect())
