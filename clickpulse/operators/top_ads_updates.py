@@ -53,7 +53,7 @@ def best_k(entries: Column, k: int) -> Column:
     )
 
 
-def running_totals(clicks: DataFrame, prior_totals: DataFrame | None = None, chunk_batches: int = 60) -> DataFrame:
+def running_totals(clicks: DataFrame, prior_totals: DataFrame | None = None, chunk_batches: int = 360) -> DataFrame:
     """Absolute total of each (day, area, ad) at every batch that touched it.
 
     ``clicks`` needs ``date, area, adid, batch``; ``prior_totals`` (``date,
