@@ -156,10 +156,16 @@ def ad_blacklist_detect_approx_report(
 
     clicks = decoded_ads_log(spark, data_dir).select("date", "adid", "userid")
     hitters = heavy_hitter_estimates(clicks, ["date"], ["adid", "userid"], eps)
-    loose_days = hitters.bounds.filter(F.col("error") >= F.lit(threshold)).select("date")
     candidates = hitters.estimates.filter((F.col("estimate") >= F.lit(threshold)) & (F.col("error") < F.lit(threshold)))
-    counted = join_nulls(clicks, candidates.select("date", "adid", "userid"), ["date", "adid", "userid"])
+    loose_days = hitters.bounds.filter(F.col("error") >= F.lit(threshold)).select("date")
     # The bounds are small and already stored, so asking costs no pass over the log.
-    if not loose_days.isEmpty():
-        counted = counted.unionByName(join_nulls(clicks, loose_days, ["date"]))
+    if loose_days.isEmpty():
+        counted = join_nulls(clicks, candidates.select("date", "adid", "userid"), ["date", "adid", "userid"])
+    else:
+        # A loose day has at least threshold / eps clicks, so these days are few.  Broadcast, they
+        # leave the clicks where they are; a shuffle by day would put a whole day into one task.
+        loose_days = F.broadcast(loose_days)
+        others = join_nulls(clicks, loose_days, ["date"], "left_anti")
+        counted = join_nulls(clicks, loose_days, ["date"]).unionByName(
+            join_nulls(others, candidates.select("date", "adid", "userid"), ["date", "adid", "userid"]))
     return ops.users_over_click_threshold(ops.ad_user_daily_counts(counted), threshold).select("userid").distinct()

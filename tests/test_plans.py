@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from clickpulse.operators import actions as ops
 from clickpulse.operators import ads as ad_ops
@@ -59,3 +60,20 @@ def test_no_python_in_batch_reports(spark, sf001):
     for df in reports:
         plan = plan_of(df)
         assert "Python" not in plan and "ArrowEval" not in plan, plan
+
+
+def test_approximate_detection_never_gathers_a_day_in_one_task(spark, scratch_dir):
+    # Made-up clicks: a day with more users than its summary can hold, and a small one.
+    def clicks(ms, users):
+        return [f"{ms} Area City {user} 7" for user, n in users.items() for _ in range(n)]
+
+    large = clicks(1_750_000_000_000, {"often": 10, "nearly": 9} | {f"u{i}": 1 for i in range(800)})
+    small = clicks(1_750_100_000_000, {"small_often": 10, "small_nearly": 9, "u1": 1})
+    rows = [(i, 0, value) for i, value in enumerate(large + small)]
+    log = spark.createDataFrame(rows, "log_offset bigint, log_shard int, value string")
+    log.selectExpr("*", "timestamp_millis(log_offset) AS arrival_ts").write.parquet(f"{scratch_dir}/ads_log.parquet")
+
+    detected = ads_reports.ad_blacklist_detect_approx_report(spark, scratch_dir, eps=0.02)
+    by_day_alone = r"hashpartitioning\(coalesce\(date#\d+, [^)]*\), isnull\(date#\d+\), \d+\)"
+    assert not re.search(by_day_alone, plan_of(detected))
+    assert sorted(r.userid for r in detected.collect()) == ["often", "small_often"]
